@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from tidewater.functions.columns import ANTIMERIDIAN, GALAPAGOS, MEXICAN_PACIFIC
 from tidewater.plans import effort as eff
 from tidewater.plans import quality, raster, sketches
+from tidewater.plans import vessels as ves
 from tidewater.session import run_dir
 from tidewater.sources import effort as src
 from tidewater.sources.sinks import read_csv, write_single_csv
@@ -129,3 +130,62 @@ def effort_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def effort_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.effort_upsert_merge(_effort(spark, tables_dir), run_dir(spark, "effort_upsert_merge"))
+
+
+# ---------------------------------------------------------------- reserve and cohort
+
+
+
+
+def _inside(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ves.inside_rows(_effort(spark, tables_dir), table(spark, tables_dir, "mpa_polygons"))
+
+
+VESSELS_INSIDE_SCHEMA = T.StructType([
+    T.StructField("mmsi", T.LongType()), T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()), T.StructField("total_fishing_hours", T.DoubleType()),
+    T.StructField("n_points", T.LongType())])
+
+
+def vessels_inside_reserve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vessel-months inside the reserve, written as one CSV sorted by mmsi, year, month."""
+    out = run_dir(spark, "vessels_inside_reserve")
+    write_single_csv(ves.vessels_inside(_inside(spark, tables_dir)), out, order_by=["mmsi", "year", "month"])
+    return read_csv(spark, out, VESSELS_INSIDE_SCHEMA)
+
+
+def reserve_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ves.reserve_cohort(_inside(spark, tables_dir))
+
+
+def cohort_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ves.cohort_summary(_inside(spark, tables_dir))
+
+
+def inside_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ves.inside_series(_inside(spark, tables_dir))
+
+
+def _panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cohort = ves.reserve_cohort(_inside(spark, tables_dir))
+    return ves.vessel_panel(_effort(spark, tables_dir), cohort)
+
+
+def cohort_vessel_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _panel(spark, tables_dir)
+
+
+def cohort_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ves.cohort_series(_panel(spark, tables_dir))
+
+
+def flag_cohort_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ves.cohort_series(_panel(spark, tables_dir), flag_only=True)
+
+
+def policy_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ves.policy_effect(_panel(spark, tables_dir))
+
+
+def flag_policy_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ves.policy_effect(_panel(spark, tables_dir).filter(F.col("kir")))
