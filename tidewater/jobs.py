@@ -189,3 +189,129 @@ def policy_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flag_policy_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ves.policy_effect(_panel(spark, tables_dir).filter(F.col("kir")))
+
+
+# ---------------------------------------------------------------- zones and protection
+
+from tidewater.plans import protection as prot  # noqa: E402
+from tidewater.plans import zones as zon  # noqa: E402
+
+
+def _zones(spark: SparkSession, tables_dir: str, with_geom: bool = False) -> DataFrame:
+    """Zones built once per session and folder, then read from a saved table."""
+    key = (tables_dir, with_geom)
+    cache = _ZONES.get(key)
+    if cache and os.path.exists(os.path.join(cache, "_SUCCESS")):
+        return spark.read.parquet(cache)
+    path = run_dir(spark, "zones")
+    zon.build_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
+                    with_geom=with_geom).write.mode("overwrite").parquet(path)
+    _ZONES[key] = path
+    return spark.read.parquet(path)
+
+
+_ZONES: dict = {}
+
+
+def eez_ecoregion_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _zones(spark, tables_dir, True).drop("eco_fid")
+
+
+def eez_realm_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.build_realm_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"))
+
+
+def realm_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.realm_outlines(table(spark, tables_dir, "ecoregions"))
+
+
+def cell_zone_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.cell_zone_assignment(_effort(spark, tables_dir), table(spark, tables_dir, "eez"),
+                                    table(spark, tables_dir, "ecoregions"))
+
+
+def zonal_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.zonal_effort(_effort(spark, tables_dir), table(spark, tables_dir, "eez"),
+                            table(spark, tables_dir, "ecoregions"), _zones(spark, tables_dir))
+
+
+def zone_monthly_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.zone_monthly_effort(_effort(spark, tables_dir), table(spark, tables_dir, "eez"),
+                                   table(spark, tables_dir, "ecoregions"), _zones(spark, tables_dir))
+
+
+def eez_effort_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.eez_effort_share(_effort(spark, tables_dir), table(spark, tables_dir, "eez"))
+
+
+def approx_vessels_by_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.approx_vessels_by_country_year(_effort(spark, tables_dir), table(spark, tables_dir, "eez"))
+
+
+def mpa_effort_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.mpa_effort_by_year(_effort(spark, tables_dir), table(spark, tables_dir, "mpa_polygons"))
+
+
+def protected_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prot.protected_polygons(table(spark, tables_dir, "mpa_polygons"))
+
+
+def repaired_mpa_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prot.repaired_mpa_areas(table(spark, tables_dir, "mpa_polygons"))
+
+
+def mpa_part_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece areas and centroids, saved as a table for later jobs and read back."""
+    path = run_dir(spark, "mpa_part_centroids")
+    prot.mpa_part_centroids(table(spark, tables_dir, "mpa_polygons")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def protected_discs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prot.protected_discs(table(spark, tables_dir, "mpa_points"))
+
+
+def disc_area_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prot.disc_area_audit(table(spark, tables_dir, "mpa_points"))
+
+
+def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prot.mpa_catalog(table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points"))
+
+
+def mpa_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _catalog(spark, tables_dir)
+
+
+def _centroid_coverage(spark: SparkSession, tables_dir: str, level: str) -> DataFrame:
+    zones = _zones(spark, tables_dir)
+    if level == "realm":
+        zones = zon.build_realm_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
+                                      with_geom=False)
+    return prot.coverage_by_centroid(_catalog(spark, tables_dir), table(spark, tables_dir, "eez"),
+                                     table(spark, tables_dir, "ecoregions"), zones, level)
+
+
+def coverage_by_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _centroid_coverage(spark, tables_dir, "ecoregion").drop("name")
+
+
+def coverage_by_centroid_realm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _centroid_coverage(spark, tables_dir, "realm").drop("name")
+
+
+def coverage_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cov = _centroid_coverage(spark, tables_dir, "ecoregion")
+    return prot.coverage_anomalies(cov, _catalog(spark, tables_dir))
+
+
+def unassigned_mpas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cov = _centroid_coverage(spark, tables_dir, "ecoregion")
+    return prot.unassigned_mpas(_catalog(spark, tables_dir), cov)
+
+
+def coverage_by_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prot.coverage_by_overlay(
+        table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points"),
+        table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
+        _zones(spark, tables_dir)).drop("eco_fid")
