@@ -315,3 +315,111 @@ def coverage_by_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
         table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points"),
         table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
         _zones(spark, tables_dir)).drop("eco_fid")
+
+
+# ---------------------------------------------------------------- master table and follow-ups
+
+from tidewater.operators.density import kernel_density  # noqa: E402
+from tidewater.plans import layers as lay  # noqa: E402
+from tidewater.plans import master as mst  # noqa: E402
+
+REALM_PRESET = None  # first realm of the layer in text order when not given
+REGIONAL_CODES = ["QAA"]
+
+
+def _master(spark: SparkSession, tables_dir: str, regions: list[str] | None = None) -> DataFrame:
+    zones = _zones(spark, tables_dir, with_geom=True)
+    countries = mst.chosen_countries(table(spark, tables_dir, "country_regions"), regions)
+    if countries is not None:
+        zones = zones.filter(F.col("iso3").isin(countries))
+    zonal = zonal_effort(spark, tables_dir)
+    cov = coverage_by_overlay(spark, tables_dir)
+    return mst.zone_master(zones, zonal, cov)
+
+
+MASTER_COLUMNS = ["iso3", "eez_ecoregion", "realm", "province", "ecoregion", "area_km2", "hours",
+                  "total_protected", "norm_hours", "percent_protected"]
+
+
+def zone_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The master table, saved with its zone geometry and read back."""
+    path = run_dir(spark, "zone_master")
+    _master(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*MASTER_COLUMNS)
+
+
+def protection_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mst.protection_quadrants(zone_master(spark, tables_dir))
+
+
+def protected_union_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mst.protected_union_coverage(
+        table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points"),
+        table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"), _zones(spark, tables_dir))
+
+
+def mpa_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mst.mpa_overlap_pairs(table(spark, tables_dir, "mpa_polygons"))
+
+
+def realm_profile(spark: SparkSession, tables_dir: str, realm: str | None = None) -> DataFrame:
+    eco = table(spark, tables_dir, "ecoregions")
+    if realm is None:
+        realm = eco.select(F.min("realm")).first()[0]
+    return mst.realm_profile(_effort(spark, tables_dir), eco, table(spark, tables_dir, "mpa_polygons"), realm)
+
+
+def _layers(spark: SparkSession, tables_dir: str, names) -> dict:
+    return {n: table(spark, tables_dir, n) for n in names}
+
+
+def polygon_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lay.polygon_areas(_layers(spark, tables_dir, lay.POLYGON_LAYERS))
+
+
+def equal_area_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lay.equal_area_projection(table(spark, tables_dir, "eez"))
+
+
+def eez_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lay.eez_islands(table(spark, tables_dir, "eez"))
+
+
+def world_coastline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised land outlines written as a layer (with CRS) replacing the previous one."""
+    from tidewater.sources.sinks import write_layer
+    path = os.path.join(run_dir(spark, "world_coastline"), "layer")
+    write_layer(lay.world_coastline(table(spark, tables_dir, "countries")), path)
+    return spark.read.parquet(path)
+
+
+def regional_eez_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lay.regional_eez_layer(table(spark, tables_dir, "eez"), table(spark, tables_dir, "countries"),
+                                  REGIONAL_CODES)
+
+
+def catch_share_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lay.catch_share_stack(table(spark, tables_dir, "catch_shares"))
+
+
+def layer_geometry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lay.layer_geometry_audit(_layers(spark, tables_dir, ["eez", "ecoregions", "countries",
+                                                                 "mpa_polygons", "mpa_points"]))
+
+
+def simplified_eez(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lay.simplify_layer(table(spark, tables_dir, "eez"), 0.1)
+
+
+def disc_area_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    audit = prot.disc_area_audit(table(spark, tables_dir, "mpa_points"))
+    long = audit.select("rep_area", "disc_area").unpivot([], ["rep_area", "disc_area"], "var", "value")
+    long = long.withColumn("variable", F.when(F.col("var") == "rep_area", "reported").otherwise("computed"))
+    return kernel_density(long, "value", ["variable"])
+
+
+def mpa_marginal_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    cat = _catalog(spark, tables_dir).filter(F.col("rep_m_area") > 0)
+    long = cat.select("iucn_cat", "lon", "lat").unpivot(["iucn_cat"], ["lon", "lat"], "axis", "value")
+    d = kernel_density(long, "value", ["axis", "iucn_cat"], min_n=2, skip_zero_sd=True)
+    return d.select("axis", "iucn_cat", "i", "x", "density")

@@ -23,16 +23,36 @@ from tidewater.operators.edges import GEOM_TYPE
 
 
 
-def _ring_arrays(geom_parts):
-    """Arrow list<list<list<struct>>> value of one row -> nested Python lists of numpy rings."""
+def _vertex_lists(arr: pa.Array):
+    """list<struct<x, y>> column -> (offsets, xs, ys) numpy arrays, without per-vertex objects."""
+    arr = arr.combine_chunks() if isinstance(arr, pa.ChunkedArray) else arr
+    offsets = arr.offsets.to_numpy(zero_copy_only=False)
+    flat = arr.values
+    xs = flat.field("x").to_numpy(zero_copy_only=False).astype(float)
+    ys = flat.field("y").to_numpy(zero_copy_only=False).astype(float)
+    return offsets, xs, ys
+
+
+def _rows_polygons(parts: pa.Array):
+    """list<list<list<struct>>> column -> per row, a list of polygons of (xs, ys) rings."""
+    parts = parts.combine_chunks() if isinstance(parts, pa.ChunkedArray) else parts
+    poly_off = parts.offsets.to_numpy(zero_copy_only=False)
+    rings_arr = parts.values
+    ring_off = rings_arr.offsets.to_numpy(zero_copy_only=False)
+    v_off, xs, ys = _vertex_lists(rings_arr.values)
     out = []
-    for poly in geom_parts or []:
-        rings = []
-        for ring in poly or []:
-            xs = np.array([v["x"] for v in ring], float)
-            ys = np.array([v["y"] for v in ring], float)
-            rings.append((xs, ys))
-        out.append(rings)
+    for r in range(len(parts)):
+        if not parts[r].is_valid:
+            out.append([])
+            continue
+        polys = []
+        for p in range(poly_off[r], poly_off[r + 1]):
+            rings = []
+            for k in range(ring_off[p], ring_off[p + 1]):
+                a, b = v_off[k], v_off[k + 1]
+                rings.append((xs[a:b], ys[a:b]))
+            polys.append(rings)
+        out.append(polys)
     return out
 
 
@@ -70,10 +90,11 @@ def repair_pieces(layer: DataFrame, keep_cols: list[str], with_geom: bool = Fals
 
     def run(batches):
         for batch in batches:
-            rows = batch.to_pylist()
+            polys_of = _rows_polygons(batch.column("_parts"))
+            rows = batch.drop_columns(["_parts"]).to_pylist()
             out = []
-            for r in rows:
-                t = repair_polygons(_ring_arrays(r["_parts"]))
+            for r, polys in zip(rows, polys_of):
+                t = repair_polygons(polys)
                 if t is None or len(t) == 0:
                     continue
                 pcs, piece_of = P.pieces(t)
@@ -118,13 +139,12 @@ def clip_rings_to_boxes(rows: DataFrame, keys: list[str]) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            d = batch.to_pydict()
+            off, vx, vy = _vertex_lists(batch.column("verts"))
+            d = batch.drop_columns(["verts"]).to_pydict()
             recs = {k: [] for k in keys}
             cols = {c: [] for c in ("operand", "klass", "x1", "y1", "x2", "y2")}
             for i in range(batch.num_rows):
-                verts = d["verts"][i] or []
-                xs = np.array([v["x"] for v in verts], float)
-                ys = np.array([v["y"] for v in verts], float)
+                xs, ys = vx[off[i]:off[i + 1]], vy[off[i]:off[i + 1]]
                 cx, cy = P.clip_ring_to_box(xs, ys, d["bx0"][i], d["by0"][i], d["bx1"][i], d["by1"][i])
                 if len(cx) < 4:
                     continue

@@ -383,51 +383,101 @@ def _last_open(own, d):
     return res
 
 
+def _vertex_ids(pts: np.ndarray):
+    """Integer id per snapped point (lexsort, no row-wise unique)."""
+    order = np.lexsort((pts[:, 1], pts[:, 0]))
+    sp = pts[order]
+    new = np.ones(len(sp), bool)
+    new[1:] = (sp[1:, 0] != sp[:-1, 0]) | (sp[1:, 1] != sp[:-1, 1])
+    ids_sorted = np.cumsum(new) - 1
+    ids = np.empty(len(pts), np.int64)
+    ids[order] = ids_sorted
+    return ids, sp[new]
+
+
+def _successors(a, b, coords):
+    """Next segment after each segment: the only way on, or the leftmost turn at a branch."""
+    n = len(a)
+    order = np.argsort(a, kind="stable")
+    nv = len(coords)
+    starts = np.searchsorted(a[order], np.arange(nv))
+    ends = np.searchsorted(a[order], np.arange(nv), side="right")
+    deg = ends - starts
+    succ = np.full(n, -1, np.int64)
+    single = deg[b] == 1
+    succ[single] = order[starts[b[single]]]
+    multi = np.nonzero(~single & (deg[b] > 1))[0]
+    taken = np.zeros(n, bool)
+    taken[succ[single]] = True
+    for i in multi:
+        v = b[i]
+        din = coords[v] - coords[a[i]]
+        best, best_ang = -1, -np.inf
+        for k in range(starts[v], ends[v]):
+            c = order[k]
+            if taken[c]:
+                continue
+            dout = coords[b[c]] - coords[v]
+            ang = math.atan2(din[0] * dout[1] - din[1] * dout[0], din[0] * dout[0] + din[1] * dout[1])
+            if ang > best_ang:
+                best, best_ang = c, ang
+        if best >= 0:
+            succ[i] = best
+            taken[best] = True
+    return succ
+
+
+def _cycles(succ: np.ndarray):
+    """Split a successor map into its cycles, each in walking order (pointer jumping)."""
+    n = len(succ)
+    ok = succ >= 0
+    nxt = np.where(ok, succ, np.arange(n))
+    lab = np.arange(n)
+    p = nxt.copy()
+    for _ in range(int(np.ceil(np.log2(max(n, 2)))) + 1):
+        lab = np.minimum(lab, lab[p])
+        p = p[p]
+    head = lab == np.arange(n)
+    # steps from each segment forward to its cycle head
+    d = np.where(head[nxt], 1, 1).astype(np.int64)
+    ptr = np.where(head[nxt], -1, nxt)
+    for _ in range(int(np.ceil(np.log2(max(n, 2)))) + 1):
+        live = ptr >= 0
+        if not live.any():
+            break
+        idx = np.nonzero(live)[0]
+        tgt = ptr[idx]
+        d[idx] += d[tgt]
+        ptr[idx] = ptr[tgt]
+    d = np.where(head, 0, d)
+    order = np.lexsort((-d, lab))
+    lab_sorted = lab[order]
+    cuts = np.nonzero(lab_sorted[1:] != lab_sorted[:-1])[0] + 1
+    groups = np.split(order, cuts)
+    # within a cycle: head first, then decreasing distance to the head
+    out = []
+    for g in groups:
+        h = g[d[g] == 0]
+        rest = g[d[g] != 0]
+        out.append(np.concatenate([h, rest]))
+    return out
+
+
 def _link(seg: np.ndarray, comp: np.ndarray):
     if len(seg) == 0:
         return []
     p0 = np.round(seg[:, :2] * SNAP).astype(np.int64)
     p1 = np.round(seg[:, 2:4] * SNAP).astype(np.int64)
-    allp = np.vstack([p0, p1])
-    uniq, inv = np.unique(allp, axis=0, return_inverse=True)
-    inv = inv.reshape(-1)
-    a, b = inv[:len(seg)], inv[len(seg):]
+    ids, uniq = _vertex_ids(np.vstack([p0, p1]))
+    a, b = ids[:len(seg)], ids[len(seg):]
     keep = a != b
     seg, a, b = seg[keep], a[keep], b[keep]
     coords = uniq.astype(float) / SNAP
-    order = np.argsort(a, kind="stable")
-    starts = np.searchsorted(a[order], np.arange(len(uniq)))
-    ends = np.searchsorted(a[order], np.arange(len(uniq)), side="right")
-    used = np.zeros(len(seg), bool)
+    succ = _successors(a, b, coords)
     rings = []
-    for first in range(len(seg)):
-        if used[first]:
-            continue
-        ring = [a[first]]
-        owner = int(seg[first, 4])
-        cur = first
-        while True:
-            used[cur] = True
-            v = b[cur]
-            if v == ring[0]:
-                break
-            ring.append(v)
-            cands = [order[k] for k in range(starts[v], ends[v]) if not used[order[k]]]
-            if not cands:
-                break
-            if len(cands) == 1:
-                cur = cands[0]
-            else:
-                din = coords[v] - coords[a[cur]]
-                best, best_ang = None, -np.inf
-                for c in cands:
-                    dout = coords[b[c]] - coords[v]
-                    ang = math.atan2(din[0] * dout[1] - din[1] * dout[0], din[0] * dout[0] + din[1] * dout[1])
-                    if ang > best_ang:
-                        best, best_ang = c, ang
-                cur = best
-        if len(ring) >= 3:
-            rings.append((np.array(ring), owner))
+    for members in _cycles(succ):
+        if len(members) >= 3:
+            rings.append((a[members], int(seg[members[0], 4])))
     polys: dict[int, list] = {}
     for ring, owner in rings:
         pts = _drop_collinear(coords[ring])
