@@ -423,3 +423,30 @@ def mpa_marginal_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = cat.select("iucn_cat", "lon", "lat").unpivot(["iucn_cat"], ["lon", "lat"], "axis", "value")
     d = kernel_density(long, "value", ["axis", "iucn_cat"], min_n=2, skip_zero_sd=True)
     return d.select("axis", "iucn_cat", "i", "x", "density")
+
+
+# ---------------------------------------------------------------- land masses and layer landing
+
+from tidewater.plans import landmass  # noqa: E402
+
+LAYERS = ["eez", "ecoregions", "mpa_polygons", "mpa_points", "countries"]
+
+
+def land_mass_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landmass.land_mass_components(table(spark, tables_dir, "countries"))
+
+
+def shapefile_layer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each vector layer as a feature table: snake-case names, geometry with CRS, spread over tasks.
+
+    Returns one row per landed feature: layer, fid, kind, n_vertices, crs.
+    """
+    from tidewater.sources.layers import land_layer
+    out = run_dir(spark, "layers")
+    parts = []
+    for name in LAYERS:
+        parts.append(land_layer(table(spark, tables_dir, name), name, out))
+    res = parts[0]
+    for p in parts[1:]:
+        res = res.unionByName(p)
+    return res

@@ -97,3 +97,35 @@ def box_filter_bins(df: DataFrame, minx: float, maxx: float, miny: float, maxy:
     """Keep effort rows whose cell point may fall in the box (bins compared as integers)."""
     return df.filter(F.col("lon_bin").between(math.floor(minx * 10) - 1, math.ceil(maxx * 10) + 1)
                      & F.col("lat_bin").between(math.floor(miny * 10) - 1, math.ceil(maxy * 10) + 1))
+
+
+# Reference SQL (DuckDB) for tests: edges of a layer and a brute-force point-in-polygon.
+
+def edges_sql(layer_sql: str) -> str:
+    """Edges (fid, pi, x1, y1, x2, y2) of the features selected by ``layer_sql`` (fid, geom)."""
+    return f"""
+    (WITH l AS ({layer_sql}),
+    p AS (SELECT fid, unnest(generate_series(1, len(geom.parts))) AS pi, geom FROM l),
+    r AS (SELECT fid, pi, unnest(generate_series(1, len(geom.parts[pi]))) AS ri, geom FROM p),
+    v AS (SELECT fid, pi, ri, geom.parts[pi][ri] AS verts FROM r),
+    k AS (SELECT fid, pi, verts, unnest(generate_series(1, len(verts) - 1)) AS k FROM v)
+    SELECT fid, pi, verts[k].x AS x1, verts[k].y AS y1, verts[k + 1].x AS x2, verts[k + 1].y AS y2
+    FROM k WHERE verts[k].x <> verts[k + 1].x OR verts[k].y <> verts[k + 1].y)"""
+
+
+def contains_sql(points_sql: str, layer_sql: str) -> str:
+    """Pairs (point columns, fid) with the point in or on a feature; points have px, py."""
+    return f"""
+    (WITH pts AS ({points_sql}), e AS {edges_sql(layer_sql)},
+    b AS (SELECT fid, pi, MIN(least(x1, x2)) AS x0, MAX(greatest(x1, x2)) AS xx,
+                 MIN(least(y1, y2)) AS y0, MAX(greatest(y1, y2)) AS yy FROM e GROUP BY fid, pi),
+    c AS (SELECT pts.*, b.fid, b.pi FROM pts JOIN b ON pts.px BETWEEN b.x0 AND b.xx AND pts.py BETWEEN b.y0 AND b.yy),
+    h AS (SELECT c.*, e.x1, e.y1, e.x2, e.y2 FROM c JOIN e USING (fid, pi)),
+    t AS (SELECT * EXCLUDE (x1, y1, x2, y2),
+            CASE WHEN (y1 > py) <> (y2 > py) AND px < x1 + (py - y1) * (x2 - x1) / (y2 - y1) THEN 1 ELSE 0 END AS cr,
+            CASE WHEN abs((x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)) <= 1e-9 * sqrt((x2 - x1) ^ 2 + (y2 - y1) ^ 2)
+                  AND px BETWEEN least(x1, x2) - 1e-9 AND greatest(x1, x2) + 1e-9
+                  AND py BETWEEN least(y1, y2) - 1e-9 AND greatest(y1, y2) + 1e-9 THEN 1 ELSE 0 END AS on_e
+          FROM h),
+    g AS (SELECT * EXCLUDE (cr, on_e), SUM(cr) AS n, MAX(on_e) AS on_e FROM t GROUP BY ALL)
+    SELECT DISTINCT * EXCLUDE (pi, n, on_e) FROM g WHERE on_e = 1 OR n % 2 = 1)"""

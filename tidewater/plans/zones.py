@@ -188,3 +188,44 @@ def mpa_effort_by_year(effort: DataFrame, mpa_polygons: DataFrame) -> DataFrame:
     return (cym.join(cs, ["lat_bin", "lon_bin"]).groupBy("wdpaid", "year").agg(
         F.coalesce(F.sum("h"), F.lit(0.0)).alias("hours"), F.count_distinct("mmsi").alias("n_vessels"),
         F.sum("n").alias("n_rows")))
+
+
+# Reference SQL (DuckDB) of the cell and zone memberships, used by the tests.
+from tidewater.operators.contains import contains_sql  # noqa: E402
+
+_USABLE_CELLS = """SELECT DISTINCT lat_bin, lon_bin, lon_bin::DOUBLE / 10 AS px, lat_bin::DOUBLE / 10 AS py
+FROM effort_daily WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  AND lat_bin BETWEEN -900 AND 899 AND lon_bin BETWEEN -1800 AND 1799"""
+
+CELL_ZONE_ASSIGNMENT_SQL = f"""
+WITH ez AS {contains_sql(_USABLE_CELLS, "SELECT fid, geom FROM eez")},
+ec AS {contains_sql(_USABLE_CELLS, "SELECT fid, geom FROM ecoregions")}
+SELECT ez.lat_bin / 10.0 AS lat_bin, ez.lon_bin / 10.0 AS lon_bin, ez.fid AS eez_fid, e.iso_ter1 AS iso3,
+       ec.fid AS eco_fid, o.ecoregion
+FROM ez JOIN ec USING (lat_bin, lon_bin) JOIN eez e ON e.fid = ez.fid JOIN ecoregions o ON o.fid = ec.fid
+"""
+
+EEZ_EFFORT_SHARE_SQL = f"""
+WITH u AS (SELECT *, CAST(substr(date, 1, 4) AS INTEGER) AS year FROM effort_daily
+           WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+             AND lat_bin BETWEEN -900 AND 899 AND lon_bin BETWEEN -1800 AND 1799 AND fishing_hours IS NOT NULL),
+ins AS (SELECT DISTINCT lat_bin, lon_bin FROM {contains_sql(_USABLE_CELLS, "SELECT fid, geom FROM eez")}),
+t AS (SELECT year, SUM(fishing_hours) AS total_hours,
+             SUM(CASE WHEN ins.lat_bin IS NOT NULL THEN fishing_hours ELSE 0 END) AS inside
+      FROM u LEFT JOIN ins USING (lat_bin, lon_bin) GROUP BY year)
+SELECT year, total_hours, CASE WHEN total_hours <> 0 THEN 100 * inside / total_hours END AS eez,
+       100 - CASE WHEN total_hours <> 0 THEN 100 * inside / total_hours END AS high_seas FROM t
+"""
+
+MPA_EFFORT_BY_YEAR_SQL = f"""
+WITH u AS (SELECT *, CAST(substr(date, 1, 4) AS INTEGER) AS year FROM effort_daily
+           WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+             AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+             AND lat_bin BETWEEN -900 AND 899 AND lon_bin BETWEEN -1800 AND 1799 AND mmsi IS NOT NULL),
+m AS (SELECT DISTINCT c.lat_bin, c.lon_bin, p.wdpaid
+      FROM {contains_sql(_USABLE_CELLS, "SELECT fid, geom FROM mpa_polygons")} c JOIN mpa_polygons p USING (fid))
+SELECT wdpaid, year, COALESCE(SUM(fishing_hours), 0) AS hours, COUNT(DISTINCT mmsi) AS n_vessels,
+       COUNT(*) AS n_rows FROM u JOIN m USING (lat_bin, lon_bin) GROUP BY wdpaid, year
+"""
