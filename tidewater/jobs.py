@@ -198,16 +198,18 @@ from tidewater.plans import zones as zon  # noqa: E402
 
 
 def _zones(spark: SparkSession, tables_dir: str, with_geom: bool = False) -> DataFrame:
-    """Zones built once per session and folder, then read from a saved table."""
-    key = (tables_dir, with_geom)
-    cache = _ZONES.get(key)
-    if cache and os.path.exists(os.path.join(cache, "_SUCCESS")):
-        return spark.read.parquet(cache)
-    path = run_dir(spark, "zones")
-    zon.build_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
-                    with_geom=with_geom).write.mode("overwrite").parquet(path)
-    _ZONES[key] = path
-    return spark.read.parquet(path)
+    """Zones built once per session and folder (with their shapes) and read from the saved table.
+
+    Reading without ``geom`` prunes that column at the Parquet scan.
+    """
+    path = _ZONES.get(tables_dir)
+    if not (path and os.path.exists(os.path.join(path, "_SUCCESS"))):
+        path = run_dir(spark, "zones")
+        zon.build_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
+                        with_geom=True).write.mode("overwrite").parquet(path)
+        _ZONES[tables_dir] = path
+    z = spark.read.parquet(path)
+    return z if with_geom else z.drop("geom")
 
 
 _ZONES: dict = {}

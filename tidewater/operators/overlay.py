@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import planar as P
 from tidewater.operators.edges import GEOM_TYPE
+from tidewater.operators.groups import map_groups
 
 
 
@@ -162,6 +163,72 @@ def clip_rings_to_boxes(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.mapInArrow(run, st)
 
 
+def chop_rings(ring_rows: DataFrame, keys: list[str], tile: float = 1.0) -> DataFrame:
+    """Cut rings into tile pieces once: keys, operand, tx, ty, verts (closed, clipped to the tile).
+
+    A piece keeps the even-odd fill of its ring inside its tile, and pieces of
+    other tiles add an even number of crossings, so any later overlay may use
+    just the pieces of the tiles it touches, with the ring's operand id. Each
+    ring is cut into column strips first and each strip into tiles, so a long
+    ring is scanned once per column, not once per tile.
+    """
+    from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StructField, StructType)
+    from pyspark.sql.pandas.types import to_arrow_schema
+    t = ring_rows.select(*keys, F.col("operand").cast("bigint").alias("operand"), "verts")
+    vtype = ArrayType(StructType([StructField("x", DoubleType()), StructField("y", DoubleType())]))
+    st = StructType([t.schema[k] for k in keys] + [
+        StructField("operand", LongType()), StructField("tx", IntegerType()), StructField("ty", IntegerType()),
+        StructField("verts", vtype)])
+    arrow_schema = to_arrow_schema(st)
+
+    def pieces_of(xs, ys):
+        if len(xs) < 4:
+            return
+        for tx in range(int(np.floor(xs.min() / tile)), int(np.floor(xs.max() / tile)) + 1):
+            sx, sy = P.clip_ring_to_box(xs, ys, tx * tile, -1e9, (tx + 1) * tile, 1e9)
+            if len(sx) < 4:
+                continue
+            for ty in range(int(np.floor(sy.min() / tile)), int(np.floor(sy.max() / tile)) + 1):
+                cx, cy = P.clip_ring_to_box(sx, sy, tx * tile, ty * tile, (tx + 1) * tile, (ty + 1) * tile)
+                if len(cx) >= 4:
+                    yield tx, ty, cx, cy
+
+    def run(batches):
+        for batch in batches:
+            off, vx, vy = _vertex_lists(batch.column("verts"))
+            d = batch.drop_columns(["verts"]).to_pydict()
+            cols = {k: [] for k in keys}
+            ops, txs, tys, xs_all, ys_all, lens = [], [], [], [], [], []
+            for i in range(batch.num_rows):
+                for tx, ty, cx, cy in pieces_of(vx[off[i]:off[i + 1]], vy[off[i]:off[i + 1]]):
+                    for k in keys:
+                        cols[k].append(d[k][i])
+                    ops.append(d["operand"][i])
+                    txs.append(tx)
+                    tys.append(ty)
+                    xs_all.append(cx)
+                    ys_all.append(cy)
+                    lens.append(len(cx))
+            if not lens:
+                continue
+            offsets = pa.array(np.concatenate([[0], np.cumsum(lens)]).astype(np.int32))
+            verts = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(
+                [pa.array(np.concatenate(xs_all)), pa.array(np.concatenate(ys_all))], names=["x", "y"]))
+            arrays = [pa.array(cols[k], type=arrow_schema.field(k).type) for k in keys]
+            arrays += [pa.array(ops, pa.int64()), pa.array(txs, pa.int32()), pa.array(tys, pa.int32()), verts]
+            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+
+    return t.mapInArrow(run, st)
+
+
+def box_tiles(df: DataFrame, tile: float = 1.0) -> DataFrame:
+    """Explode rows with a box (bx0, bx1, by0, by1) into the tiles (tx, ty) it touches."""
+    return (df.withColumn("tx", F.explode(F.sequence(F.floor(F.col("bx0") / tile).cast("int"),
+                                                     F.floor(F.col("bx1") / tile).cast("int"))))
+            .withColumn("ty", F.explode(F.sequence(F.floor(F.col("by0") / tile).cast("int"),
+                                                   F.floor(F.col("by1") / tile).cast("int")))))
+
+
 # ------------------------------------------------------------------ pair overlays
 
 def pair_overlay(edge_rows: DataFrame, keys: list[str], n_classes: int, mode: str = "all",
@@ -170,31 +237,39 @@ def pair_overlay(edge_rows: DataFrame, keys: list[str], n_classes: int, mode: st
 
     ``edge_rows`` has keys, operand (parity unit), klass, x1, y1, x2, y2.
     Returns keys, area_km2, planar_area, cx, cy, n_pieces (and geom).
+
+    Rows are hash-partitioned on the keys and sorted within partitions, and one
+    ``mapInArrow`` call walks all groups of a partition, so many small groups
+    do not each pay for a separate Python round trip.
     """
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in edge_rows.schema.fields
-                           if f.name in keys)
-    schema = key_schema + ", area_km2 double, planar_area double, cx double, cy double, n_pieces int"
+    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType, _parse_datatype_string
+    fields = [edge_rows.schema[k] for k in keys] + [
+        StructField("area_km2", DoubleType()), StructField("planar_area", DoubleType()),
+        StructField("cx", DoubleType()), StructField("cy", DoubleType()), StructField("n_pieces", IntegerType())]
     if with_geom:
-        schema += f", geom {GEOM_TYPE}"
+        fields.append(StructField("geom", _parse_datatype_string(GEOM_TYPE)))
+    st = StructType(fields)
     pred = (P.intersection_of(*range(n_classes)) if mode == "all"
             else (lambda ins: ins.any(axis=1)))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        e = pdf[["x1", "y1", "x2", "y2"]].to_numpy(float)
-        op = pdf["operand"].to_numpy() * n_classes + pdf["klass"].to_numpy()
-        t = P.overlay(e, op, pdf["klass"].to_numpy().astype(int), pred, n_classes)
-        rec = {k: [pdf[k].iloc[0]] for k in keys}
+    def one(e, op, kl):
+        t = P.overlay(e, op * n_classes + kl, kl, pred, n_classes)
         if len(t) == 0:
-            return pd.DataFrame({**rec, "area_km2": [0.0], "planar_area": [0.0], "cx": [None], "cy": [None],
-                                 "n_pieces": [0], **({"geom": [None]} if with_geom else {})})
+            return {"area_km2": 0.0, "planar_area": 0.0, "cx": None, "cy": None, "n_pieces": 0,
+                    **({"geom": None} if with_geom else {})}
         pcs, piece_of = P.pieces(t)
         pa_, mx, my = t.planar()
         parea = float(pa_.sum())
-        out = {**rec, "area_km2": [float(t.areas_km2().sum())], "planar_area": [parea],
-               "cx": [float(mx.sum() / parea) if parea else None],
-               "cy": [float(my.sum() / parea) if parea else None], "n_pieces": [len(pcs)]}
+        rec = {"area_km2": float(t.areas_km2().sum()), "planar_area": parea,
+               "cx": float(mx.sum() / parea) if parea else None,
+               "cy": float(my.sum() / parea) if parea else None, "n_pieces": len(pcs)}
         if with_geom:
-            out["geom"] = [_geom_value(P.trace(t, piece_of))]
-        return pd.DataFrame(out)
+            rec["geom"] = _geom_value(P.trace(t, piece_of))
+        return rec
+
+    def per_group(key, pdf):
+        rec = one(pdf[["x1", "y1", "x2", "y2"]].to_numpy(float), pdf["operand"].to_numpy(),
+                  pdf["klass"].to_numpy().astype(int))
+        return [{**key, **rec}]
 
-    return edge_rows.groupBy(*keys).applyInPandas(run, schema)
+    return map_groups(edge_rows, keys, per_group, st)

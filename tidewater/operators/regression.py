@@ -1,11 +1,12 @@
 """Least squares with indicator effects, absorbed unit effects and HC robust errors.
 
-The data never leaves Spark: one aggregation sums X'X, X'y and y'y, the
-k x k system (k is a few dozen at most) is solved on the driver, and a second
-aggregation sums residuals and the robust "meat" for the coefficient of
-interest. Unit (vessel) effects are absorbed by subtracting unit means
-(Frisch-Waugh-Lovell), so their number never enters k; the leverage adds the
-absorbed part back as 1/n_unit (MacKinnon and White, 1985).
+The data never leaves Spark: a first pass sums X'X, X'y and y'y (per unit
+with numpy, then per partition), the k x k systems (k is a few dozen at most)
+are solved on the driver, and a second pass sums residuals and the robust
+"meat" for the coefficient of interest. Unit (vessel) effects are absorbed by
+subtracting unit means (Frisch-Waugh-Lovell), so their number never enters k;
+the leverage adds the absorbed part back as 1/n_unit (MacKinnon and White,
+1985).
 
 Columns enter in formula order; a column that is a linear combination of
 earlier ones is dropped and counted, as R's ``lm`` does.
@@ -14,76 +15,137 @@ earlier ones is dropped and counted, as R's ``lm`` does.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-ALIAS_TOL = 1e-9
+from tidewater.operators.groups import map_groups
 
+ALIAS_TOL = 1e-9
 
-@dataclass
-class Fit:
-    terms: list[str]
-    kept: list[str]
-    coef: dict
-    std_error: dict
-    n_obs: int
-    r2: float
-    n_dropped: int
 
+def normal_p_value(t: float | None) -> float | None:
+    if t is None or math.isnan(t):
+        return None
+    return math.erfc(abs(t) / math.sqrt(2.0))
 
-def text_levels(df: DataFrame, col: str) -> list[str]:
-    """Distinct values of a (low-cardinality) column as text, sorted as text."""
-    vals = [r[0] for r in df.select(F.col(col).cast("string")).distinct().collect() if r[0] is not None]
-    return sorted(vals)
 
+def stars(p: float | None) -> str:
+    if p is None:
+        return ""
+    return "***" if p < 0.01 else "**" if p < 0.05 else "*" if p < 0.1 else ""
 
-def indicators(col: str, levels: list[str]) -> list[tuple[str, Column]]:
-    """Indicator columns for every level but the first."""
-    return [(f"{col}{lv}", (F.col(col).cast("string") == F.lit(lv)).cast("double")) for lv in levels[1:]]
 
+# ------------------------------------------------------------------ nested models, two passes
 
-def _sym_sums(names: list[str]):
-    return [F.sum(F.col(a) * F.col(b)).alias(f"g_{i}_{j}")
-            for i, a in enumerate(names) for j, b in enumerate(names) if j >= i]
+def _design(pdf, levels_m, levels_y):
+    """Raw design (intercept, post, month and year indicators) of one unit's rows."""
+    n = len(pdf)
+    cols = [np.ones(n), pdf["post"].to_numpy(float)]
+    m = pdf["month"].astype(str).to_numpy()
+    y = pdf["year"].astype(str).to_numpy()
+    cols += [(m == lv).astype(float) for lv in levels_m[1:]]
+    cols += [(y == lv).astype(float) for lv in levels_y[1:]]
+    return np.column_stack(cols)
 
 
-def ols(df: DataFrame, y: str, columns: list[tuple[str, Column]], intercept: bool = True,
-        absorb: str | None = None, target: str | None = None, hc: str = "HC2") -> Fit:
-    """Fit y on the given columns; robust error for ``target`` (default: all kept).
+def nested_effect_models(panel: DataFrame, unit: str = "mmsi", y: str = "hours", hc: str = "HC2"):
+    """Four nested fits of ``y`` on post: +month, +year, +unit effects (absorbed). Two Spark passes.
 
-    ``absorb`` names a unit column whose effects are absorbed (implies no
-    explicit intercept). ``hc`` is one of HC0, HC1, HC2, HC3.
+    Each pass groups the panel by unit (a unit has at most one row per month)
+    and returns per-unit partial sums computed with numpy; partial sums are
+    added per partition and only k x k matrices reach the driver.
     """
-    cols = ([("(Intercept)", F.lit(1.0))] if intercept and absorb is None else []) + columns
-    names = [f"x{i}" for i in range(len(cols))]
-    data = df.select(F.col(y).cast("double").alias("_y"),
-                     *([F.col(absorb).alias("_u")] if absorb else []),
-                     *[c.alias(n) for (_, c), n in zip(cols, names)])
-    if absorb:
-        w = Window.partitionBy("_u")
-        data = data.select(
-            (F.col("_y") - F.avg("_y").over(w)).alias("_yt"), F.col("_y"),
-            F.count(F.lit(1)).over(w).alias("_ng"),
-            *[(F.col(n) - F.avg(n).over(w)).alias(n) for n in names])
-    else:
-        data = data.select(F.col("_y").alias("_yt"), "_y", F.lit(None).cast("long").alias("_ng"), *names)
+    data = panel.select(F.col(unit).alias("u"), "year", "month", F.col(y).cast("double").alias("y"),
+                        F.col("post").cast("double").alias("post"))
+    ym = data.select("year", "month").distinct().collect()
+    levels_m = sorted({str(r["month"]) for r in ym})
+    levels_y = sorted({str(r["year"]) for r in ym})
+    k = 2 + max(len(levels_m) - 1, 0) + max(len(levels_y) - 1, 0)
+    n_m = max(len(levels_m) - 1, 0)
+    models = [list(range(2)), list(range(2 + n_m)), list(range(k)), list(range(1, k))]
+    absorbed = [False, False, False, True]
+    size = k * k + k
+    schema = "v array<double>"
+    vec = StructType([StructField("v", ArrayType(DoubleType()))])
     data = data.persist()
-    k = len(names)
-    aggs = _sym_sums(names) + [F.sum(F.col(n) * F.col("_yt")).alias(f"b_{i}") for i, n in enumerate(names)]
-    aggs += [F.count(F.lit(1)).alias("n"), F.avg("_y").alias("ybar")]
-    r = data.agg(*aggs).first()
-    n = r["n"]
-    G = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            G[i, j] = G[j, i] = r[f"g_{i}_{j}"] or 0.0
-    b = np.array([r[f"b_{i}"] or 0.0 for i in range(k)])
-    kept: list[int] = []
-    for j in range(k):
+
+    def pass1(key, pdf: pd.DataFrame):
+        X = _design(pdf, levels_m, levels_y)
+        yy = pdf["y"].to_numpy(float)
+        Xd = X - X.mean(axis=0)
+        yd = yy - yy.mean()
+        v = np.concatenate([(X.T @ X).ravel(), X.T @ yy, (Xd.T @ Xd).ravel(), Xd.T @ yd,
+                             [len(yy), yy.sum(), (yy * yy).sum()]])
+        return [{"v": v.tolist()}]
+
+    def add_up(batches):
+        acc = None
+        for b in batches:
+            for v in b["v"]:
+                acc = np.asarray(v) if acc is None else acc + np.asarray(v)
+        if acc is not None:
+            yield pd.DataFrame({"v": [acc]})
+
+    def total(df):
+        rows = df.mapInPandas(add_up, schema).collect()
+        return np.sum([np.asarray(r["v"]) for r in rows], axis=0)
+
+    s1 = total(map_groups(data, ["u"], pass1, vec))
+    G, b = s1[:k * k].reshape(k, k), s1[k * k:size]
+    Gd, bd = s1[size:size + k * k].reshape(k, k), s1[size + k * k:2 * size]
+    n, sy, syy = s1[2 * size:]
+    fits = []
+    for cols, ab in zip(models, absorbed):
+        GG, bb = (Gd, bd) if ab else (G, b)
+        kept = _aliased_order(GG, cols)
+        K = np.array(kept)
+        Ginv = np.linalg.inv(GG[np.ix_(K, K)])
+        beta = Ginv @ bb[K]
+        fits.append((cols, kept, beta, Ginv))
+
+    def pass2(key, pdf: pd.DataFrame):
+        X = _design(pdf, levels_m, levels_y)
+        yy = pdf["y"].to_numpy(float)
+        out = []
+        for (cols, kept, beta, Ginv), ab in zip(fits, absorbed):
+            Xm = X - X.mean(axis=0) if ab else X
+            ym_ = yy - yy.mean() if ab else yy
+            Z = Xm[:, kept]
+            e = ym_ - Z @ beta
+            h = np.einsum("ij,jk,ik->i", Z, Ginv, Z) + (1.0 / len(yy) if ab else 0.0)
+            c = Z @ Ginv[kept.index(1)] if 1 in kept else np.zeros(len(yy))
+            if hc == "HC2":
+                w = np.where(h < 1 - 1e-10, e * e / np.maximum(1 - h, 1e-300), 0.0)
+            elif hc == "HC3":
+                w = np.where(h < 1 - 1e-10, e * e / np.maximum(1 - h, 1e-300) ** 2, 0.0)
+            else:
+                w = e * e
+            out += [float((e * e).sum()), float((c * c * w).sum())]
+        return [{"v": out}]
+
+    s2 = total(map_groups(data, ["u"], pass2, vec))
+    data.unpersist()
+    tss = syy - sy * sy / n
+    results = []
+    for i, ((cols, kept, beta, Ginv), ab) in enumerate(zip(fits, absorbed)):
+        rss, meat = s2[2 * i], s2[2 * i + 1]
+        est = float(beta[kept.index(1)]) if 1 in kept else None
+        if hc == "HC1":
+            meat = meat * n / max(n - len(kept), 1)
+        se = math.sqrt(meat) if est is not None and meat >= 0 else None
+        r2 = float(1 - rss / tss) if tss else None
+        results.append((est, None if se is None else float(se), int(n), r2, len(cols) - len(kept)))
+    return results
+
+
+def _aliased_order(G, cols):
+    """Columns of ``cols`` kept in order, dropping any that is a combination of earlier ones."""
+    kept = []
+    for j in cols:
         gjj = G[j, j]
         if gjj <= 0:
             continue
@@ -95,61 +157,4 @@ def ols(df: DataFrame, y: str, columns: list[tuple[str, Column]], intercept: boo
             resid = gjj
         if resid > ALIAS_TOL * gjj:
             kept.append(j)
-    K = np.array(kept, dtype=int)
-    Gk = G[np.ix_(K, K)]
-    Ginv = np.linalg.inv(Gk)
-    beta = Ginv @ b[K]
-    kn = [names[i] for i in K]
-    fitted = sum((F.lit(float(beta[a])) * F.col(kn[a]) for a in range(len(kn))), F.lit(0.0))
-    resid = F.col("_yt") - fitted
-    quad = sum((F.lit(float(Ginv[a, c])) * F.col(kn[a]) * F.col(kn[c])
-                for a in range(len(kn)) for c in range(len(kn)) if Ginv[a, c] != 0.0), F.lit(0.0))
-    lev = quad + (F.lit(1.0) / F.col("_ng") if absorb else F.lit(0.0))
-    terms = [t for t, _ in cols]
-    tgt = [terms.index(target)] if target else list(K)
-    p = len(K)
-    aggs2 = [F.sum(resid * resid).alias("rss"),
-             F.sum((F.col("_y") - F.lit(r["ybar"])) ** 2).alias("tss")]
-    for t in tgt:
-        if t not in kept:
-            continue
-        a = kept.index(t)
-        cvec = Ginv[a]
-        ci = sum((F.lit(float(cvec[c])) * F.col(kn[c]) for c in range(len(kn))), F.lit(0.0))
-        e2 = resid * resid
-        if hc == "HC0" or hc == "HC1":
-            wgt = e2
-        elif hc == "HC2":
-            wgt = F.when(lev < 1 - 1e-10, e2 / (F.lit(1.0) - lev)).otherwise(0.0)
-        else:
-            wgt = F.when(lev < 1 - 1e-10, e2 / ((F.lit(1.0) - lev) ** 2)).otherwise(0.0)
-        aggs2.append(F.sum(ci * ci * wgt).alias(f"v_{t}"))
-    r2 = data.agg(*aggs2).first()
-    data.unpersist()
-    coef, se = {}, {}
-    for t in tgt:
-        if t in kept:
-            coef[terms[t]] = float(beta[kept.index(t)])
-            v = r2[f"v_{t}"]
-            if hc == "HC1" and n - p > 0:
-                v = v * n / (n - p)
-            se[terms[t]] = math.sqrt(v) if v is not None and v >= 0 else None
-        else:
-            coef[terms[t]] = None
-            se[terms[t]] = None
-    tss = r2["tss"]
-    rsq = 1 - r2["rss"] / tss if tss else None
-    return Fit(terms=terms, kept=[terms[i] for i in K], coef=coef, std_error=se, n_obs=n,
-               r2=rsq, n_dropped=k - len(K))
-
-
-def normal_p_value(t: float | None) -> float | None:
-    if t is None or math.isnan(t):
-        return None
-    return math.erfc(abs(t) / math.sqrt(2.0))
-
-
-def stars(p: float | None) -> str:
-    if p is None:
-        return ""
-    return "***" if p < 0.01 else "**" if p < 0.05 else "*" if p < 0.1 else ""
+    return kept

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import disc_radius, keep_in
 from tidewater.operators.contains import points_in_polygons
 from tidewater.operators.edges import GEOM_TYPE, edges, ring_areas, ring_edges, rings
-from tidewater.operators.overlay import clip_rings_to_boxes, pair_overlay, repair_pieces
+from tidewater.operators.overlay import (box_tiles, chop_rings, clip_rings_to_boxes, pair_overlay,
+                                         repair_pieces)
 from tidewater.plans.zones import country_rings, eco_rings, ring_boxes
 
 EXCLUDED_IUCN = ["Not Applicable", "Not Reported", "Not Assigned"]
 DISC_SEGMENTS = 120
+CHOP_TILE = 5.0
 
 
 # ------------------------------------------------------------------ polygons
@@ -208,9 +210,12 @@ def coverage_by_overlay(mpa_polygons: DataFrame, mpa_points: DataFrame, eez: Dat
                          F.least("sx1", "zx1").alias("bx1"), F.greatest("sy0", "zy0").alias("by0"),
                          F.least("sy1", "zy1").alias("by1"))
     a = pairs.join(sr.select("shape", "operand", "verts"), "shape").withColumn("klass", F.lit(0))
-    b = pairs.join(cr.select("iso3", "operand", "verts"), "iso3").withColumn("klass", F.lit(1))
-    c = pairs.join(er.select(F.col("group").alias("eco_fid"), "operand", "verts"), "eco_fid").withColumn(
-        "klass", F.lit(2))
+    # the fixed layers are cut into tile pieces once; a pair takes the pieces of the tiles it touches
+    cp = chop_rings(cr.select("iso3", "operand", "verts"), ["iso3"], CHOP_TILE)
+    ep = chop_rings(er.select(F.col("group").alias("eco_fid"), "operand", "verts"), ["eco_fid"], CHOP_TILE)
+    pt = box_tiles(pairs, CHOP_TILE)
+    b = pt.join(cp, ["iso3", "tx", "ty"]).drop("tx", "ty").withColumn("klass", F.lit(1))
+    c = pt.join(ep, ["eco_fid", "tx", "ty"]).drop("tx", "ty").withColumn("klass", F.lit(2))
     rows = a.unionByName(b).unionByName(c)
     clipped = clip_rings_to_boxes(rows, ["shape", "iso3", "eco_fid"])
     per = pair_overlay(clipped, ["shape", "iso3", "eco_fid"], 3, "all").filter(F.col("planar_area") > 1e-12)
