@@ -158,3 +158,14 @@ def test_islands_are_holes(spark, sf001):
     assert isl.count() + n_shells == n_rings
     assert [r["island_id"] for r in isl.orderBy("island_id").collect()] == list(range(1, isl.count() + 1))
     assert math.isfinite(isl.agg(F.sum("area_km2")).first()[0])
+
+
+def test_land_masses_join_touching_polygons(spark):
+    from tidewater.plans.landmass import land_mass_components
+    # made-up land: two squares of different rows touching at a corner, one island apart,
+    # and a small island inside a lake-free larger square (contained, no shared edge)
+    df = layer(spark, [(1, [[rect(0, 0, 1, 1)], [rect(5, 5, 1, 1)]]), (2, [[rect(1, 1, 1, 1)]]),
+                       (3, [[rect(10, 10, 4, 4)]]), (4, [[rect(11, 11, 1, 1)]])])
+    rows = sorted((r["first_fid"], r["first_polygon"], r["n_polygons"], r["n_countries"])
+                  for r in land_mass_components(df).collect())
+    assert rows == [(1, 0, 2, 2), (1, 1, 1, 1), (3, 0, 2, 2)]
