@@ -18,6 +18,12 @@ from tidewater.functions.columns import ANTIMERIDIAN, GALAPAGOS, MEXICAN_PACIFIC
 from tidewater.plans import effort as eff
 from tidewater.plans import quality, raster, sketches
 from tidewater.plans import vessels as ves
+from tidewater.plans import protection as prot
+from tidewater.plans import zones as zon
+from tidewater.operators.density import kernel_density
+from tidewater.plans import layers as lay
+from tidewater.plans import master as mst
+from tidewater.plans import landmass
 from tidewater.session import run_dir
 from tidewater.sources import effort as src
 from tidewater.sources.sinks import read_csv, write_single_csv
@@ -193,8 +199,6 @@ def flag_policy_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- zones and protection
 
-from tidewater.plans import protection as prot  # noqa: E402
-from tidewater.plans import zones as zon  # noqa: E402
 
 
 def _zones(spark: SparkSession, tables_dir: str, with_geom: bool = False) -> DataFrame:
@@ -321,9 +325,6 @@ def coverage_by_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- master table and follow-ups
 
-from tidewater.operators.density import kernel_density  # noqa: E402
-from tidewater.plans import layers as lay  # noqa: E402
-from tidewater.plans import master as mst  # noqa: E402
 
 REALM_PRESET = None  # first realm of the layer in text order when not given
 REGIONAL_CODES = ["QAA"]
@@ -429,7 +430,6 @@ def mpa_marginal_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- land masses and layer landing
 
-from tidewater.plans import landmass  # noqa: E402
 
 LAYERS = ["eez", "ecoregions", "mpa_polygons", "mpa_points", "countries"]
 

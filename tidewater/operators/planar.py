@@ -68,7 +68,9 @@ class Trapezoids:
         hm = (hl + hr) / 2
         area = w * hm
         mx = w / 6 * (self.xl * hl + 4 * xm * hm + self.xr * hr)
-        sq = lambda t, b: (t * t - b * b) / 2
+        def sq(t, b):
+            return (t * t - b * b) / 2
+
         tm, bm = (self.ylt + self.yrt) / 2, (self.ylb + self.yrb) / 2
         my = w / 6 * (sq(self.ylt, self.ylb) + 4 * sq(tm, bm) + sq(self.yrt, self.yrb))
         return area, mx, my

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import label
-from tidewater.operators.contains import grid_cells, points_in_polygons
+from tidewater.operators.contains import contains_sql, grid_cells, points_in_polygons
 from tidewater.operators.edges import edges, rings
 from tidewater.operators.overlay import clip_rings_to_boxes, pair_overlay
 from tidewater.plans.effort import positive_cell_means
@@ -191,7 +191,6 @@ def mpa_effort_by_year(effort: DataFrame, mpa_polygons: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the cell and zone memberships, used by the tests.
-from tidewater.operators.contains import contains_sql  # noqa: E402
 
 _USABLE_CELLS = """SELECT DISTINCT lat_bin, lon_bin, lon_bin::DOUBLE / 10 AS px, lat_bin::DOUBLE / 10 AS py
 FROM effort_daily WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
