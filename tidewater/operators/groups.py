@@ -15,6 +15,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def compute_partitions(df: DataFrame) -> int:
+    """Partitions for a compute-heavy Python step: at least two per core.
+
+    An explicit count is kept by adaptive execution, which would otherwise
+    merge shuffle partitions that are small in bytes but costly to compute.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(df.rdd.getNumPartitions(), 2 * cores)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Repartition for a compute-heavy step (by keys when given)."""
+    n = compute_partitions(df)
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
 def map_groups(df: DataFrame, keys: list[str], fn, schema: StructType, batch_rows: int = 512) -> DataFrame:
     """``fn(key_values: dict, pdf: pandas.DataFrame) -> list[dict]`` for every group; rows follow ``schema``."""
     arrow_schema = to_arrow_schema(schema)
@@ -38,4 +54,4 @@ def map_groups(df: DataFrame, keys: list[str], fn, schema: StructType, batch_row
         if out:
             yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    return spread(df, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import planar as P
 from tidewater.operators.edges import GEOM_TYPE
-from tidewater.operators.groups import map_groups
+from tidewater.operators.groups import map_groups, spread
 
 
 
@@ -86,7 +86,7 @@ def repair_pieces(layer: DataFrame, keep_cols: list[str], with_geom: bool = Fals
     vertex), area_km2 (WGS84), planar_area, cx, cy (planar centroid), west and,
     with ``with_geom``, the traced piece as ``geom``.
     """
-    src = layer.select(*keep_cols, F.col("geom.parts").alias("_parts"))
+    src = spread(layer.select(*keep_cols, F.col("geom.parts").alias("_parts")))
     arrow_schema, spark_schema = _piece_schemas(src, with_geom)
 
     def run(batches):
@@ -160,7 +160,7 @@ def clip_rings_to_boxes(rows: DataFrame, keys: list[str]) -> DataFrame:
             if cols["x1"]:
                 yield pa.RecordBatch.from_pydict({**recs, **cols}, schema=arrow_schema)
 
-    return rows.mapInArrow(run, st)
+    return spread(rows).mapInArrow(run, st)
 
 
 def chop_rings(ring_rows: DataFrame, keys: list[str], tile: float = 1.0) -> DataFrame:
@@ -218,7 +218,7 @@ def chop_rings(ring_rows: DataFrame, keys: list[str], tile: float = 1.0) -> Data
             arrays += [pa.array(ops, pa.int64()), pa.array(txs, pa.int32()), pa.array(tys, pa.int32()), verts]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return t.mapInArrow(run, st)
+    return spread(t).mapInArrow(run, st)
 
 
 def box_tiles(df: DataFrame, tile: float = 1.0) -> DataFrame:
