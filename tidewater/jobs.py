@@ -24,7 +24,7 @@ from tidewater.operators.density import kernel_density
 from tidewater.plans import layers as lay
 from tidewater.plans import master as mst
 from tidewater.plans import landmass
-from tidewater.session import run_dir
+from tidewater.session import path_exists, run_dir
 from tidewater.sources import effort as src
 from tidewater.sources.sinks import read_csv, write_single_csv
 from tidewater.sources.tables import table
@@ -207,7 +207,7 @@ def _zones(spark: SparkSession, tables_dir: str, with_geom: bool = False) -> Dat
     Reading without ``geom`` prunes that column at the Parquet scan.
     """
     path = _ZONES.get(tables_dir)
-    if not (path and os.path.exists(os.path.join(path, "_SUCCESS"))):
+    if not (path and path_exists(spark, os.path.join(path, "_SUCCESS"))):
         path = run_dir(spark, "zones")
         zon.build_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
                         with_geom=True).write.mode("overwrite").parquet(path)

@@ -10,7 +10,7 @@ Links between polygons come from two equi-join tests, never from all pairs:
 Connected components are found by min-label propagation over the links,
 iterated until no label changes; labels are checkpointed to the shared work
 folder every round so lineage stays short. Each mass's area is the area of
-the union of its members (slab overlay per mass).
+the union of its members, summed over tiles (slab overlay per mass and tile).
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.contains import points_in_polygons
 from tidewater.operators.edges import edges, rings
-from tidewater.operators.overlay import clip_rings_to_boxes, pair_overlay
+from tidewater.operators.overlay import chop_rings, clip_rings_to_boxes, pair_overlay
 
 EDGE_TILE = 0.5
+AREA_TILE = 5.0
 NODE_SCALE = 100000
 
 
@@ -95,11 +96,15 @@ def land_mass_components(countries: DataFrame) -> DataFrame:
     members = lab.select("node", "label", (F.col("node") / NODE_SCALE).cast("bigint").alias("fid"))
     stats = members.groupBy("label").agg(F.count(F.lit(1)).alias("n_polygons"),
                                          F.count_distinct("fid").alias("n_countries"))
-    rows = r.select(_node().alias("node"), F.col("polygon").cast("bigint").alias("operand0"), "verts", "fid") \
-        .join(members.select("node", "label"), "node") \
-        .select("label", F.col("node").alias("operand"), F.lit(0).alias("klass"), "verts",
-                F.lit(-1e9).alias("bx0"), F.lit(-1e9).alias("by0"), F.lit(1e9).alias("bx1"), F.lit(1e9).alias("by1"))
-    area = pair_overlay(clip_rings_to_boxes(rows, ["label"]), ["label"], 1, "any").select("label", "area_km2")
+    # union area per (mass, tile): tiles are disjoint, so areas add and no mass sits whole in one task
+    ring_rows = r.select(_node().alias("operand"), "verts").join(
+        members.select(F.col("node").alias("operand"), "label"), "operand")
+    pieces = chop_rings(ring_rows, ["label"], AREA_TILE).select(
+        "label", "tx", "ty", "operand", F.lit(0).alias("klass"), "verts",
+        (F.col("tx") * AREA_TILE).alias("bx0"), (F.col("ty") * AREA_TILE).alias("by0"),
+        ((F.col("tx") + 1) * AREA_TILE).alias("bx1"), ((F.col("ty") + 1) * AREA_TILE).alias("by1"))
+    per_tile = pair_overlay(clip_rings_to_boxes(pieces, ["label", "tx", "ty"]), ["label", "tx", "ty"], 1, "any")
+    area = per_tile.groupBy("label").agg(F.sum("area_km2").alias("area_km2"))
     out = stats.join(area, "label", "left")
     return out.select((F.col("label") / NODE_SCALE).cast("bigint").alias("first_fid"),
                       (F.col("label") % NODE_SCALE).cast("int").alias("first_polygon"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tidewater.session import list_names, path_exists
 from tidewater.sources.effort import parsed_date, reject_reason
 
 KEY = ["date", "lat_bin", "lon_bin", "mmsi"]
@@ -69,55 +70,56 @@ def _usable_updates(effort: DataFrame) -> DataFrame:
 
 
 class EffortMerge:
-    """A keyed effort table kept in versions under ``target_dir``.
-
-    ``apply(files)`` merges the given delivered rows into the latest version and
-    commits a new version together with the list of applied files. A stopped
-    job resumes with :meth:`pending`, which lists files not yet applied.
+    """A keyed effort table under ``target_dir``, stored by year of the effort date.
+
+    ``apply(rows)`` merges delivered rows into the table: only the year
+    partitions the run touches are read, merged and rewritten (dynamic
+    partition overwrite), then the names of the applied files are recorded.
+    The merge is a max per key, so applying a file again changes nothing, and
+    a stop between the data write and the record is repaired by re-applying.
+    :meth:`pending` lists the files not yet applied, to resume after a stop.
     """
 
     def __init__(self, spark: SparkSession, target_dir: str):
         self.spark = spark
-        self.target_dir = target_dir
-
-    def _versions(self) -> list[int]:
-        if not os.path.isdir(self.target_dir):
-            return []
-        out = []
-        for name in os.listdir(self.target_dir):
-            if name.startswith("v=") and os.path.exists(os.path.join(self.target_dir, name, "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        self.table_path = os.path.join(target_dir, "table")
+        self.files_path = os.path.join(target_dir, "applied_files")
 
     def current(self) -> DataFrame | None:
-        v = self._versions()
-        return self.spark.read.parquet(os.path.join(self.target_dir, f"v={v[-1]}")) if v else None
+        if not any(n.startswith("year=") for n in list_names(self.spark, self.table_path)):
+            return None
+        return self.spark.read.parquet(self.table_path)
 
     def applied_files(self) -> DataFrame | None:
-        v = self._versions()
-        if not v:
+        if not path_exists(self.spark, os.path.join(self.files_path, "_SUCCESS")):
             return None
-        return self.spark.read.parquet(os.path.join(self.target_dir, f"files_v={v[-1]}"))
+        return self.spark.read.parquet(self.files_path)
 
     def pending(self, effort: DataFrame) -> DataFrame:
         files = effort.select("source_file").distinct()
         done = self.applied_files()
         return files if done is None else files.join(done, "source_file", "left_anti")
 
-    def apply(self, effort: DataFrame) -> int:
-        updates = _usable_updates(effort)
+    def apply(self, effort: DataFrame) -> None:
+        updates = _usable_updates(effort).withColumn("year", F.year("date"))
+        years = [r[0] for r in updates.select("year").distinct().collect()]
+        if not years:
+            return
         cur = self.current()
-        merged = _merge_key_values(updates if cur is None else cur.unionByName(updates))
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 0
+        rows = updates.drop("year")
+        if cur is not None:
+            old = cur.filter(F.col("year").isin(years)).drop("year")
+            rows = old.select(*rows.columns).unionByName(rows)
+        merged = _merge_key_values(rows).withColumn("year", F.year("date"))
+        # materialise before overwriting the partitions it was read from
+        staged = merged.checkpoint()
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year").parquet(self.table_path))
         files = effort.select("source_file").distinct()
         done = self.applied_files()
         if done is not None:
             files = files.unionByName(done).distinct()
-        # Files list first; the table folder's _SUCCESS marker commits the version.
-        files.write.mode("overwrite").parquet(os.path.join(self.target_dir, f"files_v={nxt}"))
-        merged.write.mode("overwrite").parquet(os.path.join(self.target_dir, f"v={nxt}"))
-        return nxt
+        files.checkpoint().write.mode("overwrite").parquet(self.files_path)
 
 
 def effort_upsert_merge(effort: DataFrame, target_dir: str, runs: int = 3) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.plans.quality import file_day
+from tidewater.session import path_exists
 from tidewater.sources.effort import RAW_SCHEMA, accepted_rows, quarantined_rows, type_raw, validate
 
 LATE_DAYS = 30
@@ -94,7 +95,7 @@ def read_cell_month_totals(spark: SparkSession, out_dir: str) -> tuple[DataFrame
         F.sum("hours").alias("hours"), F.sum("n_rows").cast("bigint").alias("n_rows"))
     late_path = os.path.join(out_dir, "late")
     late = (spark.read.parquet(late_path).groupBy("year", "month").agg(F.sum("n_late").alias("n_late"))
-            if os.path.exists(late_path) else None)
+            if path_exists(spark, late_path) else None)
     return totals.select(F.col("year").cast("int"), F.col("month").cast("int"), "lat_bin", "lon_bin",
                          "hours", "n_rows"), late
 
