@@ -169,3 +169,21 @@ def test_land_masses_join_touching_polygons(spark):
     rows = sorted((r["first_fid"], r["first_polygon"], r["n_polygons"], r["n_countries"])
                   for r in land_mass_components(df).collect())
     assert rows == [(1, 0, 2, 2), (1, 1, 1, 1), (3, 0, 2, 2)]
+
+
+def test_double_cover_counts_twice_unless_merged(spark):
+    from tidewater.plans.master import protected_union_coverage
+    from tidewater.plans.protection import coverage_by_overlay
+    # made-up layers: one country zone and two copies of a protected area that fills it
+    eez = layer(spark, [(1, [[rect(0, 0, 2, 2)]])]).withColumn("iso_ter1", F.lit("QZZ"))
+    eco = layer(spark, [(1, [[rect(-10, -10, 30, 30)]])]).withColumns(
+        {"ecoregion": F.lit("E1"), "province": F.lit("P1"), "realm": F.lit("R1")})
+    mpa = layer(spark, [(1, [[rect(0, 0, 2, 2)]]), (2, [[rect(0, 0, 2, 2)]])]).withColumns(
+        {"wdpaid": F.col("fid"), "iso3": F.lit("QZZ"), "rep_area": F.lit(1.0)})
+    pts = spark.createDataFrame([], f"fid bigint, wdpaid bigint, name string, iucn_cat string, iso3 string, "
+                                    f"rep_area double, geom {GEOM}")
+    z = zon.build_zones(eez, eco)
+    over = coverage_by_overlay(mpa, pts, eez, eco, z).first()
+    uni = protected_union_coverage(mpa, pts, eez, eco, z).first()
+    assert over["percent_protected"] == pytest.approx(2.0)
+    assert uni["share"] == pytest.approx(1.0)
