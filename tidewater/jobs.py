@@ -438,7 +438,7 @@ def land_mass_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landmass.land_mass_components(table(spark, tables_dir, "countries"))
 
 
-def shapefile_layer_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_feature_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land each vector layer as a feature table: snake-case names, geometry with CRS, spread over tasks.
 
     Returns one row per landed feature: layer, fid, kind, n_vertices, crs.
