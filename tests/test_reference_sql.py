@@ -45,3 +45,13 @@ def test_ingest_reconciles(spark, odd):
     assert again == counts
     q = spark.read.parquet(f"{out}/quarantine")
     assert q.filter(q.reason.isNull()).count() == 0
+
+
+AREA_CASES = [(jobs.polygon_areas, layers.POLYGON_AREAS_SQL), (jobs.eez_islands, layers.EEZ_ISLANDS_SQL),
+              (jobs.world_coastline, layers.WORLD_COASTLINE_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", AREA_CASES, ids=[c[0].__name__ for c in AREA_CASES])
+def test_areas_match_reference(spark, sf001, job, sql):
+    df = job(spark, sf001)
+    assert_same(df.drop("geom") if "geom" in df.columns else df, sf001, sql, digits=7)
