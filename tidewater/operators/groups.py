@@ -31,23 +31,33 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
-def map_groups(df: DataFrame, keys: list[str], fn, schema: StructType, batch_rows: int = 512) -> DataFrame:
-    """``fn(key_values: dict, pdf: pandas.DataFrame) -> list[dict]`` for every group; rows follow ``schema``."""
+def map_groups(df: DataFrame, keys: list[str], fn, schema: StructType, batch_rows: int = 512,
+               arrays: list[str] | None = None) -> DataFrame:
+    """``fn(key_values: dict, rows) -> list[dict]`` for every group; rows follow ``schema``.
+
+    ``rows`` is the group's pandas DataFrame, or, when ``arrays`` names
+    columns, a dict of numpy slices of those columns (much cheaper per group).
+    """
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
         tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
         if not tables:
             return
-        pdf = pa.concat_tables(tables).to_pandas()
-        kdf = pdf[keys]
+        table = pa.concat_tables(tables)
+        kdf = table.select(keys).to_pandas()
         start = (kdf != kdf.shift()).any(axis=1).to_numpy()
         start[0] = True
-        bounds = np.append(np.nonzero(start)[0], len(pdf))
+        bounds = np.append(np.nonzero(start)[0], len(kdf))
+        key_rows = kdf.iloc[bounds[:-1]].to_dict("records")
+        if arrays is not None:
+            cols = {c: table.column(c).to_numpy() for c in arrays}
+        else:
+            pdf = table.to_pandas()
         out = []
-        for g0, g1 in zip(bounds[:-1], bounds[1:]):
-            key = {k: kdf.iloc[g0][k] for k in keys}
-            out.extend(fn(key, pdf.iloc[g0:g1]))
+        for key, g0, g1 in zip(key_rows, bounds[:-1], bounds[1:]):
+            rows = {c: v[g0:g1] for c, v in cols.items()} if arrays is not None else pdf.iloc[g0:g1]
+            out.extend(fn(key, rows))
             if len(out) >= batch_rows:
                 yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
                 out = []

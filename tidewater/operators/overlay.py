@@ -232,11 +232,12 @@ def box_tiles(df: DataFrame, tile: float = 1.0) -> DataFrame:
 # ------------------------------------------------------------------ pair overlays
 
 def pair_overlay(edge_rows: DataFrame, keys: list[str], n_classes: int, mode: str = "all",
-                 with_geom: bool = False) -> DataFrame:
+                 with_geom: bool = False, with_pieces: bool = False) -> DataFrame:
     """Per group of ``keys``: the region inside every class (``mode='all'``) or any class (``'any'``).
 
     ``edge_rows`` has keys, operand (parity unit), klass, x1, y1, x2, y2.
-    Returns keys, area_km2, planar_area, cx, cy, n_pieces (and geom).
+    Returns keys, area_km2, planar_area, cx, cy, n_pieces (counted only with
+    ``with_pieces`` or ``with_geom``, else NULL) and, with ``with_geom``, geom.
 
     Rows are hash-partitioned on the keys and sorted within partitions, and one
     ``mapInArrow`` call walks all groups of a partition, so many small groups
@@ -257,19 +258,22 @@ def pair_overlay(edge_rows: DataFrame, keys: list[str], n_classes: int, mode: st
         if len(t) == 0:
             return {"area_km2": 0.0, "planar_area": 0.0, "cx": None, "cy": None, "n_pieces": 0,
                     **({"geom": None} if with_geom else {})}
-        pcs, piece_of = P.pieces(t)
         pa_, mx, my = t.planar()
         parea = float(pa_.sum())
         rec = {"area_km2": float(t.areas_km2().sum()), "planar_area": parea,
                "cx": float(mx.sum() / parea) if parea else None,
-               "cy": float(my.sum() / parea) if parea else None, "n_pieces": len(pcs)}
-        if with_geom:
-            rec["geom"] = _geom_value(P.trace(t, piece_of))
+               "cy": float(my.sum() / parea) if parea else None, "n_pieces": None}
+        if with_pieces or with_geom:
+            pcs, piece_of = P.pieces(t)
+            rec["n_pieces"] = len(pcs)
+            if with_geom:
+                rec["geom"] = _geom_value(P.trace(t, piece_of))
         return rec
 
-    def per_group(key, pdf):
-        rec = one(pdf[["x1", "y1", "x2", "y2"]].to_numpy(float), pdf["operand"].to_numpy(),
-                  pdf["klass"].to_numpy().astype(int))
+    def per_group(key, cols):
+        e = np.column_stack([cols["x1"], cols["y1"], cols["x2"], cols["y2"]]).astype(float)
+        rec = one(e, cols["operand"], cols["klass"].astype(int))
         return [{**key, **rec}]
 
-    return map_groups(edge_rows, keys, per_group, st)
+    return map_groups(edge_rows, keys, per_group, st,
+                      arrays=["x1", "y1", "x2", "y2", "operand", "klass"])

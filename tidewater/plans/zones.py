@@ -96,7 +96,7 @@ def realm_outlines(ecoregions: DataFrame) -> DataFrame:
     rows = r.select(F.col("group").alias("realm"), "operand", F.lit(0).alias("klass"), "verts",
                     F.lit(-1e9).alias("bx0"), F.lit(-1e9).alias("by0"), F.lit(1e9).alias("bx1"),
                     F.lit(1e9).alias("by1"))
-    shapes = pair_overlay(clip_rings_to_boxes(rows, ["realm"]), ["realm"], 1, "any", True)
+    shapes = pair_overlay(clip_rings_to_boxes(rows, ["realm"]), ["realm"], 1, "any", True, with_pieces=True)
     counts = ecoregions.groupBy("realm").agg(F.count(F.lit(1)).alias("n_ecoregions"),
                                              F.count_distinct("province").alias("n_provinces"))
     return counts.join(shapes, "realm").select("realm", "n_ecoregions", "n_provinces", "n_pieces",

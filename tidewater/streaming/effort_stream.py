@@ -27,7 +27,7 @@ from tidewater.sources.effort import RAW_SCHEMA, accepted_rows, quarantined_rows
 LATE_DAYS = 30
 
 
-def effort_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 200) -> DataFrame:
+def effort_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 500) -> DataFrame:
     return (spark.readStream.schema(RAW_SCHEMA).option("header", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
@@ -47,7 +47,7 @@ def _run(stream: DataFrame, handler, checkpoint: str):
     return q
 
 
-def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 200):
+def ingest_stream(spark: SparkSession, source_dir: str, out_dir: str, files_per_batch: int = 500):
     """Validate arriving rows; accepted rows stored by year, rejected rows with a reason."""
     clean, quarantine = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
 
@@ -67,7 +67,7 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def cell_month_stream(spark: SparkSession, source_dir: str, out_dir: str, late_days: int = LATE_DAYS,
-                      files_per_batch: int = 200):
+                      files_per_batch: int = 500):
     """Per-batch partial totals of on-time rows, and counts of too-late rows per month."""
     partial, late = os.path.join(out_dir, "partials"), os.path.join(out_dir, "late")
 
@@ -101,7 +101,7 @@ def read_cell_month_totals(spark: SparkSession, out_dir: str) -> tuple[DataFrame
 
 
 def presence_stream(spark: SparkSession, source_dir: str, out_dir: str, inside_cells: DataFrame,
-                    files_per_batch: int = 200):
+                    files_per_batch: int = 500):
     """Per-batch vessel-day partials of rows inside a fixed cell mask (stream-static join)."""
     partial = os.path.join(out_dir, "partials")
     mask = inside_cells.select("lat_bin", "lon_bin").distinct()
