@@ -187,3 +187,26 @@ def test_double_cover_counts_twice_unless_merged(spark):
     uni = protected_union_coverage(mpa, pts, eez, eco, z).first()
     assert over["percent_protected"] == pytest.approx(2.0)
     assert uni["share"] == pytest.approx(1.0)
+
+
+def test_piece_centroids_match_shoelace(spark, sf001):
+    from tidewater.plans.protection import mpa_part_centroids, repaired_mpa_areas
+    mpa = spark.read.parquet(f"{sf001}/mpa_polygons.parquet")
+    simple = {r["fid"] for r in repaired_mpa_areas(mpa).collect() if not r["changed"] and r["n_pieces"] == 1}
+    rows = {r["fid"]: r for r in mpa.collect() if r["fid"] in simple and len(r["geom"]["parts"]) == 1}
+    got = {r["fid"]: r for r in mpa_part_centroids(mpa).collect()}
+    assert rows
+    for fid, r in rows.items():
+        a_tot = cx = cy = 0.0
+        for k, ring in enumerate(r["geom"]["parts"][0]):
+            x = np.array([v["x"] for v in ring])
+            y = np.array([v["y"] for v in ring])
+            cross = x[:-1] * y[1:] - x[1:] * y[:-1]
+            a = cross.sum() / 2
+            sign = 1.0 if k == 0 else -1.0
+            s = sign * np.sign(a)
+            a_tot += s * a
+            cx += s * ((x[:-1] + x[1:]) * cross).sum() / 6
+            cy += s * ((y[:-1] + y[1:]) * cross).sum() / 6
+        assert got[fid]["cx"] == pytest.approx(cx / a_tot, abs=1e-7)
+        assert got[fid]["cy"] == pytest.approx(cy / a_tot, abs=1e-7)

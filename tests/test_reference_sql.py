@@ -55,3 +55,61 @@ AREA_CASES = [(jobs.polygon_areas, layers.POLYGON_AREAS_SQL), (jobs.eez_islands,
 def test_areas_match_reference(spark, sf001, job, sql):
     df = job(spark, sf001)
     assert_same(df.drop("geom") if "geom" in df.columns else df, sf001, sql, digits=7)
+
+
+def _zone_keys(spark, folder):
+    return [(r["iso3"], r["eco_fid"], r["area_km2"]) for r in jobs._zones(spark, folder).collect()]
+
+
+def _membership_sql():
+    from tidewater.operators.contains import contains_sql
+    from tidewater.plans.zones import _USABLE_CELLS
+    return f"""
+    WITH ez AS {contains_sql(_USABLE_CELLS, "SELECT fid, geom FROM eez")},
+    ec AS {contains_sql(_USABLE_CELLS, "SELECT fid, geom FROM ecoregions")}
+    SELECT DISTINCT ez.lat_bin, ez.lon_bin, e.iso_ter1 AS iso3, ec.fid AS eco_fid
+    FROM ez JOIN ec USING (lat_bin, lon_bin) JOIN eez e ON e.fid = ez.fid
+    JOIN zk ON zk.iso3 = e.iso_ter1 AND zk.eco_fid = ec.fid"""
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_zone_monthly_effort_membership(spark, request, folder):
+    from conftest import duck
+    path = request.getfixturevalue(folder)
+    con = duck(path)
+    con.execute("CREATE TABLE zk (iso3 VARCHAR, eco_fid BIGINT, area_km2 DOUBLE)")
+    con.executemany("INSERT INTO zk VALUES (?, ?, ?)", _zone_keys(spark, path))
+    want = con.execute(f"""
+        WITH m AS ({_membership_sql()}),
+        u AS (SELECT *, CAST(substr(date, 1, 4) AS INTEGER) AS year, CAST(substr(date, 6, 2) AS INTEGER) AS month
+              FROM effort_daily WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                AND try_strptime(date, '%Y-%m-%d') IS NOT NULL AND mmsi IS NOT NULL
+                AND lat_bin BETWEEN -900 AND 899 AND lon_bin BETWEEN -1800 AND 1799)
+        SELECT m.iso3, o.ecoregion, year, month, COALESCE(SUM(fishing_hours), 0) AS hours,
+               COUNT(DISTINCT mmsi) AS n_vessels
+        FROM u JOIN m USING (lat_bin, lon_bin) JOIN ecoregions o ON o.fid = m.eco_fid
+        GROUP BY m.iso3, o.ecoregion, year, month""").fetchall()
+    got = jobs.zone_monthly_effort(spark, path).collect()
+    norm = lambda rows: sorted((r[0], r[1], r[2], r[3], round(r[4], 6), r[5]) for r in rows)
+    assert norm(got) == norm(want)
+
+
+def test_zonal_effort_membership(spark, sf001):
+    from conftest import duck
+    con = duck(sf001)
+    con.execute("CREATE TABLE zk (iso3 VARCHAR, eco_fid BIGINT, area_km2 DOUBLE)")
+    con.executemany("INSERT INTO zk VALUES (?, ?, ?)", _zone_keys(spark, sf001))
+    want = con.execute(f"""
+        WITH m AS ({_membership_sql()}),
+        y AS (SELECT lat_bin, lon_bin, substr(date, 1, 4) AS year, SUM(fishing_hours) AS t FROM effort_daily
+              WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+                AND lat_bin BETWEEN -900 AND 899 AND lon_bin BETWEEN -1800 AND 1799 GROUP BY ALL),
+        c AS (SELECT lat_bin, lon_bin, AVG(t) AS mean FROM y GROUP BY ALL HAVING AVG(t) > 0)
+        SELECT m.iso3, o.ecoregion, SUM(mean) AS hours, zk.area_km2, SUM(mean) / zk.area_km2 AS norm_hours
+        FROM c JOIN m USING (lat_bin, lon_bin) JOIN ecoregions o ON o.fid = m.eco_fid
+        JOIN zk ON zk.iso3 = m.iso3 AND zk.eco_fid = m.eco_fid
+        GROUP BY m.iso3, o.ecoregion, zk.area_km2""").fetchall()
+    got = jobs.zonal_effort(spark, sf001).select("iso3", "ecoregion", "hours", "area_km2", "norm_hours").collect()
+    norm = lambda rows: sorted((r[0], r[1], round(r[2], 6), round(r[3], 3), round(r[4], 9)) for r in rows)
+    assert norm(got) == norm(want)
