@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from tidewater.functions.geodesy import A, E, E2
 from tidewater.operators.edges import GEOM_TYPE
