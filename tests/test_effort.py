@@ -41,3 +41,24 @@ def test_raster_cells_and_grid(spark, sf001, job, sql, value):
     assert grid.count() == n_want
     assert_same(grid.filter(grid[value].isNotNull()), sf001,
                 f"SELECT * FROM ({sql}) WHERE {value} IS NOT NULL", digits=5)
+
+
+def test_merge_is_idempotent_and_run_independent(spark, odd):
+    from pyspark.sql import functions as F
+    from tidewater.plans.quality import EffortMerge, effort_upsert_merge, file_day
+    from tidewater.session import run_dir
+    eff = spark.read.parquet(f"{odd}/effort_daily.parquet")
+    cols = ["date", "lat_bin", "lon_bin", "mmsi", "fishing_hours", "source_file"]
+    one = effort_upsert_merge(eff, run_dir(spark, "merge_one"), runs=1).select(*cols)
+    five = effort_upsert_merge(eff, run_dir(spark, "merge_five"), runs=5).select(*cols)
+    rows = lambda df: sorted(tuple(r) for r in df.collect())
+    assert rows(one) == rows(five)
+    # re-applying an early run, then everything again, changes nothing; nothing is pending after
+    target = run_dir(spark, "merge_again")
+    m = EffortMerge(spark, target)
+    m.apply(eff)
+    before = rows(m.current().select(*cols))
+    m.apply(eff.filter(file_day() < F.lit("2013-01-01").cast("date")))
+    m.apply(eff)
+    assert rows(m.current().select(*cols)) == before
+    assert m.pending(eff).count() == 0
