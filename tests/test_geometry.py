@@ -210,3 +210,41 @@ def test_piece_centroids_match_shoelace(spark, sf001):
             cy += s * ((y[:-1] + y[1:]) * cross).sum() / 6
         assert got[fid]["cx"] == pytest.approx(cx / a_tot, abs=1e-7)
         assert got[fid]["cy"] == pytest.approx(cy / a_tot, abs=1e-7)
+
+
+def test_realm_laws(spark, sf001):
+    eco = spark.read.parquet(f"{sf001}/ecoregions.parquet")
+    outlines = {r["realm"]: r for r in jobs.realm_outlines(spark, sf001).collect()}
+    eco_area = feature_areas(eco, ["fid"]).join(eco.select("fid", "realm"), "fid")
+    per_realm = {r["realm"]: r["a"] for r in eco_area.groupBy("realm").agg(F.sum("area_km2").alias("a")).collect()}
+    for realm, a in per_realm.items():  # ecoregions tile without overlap
+        assert outlines[realm]["area_km2"] == pytest.approx(a, rel=1e-9)
+        assert outlines[realm]["n_pieces"] >= 1
+    realm_zones = jobs.eez_realm_zones(spark, sf001).groupBy("iso3").agg(F.sum("area_km2").alias("a"))
+    eco_zones = jobs.eez_ecoregion_zones(spark, sf001).groupBy("iso3").agg(F.sum("area_km2").alias("b"))
+    for r in realm_zones.join(eco_zones, "iso3", "full").collect():
+        assert r["a"] == pytest.approx(r["b"], rel=1e-9)
+
+
+def test_catalog_is_assigned_or_unassigned(spark, sf001):
+    cat = {(r["source"], r["fid"], r["piece"]) for r in jobs.mpa_catalog(spark, sf001).collect()}
+    assigned = {(r["source"], r["fid"], r["piece"]) for r in jobs.coverage_by_centroid(spark, sf001).collect()}
+    lost = {(r["source"], r["fid"], r["piece"]) for r in jobs.unassigned_mpas(spark, sf001).collect()}
+    assert not (assigned & lost)
+    assert assigned | lost == cat
+
+
+def test_overlap_pairs_nesting_and_duplicates(spark):
+    from tidewater.plans.master import mpa_overlap_pairs
+    # made-up sites: a big square, a square nested in it, a copy of the big one, one apart, one touching
+    mpa = layer(spark, [(1, [[rect(0, 0, 4, 4)]]), (2, [[rect(1, 1, 1, 1)]]), (3, [[rect(0, 0, 4, 4)]]),
+                        (4, [[rect(10, 10, 1, 1)]]), (5, [[rect(4, 0, 1, 1)]])])
+    mpa = mpa.withColumn("wdpaid", F.when(F.col("fid") == 3, F.lit(1)).otherwise(F.col("fid"))).withColumns(
+        {"wdpa_pid": F.col("wdpaid").cast("string"), "name": F.lit("site"), "iso3": F.lit("QZZ"),
+         "iucn_cat": F.lit("II"), "rep_area": F.lit(1.0), "rep_m_area": F.lit(1.0)})
+    got = {(r["fid_a"], r["fid_b"]): r for r in mpa_overlap_pairs(mpa).collect()}
+    assert set(got) == {(1, 2), (1, 3), (2, 3)}
+    assert got[(1, 3)]["same_site"] and got[(1, 3)]["contained"]
+    assert got[(1, 2)]["contained"] and not got[(1, 2)]["same_site"]
+    assert got[(1, 2)]["overlap_km2"] == pytest.approx(
+        feature_areas(layer(spark, [(9, [[rect(1, 1, 1, 1)]])]), ["fid"]).first()["area_km2"], rel=1e-9)
