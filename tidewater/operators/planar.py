@@ -123,26 +123,9 @@ def overlay(edges: np.ndarray, operand: np.ndarray, klass: np.ndarray, predicate
     xb = np.where(swap, e[:, 0], e[:, 2])
     yb = np.where(swap, e[:, 1], e[:, 3])
     xs = np.unique(np.concatenate([xa, xb]))
-    for _ in range(max_rounds):
-        inc = _incidences(xa, ya, xb, yb, xs)
-        if inc is None:
-            break
-        ei, s, yl, yr = inc
-        order = np.lexsort((yl, (yl + yr) / 2, s))
-        ei, s, yl, yr = ei[order], s[order], yl[order], yr[order]
-        same = s[1:] == s[:-1]
-        bad = same & ((yl[:-1] > yl[1:] + EPS) | (yr[:-1] > yr[1:] + EPS))
-        if not bad.any():
-            break
-        i = np.nonzero(bad)[0]
-        a, b = ei[i], ei[i + 1]
-        x_new = _cross_x(xa[a], ya[a], xb[a], yb[a], xa[b], ya[b], xb[b], yb[b])
-        lo, hi = xs[s[i]], xs[s[i] + 1]
-        ok = np.isfinite(x_new) & (x_new > lo) & (x_new < hi)
-        if not ok.any():
-            break
-        xs = np.unique(np.concatenate([xs, x_new[ok]]))
     inc = _incidences(xa, ya, xb, yb, xs)
+    if inc is not None:
+        xs, inc = _split_crossings(xa, ya, xb, yb, xs, inc, max_rounds)
     if inc is None:
         empty = np.empty(0)
         t = Trapezoids(empty, empty, empty, empty, empty, empty, empty.astype(int), empty.astype(int))
@@ -199,6 +182,50 @@ def overlay(edges: np.ndarray, operand: np.ndarray, klass: np.ndarray, predicate
     return t
 
 
+def _split_crossings(xa, ya, xb, yb, xs, inc, max_rounds):
+    """Cut slabs at edge crossings until no two edges cross inside a slab.
+
+    Only slabs where two neighbouring edges swap order are cut; their edges
+    are re-interpolated and re-checked, the other slabs are left as they are.
+    """
+    ei, s, yl, yr = inc
+    order = np.lexsort((yl, (yl + yr) / 2, s))
+    ei, s, yl, yr = ei[order], s[order], yl[order], yr[order]
+    check = np.ones(len(ei), bool)  # incidences whose slab must be (re)checked
+    for _ in range(max_rounds):
+        same = (s[1:] == s[:-1]) & check[1:]
+        bad = same & ((yl[:-1] > yl[1:] + EPS) | (yr[:-1] > yr[1:] + EPS))
+        if not bad.any():
+            break
+        i = np.nonzero(bad)[0]
+        a, b = ei[i], ei[i + 1]
+        x_new = _cross_x(xa[a], ya[a], xb[a], yb[a], xa[b], ya[b], xb[b], yb[b])
+        lo, hi = xs[s[i]], xs[s[i] + 1]
+        ok = np.isfinite(x_new) & (x_new > lo) & (x_new < hi)
+        if not ok.any():
+            break
+        new_xs = np.unique(np.concatenate([xs, x_new[ok]]))
+        # each old slab maps to a run of new slabs; unaffected slabs map to one
+        first = np.searchsorted(new_xs, xs[:-1])
+        last = np.searchsorted(new_xs, xs[1:])
+        cnt = (last - first)[s]
+        rep = np.repeat(np.arange(len(ei)), cnt)
+        offs = np.repeat(np.cumsum(cnt) - cnt, cnt)
+        ns = first[s][rep] + (np.arange(len(rep)) - offs)
+        split = cnt[rep] > 1
+        e2 = ei[rep]
+        yl2, yr2 = yl[rep].copy(), yr[rep].copy()
+        if split.any():
+            es = e2[split]
+            yl2[split] = _interp(xa[es], ya[es], xb[es], yb[es], new_xs[ns[split]])
+            yr2[split] = _interp(xa[es], ya[es], xb[es], yb[es], new_xs[ns[split] + 1])
+        xs, ei, s, yl, yr = new_xs, e2, ns, yl2, yr2
+        order = np.lexsort((yl, (yl + yr) / 2, s))
+        ei, s, yl, yr, split = ei[order], s[order], yl[order], yr[order], split[order]
+        check = split
+    return xs, (ei, s, yl, yr)
+
+
 def _incidences(xa, ya, xb, yb, xs):
     if len(xa) == 0:
         return None
