@@ -201,22 +201,31 @@ def flag_policy_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
-def _zones(spark: SparkSession, tables_dir: str, with_geom: bool = False) -> DataFrame:
-    """Zones built once per session and folder (with their shapes) and read from the saved table.
+_SAVED: dict = {}
+
 
-    Reading without ``geom`` prunes that column at the Parquet scan.
+def _saved(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """An intermediate table built once per session and tables folder, then read back from Parquet.
+
+    Zones, zonal effort and protection coverage feed several jobs; saving them
+    in the shared work folder means later jobs read them instead of
+    recomputing, and a lost executor re-reads files instead of re-running the
+    overlay.
     """
-    path = _ZONES.get(tables_dir)
+    key = (tables_dir, name)
+    path = _SAVED.get(key)
     if not (path and path_exists(spark, os.path.join(path, "_SUCCESS"))):
-        path = run_dir(spark, "zones")
-        zon.build_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
-                        with_geom=True).write.mode("overwrite").parquet(path)
-        _ZONES[tables_dir] = path
-    z = spark.read.parquet(path)
-    return z if with_geom else z.drop("geom")
+        path = run_dir(spark, name)
+        build().write.mode("overwrite").parquet(path)
+        _SAVED[key] = path
+    return spark.read.parquet(path)
 
 
-_ZONES: dict = {}
+def _zones(spark: SparkSession, tables_dir: str, with_geom: bool = False) -> DataFrame:
+    """Zones with their shapes; reading without ``geom`` prunes that column at the scan."""
+    z = _saved(spark, tables_dir, "zones", lambda: zon.build_zones(
+        table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"), with_geom=True))
+    return z if with_geom else z.drop("geom")
 
 
 def eez_ecoregion_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,8 +246,9 @@ def cell_zone_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zonal_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zon.zonal_effort(_effort(spark, tables_dir), table(spark, tables_dir, "eez"),
-                            table(spark, tables_dir, "ecoregions"), _zones(spark, tables_dir))
+    return _saved(spark, tables_dir, "zonal_effort", lambda: zon.zonal_effort(
+        _effort(spark, tables_dir), table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
+        _zones(spark, tables_dir)))
 
 
 def zone_monthly_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,10 +327,10 @@ def unassigned_mpas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coverage_by_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prot.coverage_by_overlay(
+    return _saved(spark, tables_dir, "coverage_by_overlay", lambda: prot.coverage_by_overlay(
         table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points"),
         table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
-        _zones(spark, tables_dir)).drop("eco_fid")
+        _zones(spark, tables_dir)).drop("eco_fid"))
 
 
 # ---------------------------------------------------------------- master table and follow-ups
