@@ -62,3 +62,8 @@ def test_merge_is_idempotent_and_run_independent(spark, odd):
     m.apply(eff)
     assert rows(m.current().select(*cols)) == before
     assert m.pending(eff).count() == 0
+
+
+def test_ingest_matches_reference(spark, odd):
+    from tidewater.sources.effort import EFFORT_DAILY_INGEST_SQL
+    assert_same(jobs.effort_daily_ingest(spark, odd), odd, EFFORT_DAILY_INGEST_SQL, digits=6)

@@ -233,7 +233,8 @@ def eez_ecoregion_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eez_realm_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zon.build_realm_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"))
+    return _saved(spark, tables_dir, "realm_zones", lambda: zon.build_realm_zones(
+        table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"), with_geom=True))
 
 
 def realm_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,7 +293,8 @@ def disc_area_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prot.mpa_catalog(table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points"))
+    return _saved(spark, tables_dir, "mpa_catalog", lambda: prot.mpa_catalog(
+        table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points")))
 
 
 def mpa_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,8 +304,8 @@ def mpa_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _centroid_coverage(spark: SparkSession, tables_dir: str, level: str) -> DataFrame:
     zones = _zones(spark, tables_dir)
     if level == "realm":
-        zones = zon.build_realm_zones(table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
-                                      with_geom=False)
+        zones = _saved(spark, tables_dir, "realm_zones", lambda: zon.build_realm_zones(
+            table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"), with_geom=True)).drop("geom")
     return prot.coverage_by_centroid(_catalog(spark, tables_dir), table(spark, tables_dir, "eez"),
                                      table(spark, tables_dir, "ecoregions"), zones, level)
 

@@ -144,3 +144,15 @@ def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean effort table written by :func:`ingest_effort`, columns in contract order."""
     df = spark.read.parquet(os.path.join(out_dir, "clean"))
     return df.select(*[F.col(c) for c in CLEAN_COLUMNS]).withColumn("year", F.col("year").cast("int"))
+
+
+# Reference SQL (DuckDB) of the clean table the ingest lands, used by the tests.
+EFFORT_DAILY_INGEST_SQL = """
+SELECT CAST(strptime(date, '%Y-%m-%d') AS DATE) AS date,
+       CAST(year(CAST(strptime(date, '%Y-%m-%d') AS DATE)) AS INTEGER) AS year,
+       CAST(month(CAST(strptime(date, '%Y-%m-%d') AS DATE)) AS INTEGER) AS month,
+       lat_bin, lon_bin, mmsi, fishing_hours, source_file
+FROM effort_daily
+WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+  AND lat_bin BETWEEN -900 AND 899 AND lon_bin BETWEEN -1800 AND 1799 AND mmsi IS NOT NULL
+"""
