@@ -113,3 +113,10 @@ def test_zonal_effort_membership(spark, sf001):
     got = jobs.zonal_effort(spark, sf001).select("iso3", "ecoregion", "hours", "area_km2", "norm_hours").collect()
     norm = lambda rows: sorted((r[0], r[1], round(r[2], 6), round(r[3], 3), round(r[4], 9)) for r in rows)
     assert norm(got) == norm(want)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_disc_audit_matches_reference(spark, request, folder):
+    from tidewater.plans.protection import DISC_AREA_AUDIT_SQL
+    path = request.getfixturevalue(folder)
+    assert_same(jobs.disc_area_audit(spark, path), path, DISC_AREA_AUDIT_SQL, digits=8)

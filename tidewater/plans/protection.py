@@ -224,3 +224,28 @@ def coverage_by_overlay(mpa_polygons: DataFrame, mpa_points: DataFrame, eez: Dat
     return tot.join(z, ["iso3", "eco_fid"]).select(
         "iso3", "ecoregion", "eez_ecoregion", "total_protected", "area_km2",
         F.try_divide("total_protected", "area_km2").alias("percent_protected"), "eco_fid")
+
+
+def _disc_area_audit_sql() -> str:
+    from tidewater.functions.geodesy import KM2_PER_Q
+    from tidewater.plans.layers import _edge_integral_sql
+    step = 2 * math.pi / DISC_SEGMENTS
+    return f"""
+WITH p AS (SELECT fid, wdpaid, rep_area, unnest(generate_series(1, len(geom.parts))) AS pi, geom
+           FROM mpa_points WHERE rep_area > 0),
+q AS (SELECT fid, CAST(pi - 1 AS INTEGER) AS point, wdpaid, rep_area,
+             geom.parts[pi][1][1].x AS lon, geom.parts[pi][1][1].y AS lat FROM p),
+r AS (SELECT *, sqrt(rep_area / pi()) / (cos(radians(lat)) * 111.32) AS rad FROM q),
+v AS (SELECT fid, point, k, lon + rad * cos(k * {step!r}) AS x, lat + rad * sin(k * {step!r}) AS y
+      FROM r, range(0, {DISC_SEGMENTS}) t(k)),
+e AS (SELECT a.fid, a.point, a.x AS x1, a.y AS y1, b.x AS x2, b.y AS y2
+      FROM v a JOIN v b ON a.fid = b.fid AND a.point = b.point AND b.k = (a.k + 1) % {DISC_SEGMENTS}),
+s AS (SELECT fid, point, abs(SUM({_edge_integral_sql()})) * {KM2_PER_Q!r} AS disc_area FROM e GROUP BY ALL)
+SELECT r.fid, r.point, r.wdpaid, r.lat, r.rep_area, s.disc_area, s.disc_area - r.rep_area AS diff,
+       s.disc_area / r.rep_area AS ratio
+FROM r JOIN s USING (fid, point)
+"""
+
+
+# Reference SQL (DuckDB) of the disc audit: discs drawn and measured in SQL, used by the tests.
+DISC_AREA_AUDIT_SQL = _disc_area_audit_sql()
