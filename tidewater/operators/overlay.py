@@ -276,3 +276,31 @@ def pair_overlay(edge_rows: DataFrame, keys: list[str], n_classes: int, mode: st
 
     return map_groups(edge_rows, keys, per_group, st,
                       arrays=["x1", "y1", "x2", "y2", "operand", "klass"])
+
+
+def box_pairs(a: DataFrame, b: DataFrame, tile: float = 5.0) -> DataFrame:
+    """Pairs of rows whose boxes overlap with area, found by an equi-join on grid tiles.
+
+    ``a`` and ``b`` carry their keys plus ``x0, x1, y0, y1``. Both sides are
+    exploded into the tiles their boxes touch and joined on the tile; each pair
+    is kept once, in the tile holding the south-west corner of the overlap.
+    Returns the keys of both sides and the overlap box ``bx0, bx1, by0, by1``.
+    """
+    def tiles(df, p):
+        cols = [c for c in df.columns if c not in ("x0", "x1", "y0", "y1")]
+        t = df.select(*cols, *[F.col(c).alias(p + c) for c in ("x0", "x1", "y0", "y1")],
+                      F.explode(F.sequence(F.floor(F.col("x0") / tile).cast("int"),
+                                           F.floor(F.col("x1") / tile).cast("int"))).alias("_tx"),
+                      F.floor(F.col("y0") / tile).cast("int").alias("_ty0"),
+                      F.floor(F.col("y1") / tile).cast("int").alias("_ty1"))
+        return t.select("*", F.explode(F.sequence("_ty0", "_ty1")).alias("_ty")).drop("_ty0", "_ty1"), cols
+
+    ta, ka = tiles(a, "_a")
+    tb, kb = tiles(b, "_b")
+    j = ta.join(tb, ["_tx", "_ty"])
+    ox, oy = F.greatest("_ax0", "_bx0"), F.greatest("_ay0", "_by0")
+    j = j.filter((F.col("_ax0") < F.col("_bx1")) & (F.col("_bx0") < F.col("_ax1"))
+                 & (F.col("_ay0") < F.col("_by1")) & (F.col("_by0") < F.col("_ay1"))
+                 & (F.col("_tx") == F.floor(ox / tile)) & (F.col("_ty") == F.floor(oy / tile)))
+    return j.select(*ka, *kb, ox.alias("bx0"), F.least("_ax1", "_bx1").alias("bx1"),
+                    oy.alias("by0"), F.least("_ay1", "_by1").alias("by1"))

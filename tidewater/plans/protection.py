@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import disc_radius, keep_in
 from tidewater.operators.contains import points_in_polygons
 from tidewater.operators.edges import GEOM_TYPE, edges, ring_areas, ring_edges, rings
-from tidewater.operators.overlay import (box_tiles, chop_rings, clip_rings_to_boxes, pair_overlay,
+from tidewater.operators.overlay import (box_pairs, box_tiles, chop_rings, clip_rings_to_boxes, pair_overlay,
                                          repair_pieces)
 from tidewater.plans.zones import country_rings, eco_rings, ring_boxes
 
@@ -192,8 +192,8 @@ def coverage_by_overlay(mpa_polygons: DataFrame, mpa_points: DataFrame, eez: Dat
                         ecoregions: DataFrame, zones: DataFrame) -> DataFrame:
     """Per zone: sum over protected shapes of the area of shape ∩ zone (overlaps counted each time)."""
     sr = protected_shape_rings(mpa_polygons, mpa_points)
-    sbox = sr.groupBy("shape").agg(F.min("minx").alias("sx0"), F.max("maxx").alias("sx1"),
-                                   F.min("miny").alias("sy0"), F.max("maxy").alias("sy1"))
+    sbox = sr.groupBy("shape").agg(F.min("minx").alias("x0"), F.max("maxx").alias("x1"),
+                                   F.min("miny").alias("y0"), F.max("maxy").alias("y1"))
     cr = country_rings(eez)
     er = eco_rings(ecoregions)
     cbox = cr.groupBy("iso3").agg(F.min("minx").alias("cx0"), F.max("maxx").alias("cx1"),
@@ -202,13 +202,9 @@ def coverage_by_overlay(mpa_polygons: DataFrame, mpa_points: DataFrame, eez: Dat
         F.min("minx").alias("ex0"), F.max("maxx").alias("ex1"), F.min("miny").alias("ey0"),
         F.max("maxy").alias("ey1"))
     zb = zones.select("iso3", "eco_fid").join(cbox, "iso3").join(ebox, "eco_fid").select(
-        "iso3", "eco_fid", F.greatest("cx0", "ex0").alias("zx0"), F.least("cx1", "ex1").alias("zx1"),
-        F.greatest("cy0", "ey0").alias("zy0"), F.least("cy1", "ey1").alias("zy1"))
-    pairs = sbox.join(zb, (F.col("sx0") < F.col("zx1")) & (F.col("zx0") < F.col("sx1"))
-                      & (F.col("sy0") < F.col("zy1")) & (F.col("zy0") < F.col("sy1")))
-    pairs = pairs.select("shape", "iso3", "eco_fid", F.greatest("sx0", "zx0").alias("bx0"),
-                         F.least("sx1", "zx1").alias("bx1"), F.greatest("sy0", "zy0").alias("by0"),
-                         F.least("sy1", "zy1").alias("by1"))
+        "iso3", "eco_fid", F.greatest("cx0", "ex0").alias("x0"), F.least("cx1", "ex1").alias("x1"),
+        F.greatest("cy0", "ey0").alias("y0"), F.least("cy1", "ey1").alias("y1"))
+    pairs = box_pairs(sbox, zb)
     a = pairs.join(sr.select("shape", "operand", "verts"), "shape").withColumn("klass", F.lit(0))
     # the fixed layers are cut into tile pieces once; a pair takes the pieces of the tiles it touches
     cp = chop_rings(cr.select("iso3", "operand", "verts"), ["iso3"], CHOP_TILE)

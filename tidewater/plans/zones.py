@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import label
 from tidewater.operators.contains import contains_sql, grid_cells, points_in_polygons
 from tidewater.operators.edges import edges, rings
-from tidewater.operators.overlay import clip_rings_to_boxes, pair_overlay
+from tidewater.operators.overlay import box_pairs, clip_rings_to_boxes, pair_overlay
 from tidewater.plans.effort import positive_cell_means
 from tidewater.sources.effort import usable_effort
 
@@ -51,15 +51,11 @@ def _boxes(ring_rows: DataFrame, key: str) -> DataFrame:
 
 def intersect_layers(a: DataFrame, a_key: str, b: DataFrame, b_key: str, with_geom: bool = False) -> DataFrame:
     """Area (and shape) of union(a rows of a key) ∩ union(b rows of a key), per key pair with area."""
-    ba = _boxes(a, a_key).select(F.col(a_key).alias("ka"), *[F.col(c).alias("a_" + c) for c in
-                                                              ("minx", "maxx", "miny", "maxy")])
-    bb = _boxes(b, b_key).select(F.col(b_key).alias("kb"), *[F.col(c).alias("b_" + c) for c in
-                                                              ("minx", "maxx", "miny", "maxy")])
-    pairs = ba.join(bb, (F.col("a_minx") < F.col("b_maxx")) & (F.col("b_minx") < F.col("a_maxx"))
-                    & (F.col("a_miny") < F.col("b_maxy")) & (F.col("b_miny") < F.col("a_maxy")))
-    pairs = pairs.select("ka", "kb", F.greatest("a_minx", "b_minx").alias("bx0"),
-                         F.least("a_maxx", "b_maxx").alias("bx1"),
-                         F.greatest("a_miny", "b_miny").alias("by0"), F.least("a_maxy", "b_maxy").alias("by1"))
+    ba = _boxes(a, a_key).select(F.col(a_key).alias("ka"), F.col("minx").alias("x0"), F.col("maxx").alias("x1"),
+                                 F.col("miny").alias("y0"), F.col("maxy").alias("y1"))
+    bb = _boxes(b, b_key).select(F.col(b_key).alias("kb"), F.col("minx").alias("x0"), F.col("maxx").alias("x1"),
+                                 F.col("miny").alias("y0"), F.col("maxy").alias("y1"))
+    pairs = box_pairs(ba, bb)
     ra = a.select(F.col(a_key).alias("ka"), "operand", F.lit(0).alias("klass"), "verts")
     rb = b.select(F.col(b_key).alias("kb"), "operand", F.lit(1).alias("klass"), "verts")
     rows = (pairs.join(ra, "ka").unionByName(pairs.join(rb, "kb")))
