@@ -141,7 +141,7 @@ def ingest_effort(raw: DataFrame, out_dir: str) -> dict:
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The clean effort table written by :func:`ingest_effort`, columns in contract order."""
+    """The clean effort table written by :func:`ingest_effort`, in its published column order."""
     df = spark.read.parquet(os.path.join(out_dir, "clean"))
     return df.select(*[F.col(c) for c in CLEAN_COLUMNS]).withColumn("year", F.col("year").cast("int"))
 
