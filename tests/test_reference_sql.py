@@ -120,3 +120,27 @@ def test_disc_audit_matches_reference(spark, request, folder):
     from tidewater.plans.protection import DISC_AREA_AUDIT_SQL
     path = request.getfixturevalue(folder)
     assert_same(jobs.disc_area_audit(spark, path), path, DISC_AREA_AUDIT_SQL, digits=8)
+
+
+def test_realm_profile_hours_and_areas(spark, sf001):
+    from conftest import duck
+    from tidewater.operators.contains import contains_sql
+    from tidewater.plans.layers import _feature_area_sql
+    realm = spark.read.parquet(f"{sf001}/ecoregions.parquet").agg({"realm": "min"}).first()[0]
+    cells = """SELECT lat_bin, lon_bin, lon_bin::DOUBLE / 10 AS px, lat_bin::DOUBLE / 10 AS py, mean FROM (
+        SELECT lat_bin, lon_bin, AVG(t) AS mean FROM (
+            SELECT lat_bin, lon_bin, substr(date, 1, 4) AS y, SUM(fishing_hours) AS t FROM effort_daily
+            WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL
+              AND lat_bin BETWEEN -900 AND 899 AND lon_bin BETWEEN -1800 AND 1799 GROUP BY ALL)
+        GROUP BY ALL HAVING AVG(t) > 0)"""
+    eco = f"SELECT fid, geom FROM ecoregions WHERE realm = '{realm}'"
+    sql = f"""
+    WITH m AS {contains_sql(cells, eco)},
+    h AS (SELECT fid, SUM(mean) AS hours FROM m GROUP BY fid),
+    a AS {_feature_area_sql("ecoregions")}
+    SELECT o.ecoregion, a.area_km2, h.hours FROM ecoregions o JOIN a USING (fid) LEFT JOIN h USING (fid)
+    WHERE o.realm = '{realm}'"""
+    want = sorted((e, round(a, 6), None if h is None else round(h, 6)) for e, a, h in duck(sf001).execute(sql).fetchall())
+    got = sorted((r["ecoregion"], round(r["area_km2"], 6), None if r["hours"] is None else round(r["hours"], 6))
+                 for r in jobs.realm_profile(spark, sf001).collect())
+    assert got == want
