@@ -248,3 +248,27 @@ def test_overlap_pairs_nesting_and_duplicates(spark):
     assert got[(1, 2)]["contained"] and not got[(1, 2)]["same_site"]
     assert got[(1, 2)]["overlap_km2"] == pytest.approx(
         feature_areas(layer(spark, [(9, [[rect(1, 1, 1, 1)]])]), ["fid"]).first()["area_km2"], rel=1e-9)
+
+
+def _kde(values, points=512):
+    v = np.asarray(values, float)
+    n = len(v)
+    sd = v.std(ddof=1)
+    q1, q3 = np.percentile(v, [25, 75])
+    m = min(sd, (q3 - q1) / 1.34)
+    bw = 0.9 * (m if m > 0 else sd) * n ** -0.2
+    x = np.linspace(v.min() - 3 * bw, v.max() + 3 * bw, points)
+    z = (x[:, None] - v[None, :]) / bw
+    return x, (np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)).mean(axis=1) / bw, bw
+
+
+def test_disc_area_density_matches_numpy(spark, sf01):
+    audit = disc_area_audit(spark.read.parquet(f"{sf01}/mpa_points.parquet")).collect()
+    got = {(r["variable"], r["i"]): r for r in jobs.disc_area_density(spark, sf01).collect()}
+    for var, col in (("reported", "rep_area"), ("computed", "disc_area")):
+        x, d, bw = _kde([r[col] for r in audit])
+        for i in range(512):
+            g = got[(var, i)]
+            assert g["x"] == pytest.approx(x[i], rel=1e-9, abs=1e-9)
+            assert g["density"] == pytest.approx(d[i], rel=1e-6, abs=1e-15)
+            assert g["bandwidth"] == pytest.approx(bw, rel=1e-9)
