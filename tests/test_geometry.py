@@ -272,3 +272,24 @@ def test_disc_area_density_matches_numpy(spark, sf01):
             assert g["x"] == pytest.approx(x[i], rel=1e-9, abs=1e-9)
             assert g["density"] == pytest.approx(d[i], rel=1e-6, abs=1e-15)
             assert g["bandwidth"] == pytest.approx(bw, rel=1e-9)
+
+
+def test_marginal_density_matches_numpy(spark, sf01):
+    cat = [r for r in jobs.mpa_catalog(spark, sf01).collect() if r["rep_m_area"] is not None and r["rep_m_area"] > 0]
+    got = {(r["axis"], r["iucn_cat"], r["i"]): r for r in jobs.mpa_marginal_density(spark, sf01).collect()}
+    groups = {}
+    for r in cat:
+        groups.setdefault(r["iucn_cat"], []).append(r)
+    expected_keys = set()
+    for cat_name, rows in groups.items():
+        for axis in ("lon", "lat"):
+            v = np.array([r[axis] for r in rows])
+            if len(v) < 2 or v.std(ddof=1) == 0:
+                continue
+            x, d, _ = _kde(v)
+            for i in (0, 100, 255, 511):
+                g = got[(axis, cat_name, i)]
+                assert g["x"] == pytest.approx(x[i], rel=1e-9, abs=1e-9)
+                assert g["density"] == pytest.approx(d[i], rel=1e-6, abs=1e-15)
+            expected_keys |= {(axis, cat_name, i) for i in range(512)}
+    assert set(got) == expected_keys

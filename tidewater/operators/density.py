@@ -35,9 +35,14 @@ def kernel_density(df: DataFrame, value: str, groups: list[str], points: int = G
     stats = stats.filter(F.col("bw").isNotNull() & (F.col("bw") > 0)).withColumns({
         "x0": F.col("lo") - F.lit(3.0) * F.col("bw"),
         "step": (F.col("hi") - F.col("lo") + F.lit(6.0) * F.col("bw")) / F.lit(points - 1)})
-    s = stats.select(*groups, "n", "bw", "x0", "step")
-    joined = v.join(s, groups).select(*groups, "v", "n", "bw", "x0", "step",
-                                      F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
+    s = stats.select(*[F.col(g).alias("_s_" + g) for g in groups], "n", "bw", "x0", "step")
+    # a NULL group value is a group of its own, so the keys are matched null-safely
+    cond = None
+    for g in groups:
+        c = F.col(g).eqNullSafe(F.col("_s_" + g))
+        cond = c if cond is None else cond & c
+    joined = v.join(s, cond).select(*groups, "v", "n", "bw", "x0", "step",
+                                    F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     x = F.col("x0") + F.col("i") * F.col("step")
     z = (x - F.col("v")) / F.col("bw")
     k = F.exp(F.lit(-0.5) * z * z) / F.lit(math.sqrt(2 * math.pi))
