@@ -144,3 +144,32 @@ def test_realm_profile_hours_and_areas(spark, sf001):
     got = sorted((r["ecoregion"], round(r["area_km2"], 6), None if r["hours"] is None else round(r["hours"], 6))
                  for r in jobs.realm_profile(spark, sf001).collect())
     assert got == want
+
+
+def test_centroid_coverage_shares(spark, sf01):
+    from conftest import duck
+    from tidewater.operators.contains import contains_sql
+    con = duck(sf01)
+    cat = jobs.mpa_catalog(spark, sf01).select("source", "fid", "piece", "wdpaid", "rep_area", "lon", "lat").collect()
+    con.execute("CREATE TABLE cat (source VARCHAR, fid BIGINT, piece INTEGER, wdpaid BIGINT, rep_area DOUBLE, "
+                "lon DOUBLE, lat DOUBLE)")
+    con.executemany("INSERT INTO cat VALUES (?, ?, ?, ?, ?, ?, ?)", [tuple(r) for r in cat])
+    con.execute("CREATE TABLE zk (iso3 VARCHAR, eco_fid BIGINT, area_km2 DOUBLE)")
+    con.executemany("INSERT INTO zk VALUES (?, ?, ?)", _zone_keys(spark, sf01))
+    pts = "SELECT source, fid AS cfid, piece, lon AS px, lat AS py FROM cat"
+    sql = f"""
+    WITH ez AS {contains_sql(pts, "SELECT fid, geom FROM eez")},
+    ec AS {contains_sql(pts, "SELECT fid, geom FROM ecoregions")},
+    a AS (SELECT DISTINCT ez.source, ez.cfid AS fid, ez.piece, e.iso_ter1 AS iso3, ec.fid AS eco_fid
+          FROM ez JOIN ec ON ez.source = ec.source AND ez.cfid = ec.cfid AND ez.piece = ec.piece
+          JOIN eez e ON e.fid = ez.fid WHERE e.iso_ter1 IS NOT NULL),
+    j AS (SELECT a.*, c.wdpaid, c.rep_area, zk.area_km2 FROM a JOIN cat c USING (source, fid, piece)
+          JOIN zk USING (iso3, eco_fid)),
+    t AS (SELECT iso3, eco_fid, SUM(rep_area) AS tot FROM j GROUP BY ALL)
+    SELECT j.source, j.fid, j.piece, j.wdpaid, j.iso3, o.ecoregion, j.rep_area, j.area_km2,
+           j.rep_area / j.area_km2 AS mpa_share, t.tot / j.area_km2 AS zone_share
+    FROM j JOIN t USING (iso3, eco_fid) JOIN ecoregions o ON o.fid = j.eco_fid"""
+    want = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in con.execute(sql).fetchall())
+    got = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
+                 for r in jobs.coverage_by_centroid(spark, sf01).collect())
+    assert got == want
