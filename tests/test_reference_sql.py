@@ -173,3 +173,16 @@ def test_centroid_coverage_shares(spark, sf01):
     got = sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r)
                  for r in jobs.coverage_by_centroid(spark, sf01).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_catalog_point_sites(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    sql = """
+    WITH p AS (SELECT *, unnest(generate_series(1, len(geom.parts))) AS pi FROM mpa_points)
+    SELECT 'points' AS source, fid, CAST(pi - 1 AS INTEGER) AS piece, wdpaid, name, iso3, iucn_cat, rep_area,
+           rep_m_area, geom.parts[pi][1][1].x AS lon, geom.parts[pi][1][1].y AS lat,
+           COALESCE(rep_m_area > 0, FALSE) AS on_map
+    FROM p WHERE iucn_cat IS NULL OR iucn_cat NOT IN ('Not Applicable', 'Not Reported', 'Not Assigned')"""
+    got = jobs.mpa_catalog(spark, path).filter("source = 'points'")
+    assert_same(got, path, sql, digits=9)
