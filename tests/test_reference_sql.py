@@ -186,3 +186,21 @@ def test_catalog_point_sites(spark, request, folder):
     FROM p WHERE iucn_cat IS NULL OR iucn_cat NOT IN ('Not Applicable', 'Not Reported', 'Not Assigned')"""
     got = jobs.mpa_catalog(spark, path).filter("source = 'points'")
     assert_same(got, path, sql, digits=9)
+
+
+def test_reserve_csv_is_one_sorted_file(spark, sf001):
+    import glob
+    from tidewater.session import run_dir
+    from tidewater.plans import vessels as ves
+    from tidewater.sources.sinks import write_single_csv
+    eff = spark.read.parquet(f"{sf001}/effort_daily.parquet")
+    mpa = spark.read.parquet(f"{sf001}/mpa_polygons.parquet")
+    out = run_dir(spark, "reserve_csv_test")
+    write_single_csv(ves.vessels_inside(ves.inside_rows(eff, mpa)), out, order_by=["mmsi", "year", "month"])
+    files = glob.glob(f"{out}/part-*.csv")
+    assert len(files) == 1
+    with open(files[0]) as f:
+        header = f.readline().strip().split(",")
+        keys = [tuple(int(v) for v in line.split(",")[:3]) for line in f]
+    assert header == ["mmsi", "year", "month", "total_fishing_hours", "n_points"]
+    assert keys == sorted(keys) and len(keys) > 0
