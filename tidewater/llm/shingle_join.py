@@ -28,8 +28,8 @@ from tidewater.llm.tables import saved
 from tidewater.llm.words import U64, longs, mix, shingles, words
 from tidewater.operators.components import connected_components
 
-MEMBERS = 512
-QUERIES = 2048
+MEMBERS = 1024
+QUERIES = 4096
 EXTRA = 10
 
 
