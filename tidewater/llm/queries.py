@@ -5,14 +5,62 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidewater.llm import language, packing, quality_views, secrets
 from tidewater.llm.shingle_join import shingle_join
+from tidewater.llm.tables import fold
+
+SEQUENCE_TOKENS = 4096
+END_ID = 1
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of them; held_out marks the rest."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 4) == 2)
+    model = language.learn_languages(docs.filter(~F.col("held_out")))
+    return language.identify_language(docs, model, ["doc_id", "held_out"])
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is good, learned from the labels; a fifth of the documents is held out."""
+    docs = _table(spark, tables_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 5) == 0)
+    model = quality_model(docs.filter(~F.col("held_out")), _table(spark, tables_dir, "labels"))
+    scored = quality_views.score_quality(docs, model, ["doc_id", "held_out"])
+    return scored.withColumn("kept", F.col("score") >= 0.5)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality_views.QualityModel:
+    """Quality views learned from the documents that ``labels`` (doc_id, quality 0/1) covers, and the others."""
+    good = labels.groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
+    both = docs.select("doc_id", "text", "source", "lang").join(good, "doc_id", "left")
+    return quality_views.learn_quality(both.filter("good is not null"), both.filter("good is null"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as token pieces, packed into as few training sequences as possible.
+
+    The token ids themselves are left out here; their checksum stands for them.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(_table(spark, tables_dir, "documents"), tokenizer, END_ID, SEQUENCE_TOKENS)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the sure kinds, a checksum of their spans, and all spans."""
+    found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
+    sure = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    count = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
+             for k in ("assign", "access", "hex")]
+    return found.select("doc_id", *count, F.sha2(secrets.joined_spans(sure).cast("binary"), 256).alias("base_sha256"),
+                        secrets.joined_spans(F.col("spans")).alias("spans"))
+
+
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document: four-word shingles, Jaccard similarity of 0.85 or more."""
     return shingle_join(_table(spark, tables_dir, "documents"), size=4, percent=85)

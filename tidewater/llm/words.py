@@ -47,11 +47,12 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of consecutive texts: ``row`` counts texts from ``first``; spans are byte positions in ``data``."""
+    """Words of consecutive texts: ``row`` counts texts from ``first``; ``offset`` bounds the texts and spans the words, as byte positions in ``data``."""
 
     first: int
     texts: int
     data: np.ndarray
+    offset: np.ndarray
     row: np.ndarray
     start: np.ndarray
     end: np.ndarray
@@ -103,7 +104,7 @@ def words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
         np.cumsum(_BYTE[part] * power[:n], out=total[1:])
         hashed = mix((total[end] - total[start]) * inverse[start])
         row = np.searchsorted(off, start, "right") - 1
-        yield Words(first, last - first, part, row, start, end, hashed)
+        yield Words(first, last - first, part, off, row, start, end, hashed)
 
 
 def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
