@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, packing, quality_views, secrets
+from tidewater.llm import language, packing, quality_views, quality_votes, secrets, url_filter
 from tidewater.llm.shingle_join import shingle_join
 from tidewater.llm.tables import fold
 
@@ -19,6 +19,14 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page: by the longest rule that fits its URL, else by the character model."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of them; held_out marks the rest."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 4) == 2)
@@ -51,11 +59,24 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def document_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept.
+
+    Documents of under ten words, or with over a fifth of their words in repeated passages, are
+    dropped outright; the vote of the quality rules decides on the others.
+    """
+    voted = quality_votes.vote_quality(_table(spark, tables_dir, "documents"))
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return voted.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                        failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the sure kinds, a checksum of their spans, and all spans."""
     found = secrets.find_secrets(_table(spark, tables_dir, "documents"))
     sure = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
-    count = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    count = [(F.size("spans") - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}")
              for k in ("assign", "access", "hex")]
     return found.select("doc_id", *count, F.sha2(secrets.joined_spans(sure).cast("binary"), 256).alias("base_sha256"),
                         secrets.joined_spans(F.col("spans")).alias("spans"))
