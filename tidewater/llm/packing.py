@@ -13,7 +13,6 @@ histogram.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,72 +21,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from tidewater.llm.piece_ids import PieceIds
 from tidewater.llm.tables import saved
 from tidewater.llm.words import longs, words
 
-CACHED_WORDS = 1_500_000
-
-
-@dataclass
-class _WordIds:
-    """Token ids of words met so far in this worker; emptied when full, which only costs time."""
-
-    path: str
-    slots: dict[int, int] = field(default_factory=dict)
-    ids: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, np.uint32))
-    start: np.ndarray = field(default_factory=lambda: np.zeros(1 << 18, np.int64))
-    used: int = 0
-
-    def __post_init__(self):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(self.path)
-
-    def add(self, keys: list[int], texts: list[str]) -> None:
-        for first in range(0, len(texts), 4096):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[first:first + 4096], add_special_tokens=False)]
-            flat = np.array([i for ids in found for i in ids], np.uint32)
-            while self.used + len(flat) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            while len(self.slots) + len(found) + 1 > len(self.start):
-                self.start = np.concatenate([self.start, np.zeros_like(self.start)])
-            self.ids[self.used:self.used + len(flat)] = flat
-            n = len(self.slots)
-            self.start[n + 1:n + 1 + len(found)] = self.used + np.cumsum([len(x) for x in found])
-            self.slots.update(zip(keys[first:first + 4096], range(n, n + len(found))))
-            self.used += len(flat)
-
-    def look_up(self, w) -> tuple[np.ndarray, np.ndarray]:
-        """First position and number of ids of every word of a slice."""
-        keys, first, back = np.unique(w.hash, return_index=True, return_inverse=True)
-        if len(self.slots) > CACHED_WORDS:
-            self.slots.clear()
-            self.used = 0
-        keys = keys.tolist()
-        new = [i for i, k in enumerate(keys) if k not in self.slots]
-        if new:
-            data, start, end = w.data.tobytes(), w.start[first[new]].tolist(), w.end[first[new]].tolist()
-            self.add([keys[i] for i in new], [data[a:b].decode("utf-8", "replace") for a, b in zip(start, end)])
-        slot = np.fromiter(map(self.slots.__getitem__, keys), np.int64, len(keys))[back]
-        return self.start[slot], self.start[slot + 1] - self.start[slot]
-
-
-_WORKER: dict[str, _WordIds] = {}
+
+def _encoder(path: str) -> PieceIds:
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    return PieceIds(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+
+_WORKER: dict[str, PieceIds] = {}
 
 
 def _cut(path: str, end_id: int, capacity: int):
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         if path not in _WORKER:
-            _WORKER[path] = _WordIds(path)
+            _WORKER[path] = _encoder(path)
         known, part = _WORKER[path], TaskContext.get().partitionId()
         ranks = np.zeros(capacity + 1, np.int64)
         for b in batches:
             for w in words(b.column(1)):
-                start, count = known.look_up(w)
+                start, count = known.look_up(w.data, w.start, w.end, w.hash)
                 total = int(count.sum())
                 flat = np.full(total + w.texts, end_id, np.uint32)
-                shift = np.arange(total) - np.repeat(np.cumsum(count) - count, count)
-                flat[np.arange(total) + np.repeat(w.row, count)] = known.ids[np.repeat(start, count) + shift]
+                flat[np.arange(total) + np.repeat(w.row, count)] = known.gather(start, count)
                 size = np.bincount(w.row, count, w.texts).astype(np.int64) + 1
                 pieces = -(-size // capacity)
                 doc = np.repeat(np.arange(w.texts), pieces)

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, packing, quality_views, quality_votes, secrets, url_filter
+from tidewater.llm import language, language_model, packing, quality_views, quality_votes, secrets, sentence_pieces, url_filter
 from tidewater.llm.shingle_join import shingle_join
 from tidewater.llm.tables import fold
+from tidewater.llm.vector_forest import similar_vectors
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -19,6 +20,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate class of every embedding: cosine of 0.95 or more."""
+    return similar_vectors(_table(spark, tables_dir, "embeddings"), 0.95)
+
+
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
@@ -34,6 +40,19 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language.identify_language(docs, model, ["doc_id", "held_out"])
 
 
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentence_pieces.encode_texts(_table(spark, tables_dir, "documents"), model, ["doc_id"])
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a language model learned from nine tenths of them."""
+    docs = _table(spark, tables_dir, "documents").withColumn("learn", fold(F.col("doc_id"), 10) != 0)
+    scored = language_model.score_texts(docs, "learn")
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is good, learned from the labels; a fifth of the documents is held out."""
     docs = _table(spark, tables_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 5) == 0)

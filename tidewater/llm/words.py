@@ -81,6 +81,14 @@ def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes of every span; equal bytes have equal hashes wherever they stand."""
+    power, inverse = _powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, U64)
+    np.cumsum(_BYTE[data] * power[:len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * inverse[start])
+
+
 def words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
     """Hashed words of every text, slice by slice."""
     data, offsets = text_buffer(texts)
@@ -99,12 +107,8 @@ def words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
         after[:-1] = inside
         after[off] = False
         end = np.flatnonzero(inside & ~after[1:]) + 1
-        power, inverse = _powers(n + 1)
-        total = np.zeros(n + 1, U64)
-        np.cumsum(_BYTE[part] * power[:n], out=total[1:])
-        hashed = mix((total[end] - total[start]) * inverse[start])
         row = np.searchsorted(off, start, "right") - 1
-        yield Words(first, last - first, part, off, row, start, end, hashed)
+        yield Words(first, last - first, part, off, row, start, end, span_hashes(part, start, end))
 
 
 def shingles(w: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
