@@ -27,12 +27,12 @@ from tidewater.llm.tables import saved
 from tidewater.llm.words import U64, Words, doubles, longs, mix, words
 
 CLASSES = 32
-ENDINGS = 1024
-SLOTS = 1 << 13
+ENDINGS = 512
+SLOTS = 1 << 12
 FREQUENT = 1 << 18
 SAMPLE_DOCS = 3000
 ROUNDS = 3
-PARTS = 6
+PARTS = 4
 ADD = 0.1
 _END = U64(0x1F83D9ABFB41BD6B)
 _BATCH = 4096
@@ -226,10 +226,10 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
         if room < 0:
             break
         lowest = r["level"]
-    frequent = counts.filter(level >= lowest).select("token", "n").toPandas().sort_values("token")
-    keys = frequent["token"].to_numpy(np.int64).view(U64)
+    frequent = counts.filter(level >= lowest).select("token", "n").toArrow()
+    keys = frequent.column("token").to_numpy().view(U64)
     order = np.argsort(keys)
-    keys, known = keys[order], frequent["n"].to_numpy(np.float64)[order]
+    keys, known = keys[order], frequent.column("n").to_numpy()[order]
     if not len(keys):
         keys, known = np.array([_END]), np.zeros(1)
     shared = docs.sparkSession.sparkContext.broadcast((model, keys, known, base, inside))
