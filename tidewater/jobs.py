@@ -24,7 +24,7 @@ from tidewater.operators.density import kernel_density
 from tidewater.plans import layers as lay
 from tidewater.plans import master as mst
 from tidewater.plans import landmass
-from tidewater.session import path_exists, run_dir
+from tidewater.session import files_state, path_exists, run_dir, work_dir
 from tidewater.sources import effort as src
 from tidewater.sources.sinks import read_csv, write_single_csv
 from tidewater.sources.tables import table
@@ -202,17 +202,18 @@ def flag_policy_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _SAVED: dict = {}
+_SAVED_FROM = ["effort_daily", "eez", "ecoregions", "mpa_polygons", "mpa_points"]
 
 
 def _saved(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
-    """An intermediate table built once per session and tables folder, then read back from Parquet.
+    """An intermediate table built once for the files the tables consist of, then read back from Parquet.
 
     Zones, zonal effort and protection coverage feed several jobs; saving them
     in the shared work folder means later jobs read them instead of
     recomputing, and a lost executor re-reads files instead of re-running the
     overlay.
     """
-    key = (tables_dir, name)
+    key = (tables_dir, name, tuple(files_state(spark, os.path.join(tables_dir, f"{t}.parquet")) for t in _SAVED_FROM))
     path = _SAVED.get(key)
     if not (path and path_exists(spark, os.path.join(path, "_SUCCESS"))):
         path = run_dir(spark, name)
@@ -363,6 +364,22 @@ def zone_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*MASTER_COLUMNS)
 
 
+def regional_zone_master(spark: SparkSession, tables_dir: str, region: str = "Latin America and the Car") -> DataFrame:
+    """The master table for the countries of one region label, with only their own protected areas.
+
+    The label must match exactly: a truncated one selects the rows that carry it truncated.
+    """
+    countries = table(spark, tables_dir, "country_regions").filter(F.col("epi_regions") == region).select(
+        F.col("iso3v10").alias("iso3"))
+    zones = _zones(spark, tables_dir, with_geom=True).join(countries, "iso3", "left_semi")
+    own = [table(spark, tables_dir, t).join(countries, "iso3", "left_semi") for t in ("mpa_polygons", "mpa_points")]
+    coverage = prot.coverage_by_overlay(*own, table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
+                                        zones.drop("geom"))
+    path = run_dir(spark, "regional_zone_master")
+    mst.zone_master(zones, zonal_effort(spark, tables_dir), coverage).write.parquet(path)
+    return spark.read.parquet(path).select(*MASTER_COLUMNS)
+
+
 def protection_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mst.protection_quadrants(zone_master(spark, tables_dir))
 
@@ -384,6 +401,12 @@ def realm_profile(spark: SparkSession, tables_dir: str, realm: str | None = None
     return mst.realm_profile(_effort(spark, tables_dir), eco, table(spark, tables_dir, "mpa_polygons"), realm)
 
 
+def realm_profiles(spark: SparkSession, tables_dir: str, ids: list[int] | None = None) -> DataFrame:
+    """Fishing density and protected share of every ecoregion, with its realm's mean density."""
+    return mst.realm_profiles(_effort(spark, tables_dir), table(spark, tables_dir, "ecoregions"),
+                              table(spark, tables_dir, "mpa_polygons"), ids)
+
+
 def _layers(spark: SparkSession, tables_dir: str, names) -> dict:
     return {n: table(spark, tables_dir, n) for n in names}
 
@@ -403,7 +426,7 @@ def eez_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
 def world_coastline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised land outlines written as a layer (with CRS) replacing the previous one."""
     from tidewater.sources.sinks import write_layer
-    path = os.path.join(run_dir(spark, "world_coastline"), "layer")
+    path = os.path.join(work_dir(spark), "layers", "world_coastline")
     write_layer(lay.world_coastline(table(spark, tables_dir, "countries")), path)
     return spark.read.parquet(path)
 

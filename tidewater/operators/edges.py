@@ -9,7 +9,7 @@ spreads one huge polygon over many tasks and keeps every later step
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.geodesy import edge_q_integral, ring_area_km2
@@ -24,6 +24,14 @@ def rings(layer: DataFrame, keys: list[str], geom: str = "geom") -> DataFrame:
     return out.withColumns({"polygon": F.col("polygon").cast("int"), "ring": F.col("ring").cast("int")})
 
 
+POLYGON_BITS = 26
+
+
+def polygon_id(fid: str, polygon: str) -> Column:
+    """One number for a polygon of a feature. No row is large enough to hold 2**26 polygons, so none share it."""
+    return F.shiftleft(F.col(fid).cast("bigint"), POLYGON_BITS) + F.col(polygon)
+
+
 def vertices(layer: DataFrame, keys: list[str], geom: str = "geom") -> DataFrame:
     """One row per stored vertex: keys, polygon, ring, ``seq`` (from 0), x, y."""
     r = rings(layer, keys, geom)

@@ -105,8 +105,7 @@ def _interp(xa, ya, xb, yb, x):
     return np.where(x == xb, yb, y)
 
 
-def overlay(edges: np.ndarray, operand: np.ndarray, klass: np.ndarray, predicate, n_classes: int,
-            max_rounds: int = 8):
+def overlay(edges: np.ndarray, operand: np.ndarray, klass: np.ndarray, predicate, n_classes: int):
     """Decompose and select.
 
     ``edges``: (n, 4) x1, y1, x2, y2. ``operand``: int id per edge (parity is
@@ -125,7 +124,7 @@ def overlay(edges: np.ndarray, operand: np.ndarray, klass: np.ndarray, predicate
     xs = np.unique(np.concatenate([xa, xb]))
     inc = _incidences(xa, ya, xb, yb, xs)
     if inc is not None:
-        xs, inc = _split_crossings(xa, ya, xb, yb, xs, inc, max_rounds)
+        xs, inc = _split_crossings(xa, ya, xb, yb, xs, inc)
     if inc is None:
         empty = np.empty(0)
         t = Trapezoids(empty, empty, empty, empty, empty, empty, empty.astype(int), empty.astype(int))
@@ -182,7 +181,7 @@ def overlay(edges: np.ndarray, operand: np.ndarray, klass: np.ndarray, predicate
     return t
 
 
-def _split_crossings(xa, ya, xb, yb, xs, inc, max_rounds):
+def _split_crossings(xa, ya, xb, yb, xs, inc):
     """Cut slabs at edge crossings until no two edges cross inside a slab.
 
     Only slabs where two neighbouring edges swap order are cut; their edges
@@ -192,7 +191,7 @@ def _split_crossings(xa, ya, xb, yb, xs, inc, max_rounds):
     order = np.lexsort((yl, (yl + yr) / 2, s))
     ei, s, yl, yr = ei[order], s[order], yl[order], yr[order]
     check = np.ones(len(ei), bool)  # incidences whose slab must be (re)checked
-    for _ in range(max_rounds):
+    while True:  # ends: every round cuts strictly inside a slab, or finds no crossing to cut at
         same = (s[1:] == s[:-1]) & check[1:]
         bad = same & ((yl[:-1] > yl[1:] + EPS) | (yr[:-1] > yr[1:] + EPS))
         if not bad.any():

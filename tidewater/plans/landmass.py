@@ -7,9 +7,7 @@ Links between polygons come from two equi-join tests, never from all pairs:
 * the first vertex of each polygon is tested against the other polygons
   (point-in-polygon join), which links a polygon lying wholly inside another.
 
-Connected components are found by min-label propagation over the links,
-iterated until no label changes; labels are checkpointed to the shared work
-folder every round so lineage stays short. Each mass's area is the area of
+The links' connected components are the land masses, however long their chains. Each mass's area is the area of
 the union of its members, summed over tiles (slab overlay per mass and tile).
 """
 
@@ -19,20 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.contains import points_in_polygons
-from tidewater.operators.edges import edges, rings
+from tidewater.operators.components import connected_components
+from tidewater.operators.edges import POLYGON_BITS, edges, polygon_id, rings
 from tidewater.operators.overlay import chop_rings, clip_rings_to_boxes, pair_overlay
 
 EDGE_TILE = 0.5
 AREA_TILE = 5.0
-NODE_SCALE = 100000
-
-
-def _node(fid="fid", polygon="polygon"):
-    return (F.col(fid) * NODE_SCALE + F.col(polygon)).cast("bigint")
 
 
 def touch_links(layer: DataFrame, tile: float = EDGE_TILE) -> DataFrame:
-    e = edges(layer, ["fid"]).withColumn("node", _node())
+    e = edges(layer, ["fid"]).withColumn("node", polygon_id("fid", "polygon"))
     x0, x1 = F.least("x1", "x2"), F.greatest("x1", "x2")
     y0, y1 = F.least("y1", "y2"), F.greatest("y1", "y2")
     et = e.select("node", "x1", "y1", "x2", "y2",
@@ -64,40 +58,22 @@ def touch_links(layer: DataFrame, tile: float = EDGE_TILE) -> DataFrame:
 
 def containment_links(layer: DataFrame) -> DataFrame:
     r = rings(layer, ["fid"]).filter(F.col("ring") == 0)
-    pts = r.select(_node().alias("pnode"), F.col("verts")[0]["x"].alias("px"), F.col("verts")[0]["y"].alias("py"))
-    e = edges(layer, ["fid"]).withColumn("node", _node()).drop("fid").withColumn("polygon", F.lit(0))
+    pts = r.select(polygon_id("fid", "polygon").alias("pnode"), F.col("verts")[0]["x"].alias("px"), F.col("verts")[0]["y"].alias("py"))
+    e = edges(layer, ["fid"]).withColumn("node", polygon_id("fid", "polygon")).drop("fid").withColumn("polygon", F.lit(0))
     hit = points_in_polygons(pts, ["pnode"], e, ["node"]).filter(F.col("pnode") != F.col("node"))
     return hit.select(F.least("pnode", "node").alias("src"), F.greatest("pnode", "node").alias("dst")).distinct()
 
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, label) with label = smallest node id of its connected component."""
-    both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        nb = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("cand"))
-        new = labels.join(nb, "node", "left").select("node", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        new = new.checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def land_mass_components(countries: DataFrame) -> DataFrame:
     r = rings(countries, ["fid"])
-    nodes = r.select(_node().alias("node")).distinct()
+    nodes = r.select(polygon_id("fid", "polygon").alias("node")).distinct()
     links = touch_links(countries).unionByName(containment_links(countries)).distinct()
-    lab = components(nodes, links)
-    members = lab.select("node", "label", (F.col("node") / NODE_SCALE).cast("bigint").alias("fid"))
+    members = nodes.join(connected_components(links), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("label"), F.shiftright("node", POLYGON_BITS).alias("fid"))
     stats = members.groupBy("label").agg(F.count(F.lit(1)).alias("n_polygons"),
                                          F.count_distinct("fid").alias("n_countries"))
     # union area per (mass, tile): tiles are disjoint, so areas add and no mass sits whole in one task
-    ring_rows = r.select(_node().alias("operand"), "verts").join(
+    ring_rows = r.select(polygon_id("fid", "polygon").alias("operand"), "verts").join(
         members.select(F.col("node").alias("operand"), "label"), "operand")
     pieces = chop_rings(ring_rows, ["label"], AREA_TILE).select(
         "label", "tx", "ty", "operand", F.lit(0).alias("klass"), "verts",
@@ -106,6 +82,6 @@ def land_mass_components(countries: DataFrame) -> DataFrame:
     per_tile = pair_overlay(clip_rings_to_boxes(pieces, ["label", "tx", "ty"]), ["label", "tx", "ty"], 1, "any")
     area = per_tile.groupBy("label").agg(F.sum("area_km2").alias("area_km2"))
     out = stats.join(area, "label", "left")
-    return out.select((F.col("label") / NODE_SCALE).cast("bigint").alias("first_fid"),
-                      (F.col("label") % NODE_SCALE).cast("int").alias("first_polygon"),
+    return out.select(F.shiftright("label", POLYGON_BITS).alias("first_fid"),
+                      F.col("label").bitwiseAND((1 << POLYGON_BITS) - 1).cast("int").alias("first_polygon"),
                       "n_polygons", "n_countries", F.coalesce("area_km2", F.lit(0.0)).alias("area_km2"))

@@ -162,7 +162,7 @@ def coverage_by_centroid(catalog: DataFrame, eez: DataFrame, ecoregions: DataFra
 
 
 def coverage_anomalies(coverage: DataFrame, catalog: DataFrame) -> DataFrame:
-    m, z = F.col("mpa_share") > 1, F.col("zone_share") > 1
+    m, z = (F.coalesce(F.col(c) > 1, F.lit(False)) for c in ("mpa_share", "zone_share"))
     out = coverage.filter(m | z).withColumn(
         "reason", F.when(m & ~z, F.lit("mpa")).when(z & ~m, F.lit("zone")).otherwise(F.lit("both")))
     return out.select("source", "fid", "piece", "wdpaid", "name", "iso3", "ecoregion", "mpa_share",

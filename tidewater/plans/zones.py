@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import label
 from tidewater.operators.contains import contains_sql, grid_cells, points_in_polygons
-from tidewater.operators.edges import edges, rings
+from tidewater.operators.edges import edges, polygon_id, rings
 from tidewater.operators.overlay import box_pairs, clip_rings_to_boxes, pair_overlay
 from tidewater.plans.effort import positive_cell_means
 from tidewater.sources.effort import usable_effort
@@ -35,13 +35,13 @@ def ring_boxes(ring_rows: DataFrame) -> DataFrame:
 def country_rings(eez: DataFrame) -> DataFrame:
     r = rings(eez.filter(F.col("iso_ter1").isNotNull()), ["fid", "iso_ter1"])
     return ring_boxes(r.select(F.col("iso_ter1").alias("iso3"), "fid", "polygon", "ring", "verts",
-                               (F.col("fid") * 1000 + F.col("polygon")).alias("operand")))
+                               polygon_id("fid", "polygon").alias("operand")))
 
 
 def eco_rings(ecoregions: DataFrame, group: str = "fid") -> DataFrame:
     r = rings(ecoregions, ["fid", "realm"])
     return ring_boxes(r.select(F.col(group).alias("group"), "fid", "polygon", "ring", "verts",
-                               (F.col("fid") * 1000 + F.col("polygon")).alias("operand")))
+                               polygon_id("fid", "polygon").alias("operand")))
 
 
 def _boxes(ring_rows: DataFrame, key: str) -> DataFrame:
@@ -152,12 +152,12 @@ def zone_monthly_effort(effort: DataFrame, eez: DataFrame, ecoregions: DataFrame
 
 
 def eez_effort_share(effort: DataFrame, eez: DataFrame) -> DataFrame:
-    rows = usable_effort(effort).filter(F.col("fishing_hours").isNotNull())
+    rows = usable_effort(effort)
     yc = rows.groupBy("year", "lat_bin", "lon_bin").agg(F.sum("fishing_hours").alias("h"))
     inside = points_in_polygons(grid_cells(rows), ["lat_bin", "lon_bin"], edges(eez, ["fid"]), ["fid"])
     flag = inside.select("lat_bin", "lon_bin").distinct().withColumn("in_eez", F.lit(True))
     j = yc.join(flag, ["lat_bin", "lon_bin"], "left")
-    out = j.groupBy("year").agg(F.sum("h").alias("total_hours"),
+    out = j.groupBy("year").agg(F.coalesce(F.sum("h"), F.lit(0.0)).alias("total_hours"),
                                 F.sum(F.when(F.col("in_eez"), F.col("h")).otherwise(0.0)).alias("inside"))
     eezp = F.when(F.col("total_hours") != 0, F.lit(100.0) * F.col("inside") / F.col("total_hours"))
     return out.select("year", "total_hours", eezp.alias("eez"), (F.lit(100.0) - eezp).alias("high_seas"))

@@ -42,11 +42,13 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for job outputs and lineage cuts.
 
-    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a private
-    folder is created and registered, which is only meant for local runs.
+    Reads ``spark.checkpoint.dir`` from the session. If it is unset, a local run
+    gets a private folder; on a cluster, where executors would not see it, this is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="tidewater-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -77,3 +79,9 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def files_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of a table's files, to tell whether it has changed; empty if it is absent."""
+    fs, p = _fs(spark, path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(p))) if fs.exists(p) else ()

@@ -30,7 +30,8 @@ LATE_DAYS = 30
 def effort_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 500) -> DataFrame:
     return (spark.readStream.schema(RAW_SCHEMA).option("header", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
+            # files stamped long before the newest one still count: restated deliveries keep their old times
+            .option("maxFileAge", "36500d").option("maxFilesPerTrigger", files_per_batch).option("recursiveFileLookup", True)
             .csv(source_dir))
 
 
