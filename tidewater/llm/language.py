@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import in_small_batches
+
 SLOTS = 1 << 15
 TRAIN_DOCS = 4000
 UNKNOWN = "und"
@@ -118,7 +120,7 @@ def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageMo
     Document frequencies count all rows. The weights are fitted on at most ``train_docs`` of them,
     spread evenly over the languages and chosen by a hash of the text.
     """
-    rows = docs.filter("text is not null and lang is not null").select("lang", "text")
+    rows = in_small_batches(docs).filter("text is not null and lang is not null").select("lang", "text")
     frequency = np.zeros(SLOTS + 1)
     for r in rows.select("text").mapInArrow(_document_frequencies, "slot long, n long").groupBy("slot").agg(
             F.sum("n").alias("n")).collect():
@@ -164,6 +166,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str]) ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "".join(f"_{i} {docs.schema[c].dataType.simpleString()}, " for i, c in enumerate(keep))
-    out = docs.select("text", *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]).mapInArrow(
+    out = in_small_batches(docs).select("text", *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]).mapInArrow(
         _predict(shared), fields + "lang_pred string, score double")
     return out.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], "lang_pred", "score")

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import saved
+from tidewater.llm.tables import in_small_batches, saved
 from tidewater.llm.words import U64, Words, doubles, longs, mix, words
 
 CLASSES = 32
@@ -164,13 +164,24 @@ def learn_classes(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, rounds: int =
     return model
 
 
+def _counted(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    hashed, ending = (np.concatenate(p) for p in zip(*found))
+    keys, first, n = np.unique(hashed, return_index=True, return_counts=True)
+    return pa.RecordBatch.from_arrays([longs(keys), pa.array(ending[first].astype(np.int32)), longs(n)], ["token", "ending", "n"])
+
+
 def _count_tokens(batches):
+    """Counts of different tokens, given out whenever a few million tokens have been gathered."""
+    found, held = [], 0
     for b in batches:
-        found = [tokens(w)[1:] for w in words(b.column(0))]
-        if found:
-            hashed, ending = (np.concatenate(p) for p in zip(*found))
-            keys, first, n = np.unique(hashed, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([longs(keys), pa.array(ending[first].astype(np.int32)), longs(n)], ["token", "ending", "n"])
+        for w in words(b.column(0)):
+            found.append(tokens(w)[1:])
+            held += len(found[-1][0])
+            if held >= 1 << 22:
+                yield _counted(found)
+                found, held = [], 0
+    if found:
+        yield _counted(found)
 
 
 def _score(shared):
@@ -208,7 +219,7 @@ def score_texts(docs: DataFrame, train: str) -> DataFrame:
     train_tokens, base_score (smoothed word frequencies alone) and score (the model). A null or empty text
     is just its end. Unknown words share one place in their class. Without training rows all tokens are unknown.
     """
-    learn = docs.filter(F.col(train)).select("text")
+    learn = in_small_batches(docs).filter(F.col(train)).select("text")
     counts = saved(learn.mapInArrow(_count_tokens, "token long, ending int, n long").groupBy("token").agg(
         F.min("ending").alias("ending"), F.sum("n").alias("n")), "token_counts")
     model = learn_classes(learn)

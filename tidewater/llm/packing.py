@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidewater.llm.piece_ids import PieceIds
-from tidewater.llm.tables import saved
+from tidewater.llm.tables import in_small_batches, saved
 from tidewater.llm.words import longs, words
 
 
@@ -77,7 +77,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     unsigned 32-bit numbers; part and rank number the pieces of equal length, for ``pack``. A null or
     empty text gives one piece that holds ``end_id`` only.
     """
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(
         _cut(tokenizer, end_id, capacity),
         "doc_id long, piece int, start long, length long, ids binary, part int, rank long")
 

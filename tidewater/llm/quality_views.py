@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import in_small_batches
 from tidewater.llm.words import U64, doubles, sum_by, words
 
 CONTENT, PAGE = 1024, 64
@@ -123,7 +124,7 @@ def _collected(batches):
 
 def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and labels of at most about ``size`` rows, chosen by a hash of the text."""
-    n = rows.count()
+    n = in_small_batches(rows).count()
     chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
     found = rows.filter(chance <= min(1.0, size / max(n, 1))).limit(2 * size).mapInArrow(_collected, "good int, x binary").collect()
     x = np.frombuffer(b"".join(r["x"] for r in found), np.float16).reshape(len(found), CONTENT + PAGE).astype(np.float32)
@@ -182,7 +183,7 @@ def score_quality(docs: DataFrame, model: QualityModel, keep: list[str]) -> Data
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]
-    out = docs.select("text", "source", "lang", *kept).mapInArrow(
+    out = in_small_batches(docs).select("text", "source", "lang", *kept).mapInArrow(
         _score(shared), ", ".join(f"_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep))
         + ", content_score double, page_score double, score double")
     return out.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], "content_score", "page_score", "score")

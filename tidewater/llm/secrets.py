@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.tables import in_small_batches
+
 SCOPE = 240
 KINDS = ["assign", "access", "hex", "identifier", "credential", "endpoint"]
 
@@ -96,7 +98,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     spans lists (kind, start, end) by start, then in the order of ``KINDS``; positions count code
     points and end is exclusive. Null and empty texts have no spans. One row for each input row.
     """
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         _scan(scope), "doc_id long, spans array<struct<kind:string,start:long,end:long>>")
 
 
@@ -126,4 +128,4 @@ def redact_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
             spans = sure + linked_spans(text, sure, scope)
             return redact(text, spans) if spans else text
         return texts.map(one, na_action="ignore")
-    return docs.withColumn("text", clean("text"))
+    return in_small_batches(docs).withColumn("text", clean("text"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.piece_ids import PieceIds
+from tidewater.llm.tables import in_small_batches
 from tidewater.llm.words import slices, span_hashes, text_buffer
 
 SPACE = "▁"
@@ -198,7 +199,7 @@ def _fields(df: DataFrame, columns: list[str]) -> str:
 
 
 def _apply(df: DataFrame, source: str, keep: list[str], fn, out: str) -> DataFrame:
-    done = df.select(source, *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]).mapInArrow(fn, _fields(df, keep) + out)
+    done = in_small_batches(df).select(source, *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]).mapInArrow(fn, _fields(df, keep) + out)
     return done.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], out.split()[0])
 
 

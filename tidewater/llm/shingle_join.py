@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import saved
+from tidewater.llm.tables import in_small_batches, saved
 from tidewater.llm.words import U64, longs, mix, shingles, words
 from tidewater.operators.components import connected_components
 
@@ -118,7 +118,7 @@ def shingle_join(docs: DataFrame, size: int, percent: int) -> DataFrame:
     blank texts have no shingles and link with nothing. Other columns are ignored.
     """
     spark = docs.sparkSession
-    sig = saved(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    sig = saved(in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         _signatures(size, percent), "doc_id long, n long, fp1 long, fp2 long, head array<long>"), "shingle_heads")
     key = ["n", "fp1", "fp2"]
     classes = saved(sig.filter("n > 0").groupBy(*key).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")),
