@@ -204,3 +204,17 @@ def test_reserve_csv_is_one_sorted_file(spark, sf001):
         keys = [tuple(int(v) for v in line.split(",")[:3]) for line in f]
     assert header == ["mmsi", "year", "month", "total_fishing_hours", "n_points"]
     assert keys == sorted(keys) and len(keys) > 0
+
+
+def test_audited_layers_are_landed_and_invalid_ones_listed(spark, tmp_path):
+    from tidewater.sources.layers import audited_layers
+    from tidewater.sources.sinks import layer_crs
+    # made-up layer: a square and a bow-tie
+    shapes = {1: [(0, 0), (0, 2), (2, 2), (2, 0), (0, 0)], 2: [(0, 0), (2, 2), (2, 0), (0, 2), (0, 0)]}
+    rows = [(fid, {"kind": "POLYGON", "parts": [[[{"x": float(x), "y": float(y)} for x, y in ring]]]}) for fid, ring in shapes.items()]
+    layer = spark.createDataFrame(rows, "FID bigint, geom struct<kind:string,parts:array<array<array<struct<x:double,y:double>>>>>")
+    audit = audited_layers({"parks": layer}, str(tmp_path))
+    assert {r["fid"]: r["valid"] for r in audit.collect()} == {1: True, 2: False}
+    assert spark.read.parquet(f"{tmp_path}/parks").columns == ["fid", "geom"]
+    assert "longlat" in layer_crs(spark, f"{tmp_path}/parks")
+    assert [r["fid"] for r in spark.read.parquet(f"{tmp_path}/invalid").collect()] == [2]

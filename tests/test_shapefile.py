@@ -49,3 +49,19 @@ def test_reader_splits_records_over_partitions(spark, tmp_path):
     assert read.rdd.getNumPartitions() == 8
     got = sorted((r["code"], r["geom"]["parts"][0][0][0]["x"]) for r in read.collect())
     assert got == sorted((f"p{i}", i * 0.5) for i in range(50))
+
+
+def test_long_accented_text_and_large_ids_survive(spark, tmp_path):
+    # made-up names
+    point = {"kind": "POINT", "parts": [[[{"x": 1.0, "y": 2.0}]]]}
+    rows = [(0, "Área marítima protegida – Šibenik " * 20 + "end", 9007199254740993, point), (1, "x", -5, point), (2, None, None, point)]
+    out = str(tmp_path / "names")
+    write_shapefiles(spark.createDataFrame(rows, f"fid bigint, name string, site bigint, geom {GEOM}").coalesce(1), out)
+    assert {(r["name"], r["site"]) for r in read_shapefiles(spark, out).collect()} == {(r[1] or "", r[2]) for r in rows}
+
+
+def test_a_name_that_does_not_fit_is_an_error(spark, tmp_path):
+    point = {"kind": "POINT", "parts": [[[{"x": 1.0, "y": 2.0}]]]}
+    layer = spark.createDataFrame([(0, "x", point)], f"fid bigint, very_long_name string, geom {GEOM}")
+    with pytest.raises(Exception, match="ten letters"):
+        write_shapefiles(layer, str(tmp_path / "long"))

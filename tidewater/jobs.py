@@ -8,6 +8,7 @@ them under the session's shared work folder and return what was written.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from tidewater.plans import master as mst
 from tidewater.plans import landmass
 from tidewater.session import files_state, path_exists, run_dir, work_dir
 from tidewater.sources import effort as src
+from tidewater.sources.layers import audited_layers
 from tidewater.sources.sinks import read_csv, write_single_csv
 from tidewater.sources.tables import table
 
@@ -135,7 +137,10 @@ def effort_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def effort_upsert_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.effort_upsert_merge(_effort(spark, tables_dir), run_dir(spark, "effort_upsert_merge"))
+    """The keyed effort table of these deliveries; a merge that was stopped is taken up again."""
+    path = os.path.join(tables_dir, "effort_daily.parquet")
+    name = hashlib.sha256(repr((path, files_state(spark, path))).encode()).hexdigest()[:16]
+    return quality.effort_upsert_merge(_effort(spark, tables_dir), os.path.join(work_dir(spark), "effort_upsert_merge", name))
 
 
 # ---------------------------------------------------------------- reserve and cohort
@@ -441,8 +446,11 @@ def catch_share_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_geometry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lay.layer_geometry_audit(_layers(spark, tables_dir, ["eez", "ecoregions", "countries",
-                                                                 "mpa_polygons", "mpa_points"]))
+    """Land every layer with its CRS, check each landed feature, and list the invalid ones for repair.
+
+    The layers, the table ``audit`` and the table ``invalid`` lie in one folder of the work folder.
+    """
+    return audited_layers(_layers(spark, tables_dir, LAYERS), run_dir(spark, "audited_layers"))
 
 
 def simplified_eez(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,6 +107,15 @@ def nested_effect_models(panel: DataFrame, unit: str = "mmsi", y: str = "hours",
         beta = Ginv @ bb[K]
         fits.append((cols, kept, beta, Ginv))
 
+    pair = _unit_pair(data) if Gd[1, 1] <= 0 else None
+    if pair:
+        _, kept, beta, Ginv = fits[3]
+        two = data.filter(F.col("u").isin(*pair)).toPandas()
+        sides = [two[two["u"] == u] for u in pair]
+        mean = [_design(side, levels_m, levels_y).mean(axis=0)[kept] for side in sides]
+        apart = mean[0] - mean[1]
+        pair_estimate = float(sides[0]["y"].mean() - sides[1]["y"].mean() - apart @ beta)
+
     def pass2(key, pdf: pd.DataFrame):
         X = _design(pdf, levels_m, levels_y)
         yy = pdf["y"].to_numpy(float)
@@ -118,6 +127,8 @@ def nested_effect_models(panel: DataFrame, unit: str = "mmsi", y: str = "hours",
             e = ym_ - Z @ beta
             h = np.einsum("ij,jk,ik->i", Z, Ginv, Z) + (1.0 / len(yy) if ab else 0.0)
             c = Z @ Ginv[kept.index(1)] if 1 in kept else np.zeros(len(yy))
+            if ab and pair:
+                c = ((key["u"] == pair[0]) - 1.0 * (key["u"] == pair[1])) / len(yy) - Z @ (Ginv @ apart)
             if hc == "HC2":
                 w = np.where(h < 1 - 1e-10, e * e / np.maximum(1 - h, 1e-300), 0.0)
             elif hc == "HC3":
@@ -133,7 +144,7 @@ def nested_effect_models(panel: DataFrame, unit: str = "mmsi", y: str = "hours",
     results = []
     for i, ((cols, kept, beta, Ginv), ab) in enumerate(zip(fits, absorbed)):
         rss, meat = s2[2 * i], s2[2 * i + 1]
-        est = float(beta[kept.index(1)]) if 1 in kept else None
+        est = float(beta[kept.index(1)]) if 1 in kept else pair_estimate if ab and pair else None
         if hc == "HC1":
             meat = meat * n / max(n - len(kept), 1)
         se = math.sqrt(meat) if est is not None and meat >= 0 else None
@@ -142,6 +153,23 @@ def nested_effect_models(panel: DataFrame, unit: str = "mmsi", y: str = "hours",
     return results
 
 
+def _unit_pair(data: DataFrame) -> tuple | None:
+    """The two units whose effects ``post`` compares when no unit has rows on both sides of it.
+
+    ``post`` comes before the unit indicators, so it stays and the last indicator that completes the
+    combination goes: the last unit on the side that the first unit is not on. Returns (the one
+    after, the one before), or None when all rows are on one side. Month and year effects are taken
+    to be told apart within units.
+    """
+    name = F.col("u").cast("string")
+    sides = {r["post"]: r for r in data.groupBy("post").agg(F.min(name).alias("low"), F.min_by("u", name).alias("first"),
+                                                            F.max_by("u", name).alias("last")).collect()}
+    if len(sides) != 2:
+        return None
+    after, before = sides[1.0], sides[0.0]
+    return (after["first"], before["last"]) if after["low"] < before["low"] else (after["last"], before["first"])
+
+
 def _aliased_order(G, cols):
     """Columns of ``cols`` kept in order, dropping any that is a combination of earlier ones."""
     kept = []

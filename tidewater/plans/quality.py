@@ -103,8 +103,15 @@ class EffortMerge:
     def apply(self, effort: DataFrame) -> None:
         updates = _usable_updates(effort).withColumn("year", F.year("date"))
         years = [r[0] for r in updates.select("year").distinct().collect()]
-        if not years:
-            return
+        if years:
+            self._merge(updates, years)
+        files = effort.select("source_file").distinct()
+        done = self.applied_files()
+        if done is not None:
+            files = files.unionByName(done).distinct()
+        files.checkpoint().write.mode("overwrite").parquet(self.files_path)
+
+    def _merge(self, updates: DataFrame, years: list[int]) -> None:
         cur = self.current()
         rows = updates.drop("year")
         if cur is not None:
@@ -115,26 +122,26 @@ class EffortMerge:
         staged = merged.checkpoint()
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(self.table_path))
-        files = effort.select("source_file").distinct()
-        done = self.applied_files()
-        if done is not None:
-            files = files.unionByName(done).distinct()
-        files.checkpoint().write.mode("overwrite").parquet(self.files_path)
 
 
 def effort_upsert_merge(effort: DataFrame, target_dir: str, runs: int = 3) -> DataFrame:
-    """Apply all delivered files to a keyed table in ``runs`` runs ordered by file day."""
+    """Apply the delivered files to the keyed table in ``target_dir``, in ``runs`` runs ordered by file day.
+
+    Files that the table already holds are skipped, so a stopped merge goes on where it ended.
+    """
     merge = EffortMerge(effort.sparkSession, target_dir)
+    columns = ["date", "lat_bin", "lon_bin", "mmsi", "fishing_hours", "source_file"]
+    if merge.applied_files() is not None:
+        # a copy of the list, as every run replaces the record it comes from
+        effort = effort.join(merge.pending(effort).checkpoint(), "source_file", "left_semi")
     days = effort.select(file_day().alias("d")).agg(F.min("d").alias("lo"), F.max("d").alias("hi")).first()
-    if days["lo"] is None:
-        return effort.limit(0)
-    span = (days["hi"] - days["lo"]).days + 1
+    span = (days["hi"] - days["lo"]).days + 1 if days["lo"] else 0
     step = max(1, -(-span // runs))
-    tagged = effort.withColumn("_run", (F.datediff(file_day(), F.lit(days["lo"])) / step).cast("int"))
-    for r in range(runs):
+    tagged = effort.withColumn("_run", (F.datediff(file_day(), F.lit(days["lo"]).cast("date")) / step).cast("int"))
+    for r in range(runs if span else 0):
         merge.apply(tagged.filter(F.col("_run") == r).drop("_run"))
     out = merge.current()
-    return out.select("date", "lat_bin", "lon_bin", "mmsi", "fishing_hours", "source_file")
+    return (_usable_updates(effort).limit(0) if out is None else out).select(*columns)
 
 
 # Reference SQL (DuckDB) for the file audit and the keyed merge, used by the tests.

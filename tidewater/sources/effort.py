@@ -89,9 +89,10 @@ def reject_reason(require_mmsi: bool = True) -> Column:
     return reason
 
 
-def type_raw(df: DataFrame) -> DataFrame:
-    """Text columns to their types with ``try_cast``; bad numbers become NULL."""
+def type_raw(df: DataFrame, *more: Column) -> DataFrame:
+    """Text columns to their types with ``try_cast``, and the columns ``more``; bad numbers become NULL."""
     return df.select(
+        *more,
         F.col("date").cast("string").alias("date"),
         F.col("lat_bin").cast("string").try_cast("int").alias("lat_bin"),
         F.col("lon_bin").cast("string").try_cast("int").alias("lon_bin"),
@@ -102,8 +103,12 @@ def type_raw(df: DataFrame) -> DataFrame:
 
 
 def validate(df: DataFrame) -> DataFrame:
-    """Typed rows with a ``reason`` column (NULL = accepted)."""
-    return type_raw(df).withColumn("reason", reject_reason())
+    """Typed rows with ``reason`` (NULL = accepted) and ``raw``, the row's text as delivered."""
+    typed = type_raw(df, F.struct(*[F.col(c).cast("string").alias(c) for c in RAW_SCHEMA.fieldNames()]).alias("raw"))
+    reason = F.when(parsed_date("date").isNull(), F.lit("bad_date"))
+    for c in ("lat_bin", "lon_bin", "mmsi"):
+        reason = reason.when(F.col("raw")[c].isNotNull() & F.col(c).isNull(), F.lit(f"unreadable_{c}"))
+    return typed.withColumn("reason", F.coalesce(reason, reject_reason()))
 
 
 def accepted_rows(validated: DataFrame) -> DataFrame:
@@ -114,10 +119,8 @@ def accepted_rows(validated: DataFrame) -> DataFrame:
 
 
 def quarantined_rows(validated: DataFrame) -> DataFrame:
-    return validated.filter(F.col("reason").isNotNull()).select(
-        *[F.col(c).cast("string").alias(c) for c in ["date", "lat_bin", "lon_bin", "mmsi",
-                                                       "fishing_hours", "source_file"]],
-        "reason")
+    """Rejected rows with their text as delivered, and why."""
+    return validated.filter(F.col("reason").isNotNull()).select("raw.*", "reason")
 
 
 def ingest_effort(raw: DataFrame, out_dir: str) -> dict:
@@ -126,10 +129,9 @@ def ingest_effort(raw: DataFrame, out_dir: str) -> dict:
     Writes ``clean`` (Parquet, partitioned by year) and ``quarantine``
     (rejected rows with raw values and a reason) under ``out_dir``. Each run
     overwrites its own target folders, so running again gives the same tables.
-    Returns the row counts, which reconcile: read = accepted + rejected.
+    Returns the row counts. The input is counted apart; a row that is in neither table is an error.
     """
     validated = validate(raw)
-    # One pass over the input: counts come from the written tables, not a re-scan.
     accepted_rows(validated).write.mode("overwrite").partitionBy("year").parquet(
         os.path.join(out_dir, "clean"))
     quarantined_rows(validated).write.mode("overwrite").parquet(
@@ -137,7 +139,10 @@ def ingest_effort(raw: DataFrame, out_dir: str) -> dict:
     spark = raw.sparkSession
     n_ok = spark.read.parquet(os.path.join(out_dir, "clean")).count()
     n_bad = spark.read.parquet(os.path.join(out_dir, "quarantine")).count()
-    return {"accepted": n_ok, "rejected": n_bad, "read": n_ok + n_bad}
+    n_read = raw.count()
+    if n_ok + n_bad != n_read:
+        raise RuntimeError(f"{n_read} rows delivered, but {n_ok} accepted and {n_bad} rejected")
+    return {"accepted": n_ok, "rejected": n_bad, "read": n_read}
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:

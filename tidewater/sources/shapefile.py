@@ -16,6 +16,7 @@ a file system the workers mount.
 
 from __future__ import annotations
 
+import codecs
 import glob
 import os
 import re
@@ -26,7 +27,9 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 RECORDS_PER_PARTITION = 5000
 
-_DBF_TYPES = {"C": "string", "N": "double", "F": "double", "D": "string", "L": "boolean"}
+# "I" stands for a number without decimals
+_DBF_TYPES = {"C": "string", "I": "bigint", "N": "double", "F": "double", "D": "string", "L": "boolean"}
+LONGEST_TEXT = 65535
 
 
 def _snake(name: str) -> str:
@@ -35,7 +38,10 @@ def _snake(name: str) -> str:
 
 
 def dbf_fields(path: str):
-    """(name, type char, length, decimals) of each field, header length, record length, record count."""
+    """(name, type char, length) of each field, header length, record length, record count.
+
+    A text field of over 255 bytes has the high byte of its length in the place of the decimals.
+    """
     with open(path, "rb") as f:
         head = f.read(32)
         n_rec, head_len, rec_len = struct.unpack("<IHH", head[4:12])
@@ -45,7 +51,11 @@ def dbf_fields(path: str):
             if not d or d[0] == 0x0D:
                 break
             name = d[:11].split(b"\x00")[0].decode("latin-1")
-            fields.append((name, chr(d[11]), d[16], d[17]))
+            kind = chr(d[11])
+            if kind == "C":
+                fields.append((name, kind, d[16] + 256 * d[17]))
+            else:
+                fields.append((name, "I" if kind == "N" and not d[17] and d[16] <= 20 else kind, d[16]))
     return fields, head_len, rec_len, n_rec
 
 
@@ -108,14 +118,29 @@ def parse_shape(content: bytes):
     raise ValueError(f"unsupported shape type {stype}")
 
 
-def _dbf_value(raw: bytes, kind: str):
-    text = raw.decode("latin-1")
+def text_encoding(base: str) -> str:
+    """Encoding that the set's .cpg file names; latin-1 without one, or if it names none that is known."""
+    if not os.path.exists(base + ".cpg"):
+        return "latin-1"
+    with open(base + ".cpg", encoding="ascii", errors="replace") as f:
+        name = f.read().strip()
+    try:
+        return codecs.lookup(f"cp{name}" if name.isdigit() else name).name
+    except LookupError:
+        return "latin-1"
+
+
+def _dbf_value(raw: bytes, kind: str, encoding: str):
+    text = raw.decode(encoding, "replace")
     if kind == "C":
         return text.rstrip(" ")
     t = text.strip()
-    if kind in ("N", "F"):
+    if kind == "I" and t.lstrip("-").isdigit():
+        return int(t)
+    if kind in ("I", "N", "F"):
         try:
-            return float(t) if t and not t.startswith("*") else None
+            number = float(t) if t and not t.startswith("*") else None
+            return int(number) if number is not None and kind == "I" else number
         except ValueError:
             return None
     if kind == "L":
@@ -146,7 +171,7 @@ class ShapefileReader(DataSourceReader):
     def read(self, partition: ShapefilePartition):
         base = partition.base
         fields, head_len, rec_len, _ = dbf_fields(base + ".dbf")
-        crs = None
+        crs, encoding = None, text_encoding(base)
         if os.path.exists(base + ".prj"):
             with open(base + ".prj", encoding="latin-1") as f:
                 crs = f.read().strip()
@@ -160,8 +185,8 @@ class ShapefileReader(DataSourceReader):
                 dbf.seek(head_len + i * rec_len)
                 rec = dbf.read(rec_len)
                 pos, attrs = 1, []
-                for _, kind, length_f, _ in fields:
-                    attrs.append(_dbf_value(rec[pos:pos + length_f], kind))
+                for _, kind, length_f in fields:
+                    attrs.append(_dbf_value(rec[pos:pos + length_f], kind, encoding))
                     pos += length_f
                 yield (partition.fid_offset + i, *attrs, geom, crs)
 
@@ -183,7 +208,7 @@ class ShapefileDataSource(DataSource):
     def schema(self):
         cols = ["fid bigint"]
         seen = set()
-        for name, kind, _, _ in self._fields():
+        for name, kind, _ in self._fields():
             n = _snake(name)
             while n in seen or n in ("fid", "geom", "crs"):
                 n += "_1"
@@ -206,14 +231,22 @@ def read_shapefiles(spark, path: str, records_per_partition: int = RECORDS_PER_P
 
 # ------------------------------------------------------------------ writing
 
-def _dbf_spec(field):
+def _dbf_spec(field, rows: list[dict]) -> tuple[str, str, int]:
+    """Name, type and length in bytes of a field that holds the column's values in full."""
     from pyspark.sql import types as T
-    t = field.dataType
+    name, t = _snake(field.name), field.dataType
+    if len(name.encode()) > 10:
+        raise ValueError(f"a field name has ten letters at most: {name}")
     if isinstance(t, T.BooleanType):
-        return "L", 1, 0
-    if isinstance(t, (T.IntegerType, T.LongType, T.ShortType, T.FloatType, T.DoubleType)):
-        return "N", 24, 0
-    return "C", 254, 0
+        return name, "L", 1
+    if isinstance(t, (T.IntegerType, T.LongType, T.ShortType)):
+        return name, "N", 20
+    if isinstance(t, (T.FloatType, T.DoubleType)):
+        return name, "F", 24
+    longest = max((len(str(r[field.name]).encode()) for r in rows if r[field.name] is not None), default=0)
+    if longest > LONGEST_TEXT:
+        raise ValueError(f"a text of {longest} bytes does not fit into field {name}")
+    return name, "C", max(254, longest)
 
 
 def _write_set(base: str, rows: list[dict], attr_fields, crs: str | None):
@@ -269,30 +302,34 @@ def _write_set(base: str, rows: list[dict], attr_fields, crs: str | None):
     with open(base + ".shx", "wb") as f:
         f.write(header(50 + 4 * len(recs)))
         f.write(b"".join(index))
-    specs = [(_snake(fl.name)[:10], *_dbf_spec(fl)) for fl in attr_fields]
+    specs = [_dbf_spec(fl, rows) for fl in attr_fields]
+    if sum(s[2] for s in specs) > LONGEST_TEXT - 1:
+        raise ValueError("the columns are too wide for one record")
     rec_len = 1 + sum(s[2] for s in specs)
     head_len = 32 + 32 * len(specs) + 1
     with open(base + ".dbf", "wb") as f:
         f.write(struct.pack("<B3BIHH20x", 3, 126, 1, 1, len(rows), head_len, rec_len))
-        for name, kind, length, dec in specs:
-            f.write(name.encode("latin-1").ljust(11, b"\x00") + kind.encode() + b"\x00" * 4
-                    + bytes([length, dec]) + b"\x00" * 14)
+        for name, kind, length in specs:
+            f.write(name.encode().ljust(11, b"\x00") + kind.encode() + b"\x00" * 4
+                    + struct.pack("<H", length) + b"\x00" * 14)
         f.write(b"\x0D")
         for r in rows:
             out = [b" "]
-            for fl, (_, kind, length, _) in zip(attr_fields, specs):
+            for fl, (_, kind, length) in zip(attr_fields, specs):
                 v = r[fl.name]
                 if v is None:
-                    s = " " * length if kind != "N" else "*" * length
+                    s = "*" * length if kind in "NF" else ""
                 elif kind == "L":
                     s = "T" if v else "F"
-                elif kind == "N":
-                    s = repr(float(v)).rjust(length)[:length]
+                elif kind in "NF":
+                    s = (str(v) if kind == "N" else repr(float(v))).rjust(length)
                 else:
-                    s = str(v).ljust(length)[:length]
-                out.append(s.encode("latin-1", "replace"))
+                    s = str(v)
+                out.append(s.encode().ljust(length))
             f.write(b"".join(out))
         f.write(b"\x1A")
+    with open(base + ".cpg", "w", encoding="ascii") as f:
+        f.write("UTF-8")
     if crs:
         with open(base + ".prj", "w", encoding="latin-1") as f:
             f.write(crs)
