@@ -9,11 +9,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tidewater.llm import language, language_model, packing, quality_views, quality_votes, secrets, sentence_pieces, url_filter
 from tidewater.llm.shingle_join import shingle_join
 from tidewater.llm.vector_forest import similar_vectors
+from tidewater.llm.words import words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 rng = random.Random(5)
@@ -85,6 +87,16 @@ def test_model_scores_beat_word_frequencies_on_unseen_texts(make_docs):
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
 
+def test_class_weights_learn_from_every_text(make_docs):
+    texts = [f"left{i} right{i}" for i in range(8000)]
+    model = language_model.learn_classes(make_docs(texts))
+    w = next(words(pa.array(texts)))
+    row, hashed, _ = language_model.tokens(w)
+    assert len(row) == 3 * len(texts)
+    for context in language_model._features(row, hashed):
+        assert model.weights[context].any(1).all()
+
+
 def test_languages_of_unseen_texts(make_docs):
     langs = ["en", "fr"] * 60
     model = language.learn_languages(make_docs([text(x) for x in langs], langs))

@@ -8,9 +8,11 @@ words. Within a class, words have smoothed relative frequencies counted over the
 whole training corpus.
 
 The softmax is trained by distributed gradient updates: in every round, tasks
-start from the shared weights, pass over their part of a bounded sample of
-texts, and the mean of their changes is applied. The most frequent words go to
-all tasks in a table of bounded size; all rarer ones are looked up by a join.
+start from the shared weights and pass over their part of the training texts,
+all of which take part. Each row of weights then moves by the mean change of the
+tasks that met its context, so that a context found in few places still counts.
+The most frequent words go to all tasks in a table of bounded size; all rarer
+ones are looked up by a join.
 """
 
 from __future__ import annotations
@@ -27,15 +29,15 @@ from tidewater.llm.tables import in_small_batches, saved
 from tidewater.llm.words import U64, Words, doubles, longs, mix, words
 
 CLASSES = 32
-ENDINGS = 512
-SLOTS = 1 << 12
+ENDINGS = 1024
+SLOTS = 1 << 13
 FREQUENT = 1 << 18
-SAMPLE_DOCS = 3000
 ROUNDS = 3
-PARTS = 4
+PART_DOCS = 4000
 ADD = 0.1
 _END = U64(0x1F83D9ABFB41BD6B)
 _BATCH = 4096
+_CHANGES = [f"c{k}" for k in range(CLASSES)]
 
 
 def tokens(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -74,30 +76,34 @@ class ClassModel:
     bias: np.ndarray
 
     def scores(self, features: np.ndarray) -> np.ndarray:
-        z = self.weights[features[0]]
+        """Scores of all classes for each token, moved so that the highest is 0."""
+        z = self.weights.take(features[0], 0)
         for f in features[1:]:
-            z += self.weights[f]
-        return z + self.bias
+            z += self.weights.take(f, 0)
+        z += self.bias
+        z -= z.T.copy().max(0)[:, None]
+        return z
 
     def log_probability(self, features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each token's class in its context."""
         out = np.empty(len(wanted))
         for a in range(0, len(wanted), 8 * _BATCH):
             z = self.scores(features[:, a:a + 8 * _BATCH])
-            z -= z.max(1, keepdims=True)
             k = wanted[a:a + 8 * _BATCH]
             out[a:a + len(k)] = z[np.arange(len(k)), k] - np.log(np.exp(z).sum(1))
         return out
 
 
 def _followers(batches):
-    count = np.zeros(ENDINGS * ENDINGS, np.float32)
+    """Rows (pair, n): how often one ending follows another, both in one number."""
+    count = np.zeros(ENDINGS * ENDINGS, np.int64)
     for b in batches:
         for w in words(b.column(0)):
             row, _, ending = tokens(w)
             same = row[1:] == row[:-1]
             count += np.bincount(ending[1:][same] * ENDINGS + ending[:-1][same], minlength=len(count))
-    yield pa.RecordBatch.from_arrays([pa.array([count.tobytes()], pa.binary())], ["part"])
+    pair = np.flatnonzero(count)
+    yield pa.RecordBatch.from_arrays([longs(pair), longs(count[pair])], ["pair", "n"])
 
 
 def _group_endings(follow: np.ndarray) -> np.ndarray:
@@ -114,9 +120,10 @@ def _group_endings(follow: np.ndarray) -> np.ndarray:
     return near
 
 
-def _updates(model: ClassModel, rate: float):
-    """Change of the weights after one pass over this task's texts, by adaptive gradient steps."""
+def _updates(shared, rate: float):
+    """Changed weight rows after one pass over this task's texts, by adaptive gradient steps; the biases are the last row."""
     def run(batches):
+        model = shared.value
         m = replace(model, weights=model.weights.copy(), bias=model.bias.copy())
         squares, seen = np.full(len(m.weights), 1e-2, np.float32), 0
         for b in batches:
@@ -125,8 +132,7 @@ def _updates(model: ClassModel, rate: float):
                 features, wanted = _features(row, hashed), m.classes[ending]
                 for a in range(0, len(wanted), _BATCH):
                     f, k = features[:, a:a + _BATCH], wanted[a:a + _BATCH]
-                    z = m.scores(f)
-                    p = np.exp(z - z.max(1, keepdims=True))
+                    p = np.exp(m.scores(f))
                     p /= p.sum(1, keepdims=True)
                     p[np.arange(len(k)), k] -= 1
                     seen += 1
@@ -134,33 +140,32 @@ def _updates(model: ClassModel, rate: float):
                     for one in f:
                         order = np.argsort(one)
                         slot, start = np.unique(one[order], return_index=True)
-                        g = np.add.reduceat(p[order], start, axis=0)
-                        squares[slot] += (g * g).mean(1)
-                        m.weights[slot] -= rate / 2 * g / np.sqrt(squares[slot])[:, None]
-        change = np.concatenate([(m.weights - model.weights).ravel(), m.bias - model.bias]).astype(np.float32)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([change.tobytes()], pa.binary())], ["part"])
+                        g = np.add.reduceat(p.take(order, 0), start, axis=0)
+                        squares[slot] += np.einsum("ij,ij->i", g, g) / CLASSES
+                        m.weights[slot] -= g * (rate / 2 / np.sqrt(squares[slot]))[:, None]
+        change = np.vstack([m.weights - model.weights, m.bias - model.bias]).astype(np.float32)
+        slot = np.flatnonzero(change.any(1))
+        yield pa.RecordBatch.from_arrays([longs(slot), *map(pa.array, change[slot].T.copy())], ["slot", *_CHANGES])
     return run
 
 
-def learn_classes(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, rounds: int = ROUNDS) -> ClassModel:
-    """Fit word classes and class weights on about ``sample_docs`` texts, chosen by a hash of the text."""
+def learn_classes(docs: DataFrame, rounds: int = ROUNDS) -> ClassModel:
+    """Fit word classes and class weights on all texts; small partitions are joined, as short passes learn little."""
     texts = docs.filter("text is not null").select("text")
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    share = min(1.0, sample_docs / max(texts.count(), 1))
-    sample = saved(texts.filter(chance <= share).limit(2 * sample_docs).repartition(PARTS), "language_model_sample")
-    sample = sample.repartition(PARTS)
-
-    def parts(fn):
-        return [np.frombuffer(r["part"], np.float32) for r in sample.mapInArrow(fn, "part binary").collect()]
-
-    follow = sum(parts(_followers), np.zeros(ENDINGS * ENDINGS, np.float32)).reshape(ENDINGS, ENDINGS)
-    model = ClassModel(_group_endings(follow), np.zeros((4 * SLOTS, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
+    texts = texts.coalesce(texts.count() // PART_DOCS + 1)
+    pairs = texts.mapInArrow(_followers, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    follow = np.zeros(ENDINGS * ENDINGS, np.float32)
+    follow[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+    model = ClassModel(_group_endings(follow.reshape(ENDINGS, ENDINGS)),
+                       np.zeros((4 * SLOTS, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
     for r in range(rounds):
-        changes = parts(_updates(model, 0.5 / (1 + r)))
-        if changes:
-            mean = sum(changes) / len(changes)
-            model = replace(model, weights=model.weights + mean[:-CLASSES].reshape(-1, CLASSES), bias=model.bias + mean[-CLASSES:])
+        shared = docs.sparkSession.sparkContext.broadcast(model)
+        changes = texts.mapInArrow(_updates(shared, 0.5 / (1 + r)), "slot long, " + ", ".join(f"{c} float" for c in _CHANGES))
+        mean = changes.groupBy("slot").agg(*[F.avg(c).alias(c) for c in _CHANGES]).toArrow()
+        rows = np.vstack([model.weights, model.bias])
+        rows[mean["slot"].to_numpy()] += np.stack([mean[c].to_numpy() for c in _CHANGES], 1).astype(np.float32)
+        model = replace(model, weights=rows[:-1], bias=rows[-1])
+        shared.destroy()
     return model
 
 
