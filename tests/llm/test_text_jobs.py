@@ -141,6 +141,14 @@ def test_weak_parts_are_reported_only_together(make_docs):
     assert clean[0] is None and clean[3] == texts[3] and clean[2] == "[identifier] [credential] [endpoint]"
 
 
+def test_all_weak_parts_in_scope_are_reported(make_docs):
+    # made-up credentials
+    weak = "user: bob pwd: x9k2 key: q7z1 host: db.example.org server: db2.example.org"
+    docs = make_docs([weak, 'token = "' + "0a" * 12 + '" ' + weak])
+    hidden = "[identifier] [credential] [credential] [endpoint] [endpoint]"
+    assert [r["text"] for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()] == [hidden, '[assign]" ' + hidden]
+
+
 def test_urls_by_rule_and_by_model(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     urls = [None, "no scheme", "http://A.Example.NET/en/1?x", "http://b.net/en/1", "http://xexample.net/en/", "http://c.org/fr#t", "http://c.org/fr/"]

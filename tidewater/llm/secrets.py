@@ -4,14 +4,15 @@ Patterns that are sure enough on their own (assigned secrets, access key ids,
 long hexadecimal strings) are always reported. Credentials often come in
 parts, though: an account name here, a short password and a host a few words
 on. Each of these is too weak a sign alone. They are joined by position: an
-identifier, a secret and an endpoint are reported as weak finds only when
-all three lie within one scope, a stretch of text of limited width.
+secrets and endpoints are reported as weak finds only when both kinds reach
+into the scope of an identifier, the text up to a limited distance around it.
+All parts in that scope are then reported, however many there are.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,9 @@ _HOST = re.compile(r"host|server|endpoint", re.A | re.I)
 Span = tuple[int, int, int]
 
 
-def _near(spans: list[Span], at: Span, scope: int) -> Span | None:
-    """The first span, in text order, that begins within ``scope`` characters of ``at``."""
-    k = bisect_left(spans, at[0] - scope, key=lambda s: s[0])
-    return spans[k] if k < len(spans) and spans[k][0] <= at[1] + scope else None
+def _meeting(spans: list[Span], start: int, end: int) -> tuple[int, int]:
+    """Range of the spans that meet ``start`` to ``end``, both included; spans are in text order and do not overlap."""
+    return bisect_left(spans, start, key=lambda s: s[1]), bisect_right(spans, end, key=lambda s: s[0])
 
 
 def sure_spans(text: str) -> list[Span]:
@@ -55,20 +55,34 @@ def sure_spans(text: str) -> list[Span]:
 
 
 def linked_spans(text: str, sure: list[Span], scope: int = SCOPE) -> list[Span]:
-    """Weak parts that have both complementary parts in their scope; parts inside sure finds are left out."""
+    """Weak parts of all scopes that hold an identifier, a secret and an endpoint.
+
+    Parts that meet sure finds are left out.
+    """
     ends = [(m.start(), m.end(), 5) for m in _ENDPOINT.finditer(text)] if "://" in text or _HOST.search(text) else []
     if not ends:
         return []
     names = [(m.start(), m.end(), 3) for m in _IDENTIFIER.finditer(text)]
     keys = [(m.start(), m.end(), 4) for m in _CREDENTIAL.finditer(text)]
-    all_names = sorted(names + [s for s in sure if s[2] == 1])
-    all_keys = sorted(keys + [s for s in sure if s[2] != 1])
-    found = set()
-    for name in all_names:
-        key, end = _near(all_keys, name, scope), _near(ends, name, scope)
-        if key and end:
-            found |= {name, key, end}
-    return sorted(s for s in found if s[2] > 2 and not any(a < s[1] and s[0] < b for a, b, _ in sure))
+    certain = [[s for s in sure if s[2] == k] for k in range(3)]
+    secrets, found, done = [keys, certain[0], certain[2]], set(), [0, 0]
+    for name in sorted(names + certain[1]):
+        scope_of = name[0] - scope, name[1] + scope
+        ranges = [_meeting(spans, *scope_of) for spans in (keys, ends)]
+        if ranges[1][0] < ranges[1][1] and any(a < b for a, b in (_meeting(spans, *scope_of) for spans in secrets)):
+            found.add(name)
+            for k, spans in enumerate((keys, ends)):
+                found.update(spans[max(ranges[k][0], done[k]):ranges[k][1]])
+                done[k] = max(done[k], ranges[k][1])
+
+    def covered(span: Span) -> bool:
+        for spans in certain:
+            a, b = _meeting(spans, span[0] + 1, span[1] - 1)
+            if a < b:
+                return True
+        return False
+
+    return sorted(s for s in found if s[2] > 2 and not covered(s))
 
 
 def _scan(scope: int):
