@@ -149,6 +149,15 @@ def test_all_weak_parts_in_scope_are_reported(make_docs):
     assert [r["text"] for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()] == [hidden, '[assign]" ' + hidden]
 
 
+def test_short_and_symbol_values_of_common_secret_words(make_docs):
+    # made-up credentials
+    parts = ["password: ab12", "password: p@ssw0rd!", "passwd=ab12", "secret: ab12", "token: a!b2", "api_key: ab12",
+             "credentials: password: ab12", "password: hunter22!x"]
+    docs = make_docs([f"user: bob {part} host: db.example.org" for part in parts])
+    clean = [r["text"] for r in secrets.redact_secrets(docs).orderBy("doc_id").collect()]
+    assert clean == ["[identifier] [credential] [endpoint]"] * 7 + ["[identifier] [assign] [endpoint]"]
+
+
 def test_urls_by_rule_and_by_model(spark):
     rules = [("net/", "block"), ("example.net/en/", "allow"), ("org/fr/", "allow")]
     urls = [None, "no scheme", "http://A.Example.NET/en/1?x", "http://b.net/en/1", "http://xexample.net/en/", "http://c.org/fr#t", "http://c.org/fr/"]

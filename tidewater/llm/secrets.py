@@ -30,7 +30,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 
 _IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)\b["']?\x20*[:=]\x20*["']?([\w.@+-]{3,})""", re.A | re.I)
-_CREDENTIAL = re.compile(r"""\b(?:pass(?:phrase)?|pwd|pin|key|auth|credentials?)\b["']?\x20*[:=]\x20*["']?([^\s"',;]{4,})""", re.A | re.I)
+_CREDENTIAL = re.compile(
+    r"""(?:(?:\b(?:pass(?:phrase)?|pwd|pin|key|auth|credentials?)|password|passwd|secret|token|api_?key)\b["']?\x20*[:=]\x20*["']?)+"""
+    r"""([^\s"',;]{4,})""", re.A | re.I)
 _ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+]*://[^\s"'<>]+|(?:host(?:name)?|server|endpoint)\b["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{3,}(?::\d+)?)""", re.A | re.I)
 
 _HOST = re.compile(r"host|server|endpoint", re.A | re.I)
@@ -57,7 +59,7 @@ def sure_spans(text: str) -> list[Span]:
 def linked_spans(text: str, sure: list[Span], scope: int = SCOPE) -> list[Span]:
     """Weak parts of all scopes that hold an identifier, a secret and an endpoint.
 
-    Parts that meet sure finds are left out.
+    Parts that meet sure finds are left out, but for secrets that go on behind them.
     """
     ends = [(m.start(), m.end(), 5) for m in _ENDPOINT.finditer(text)] if "://" in text or _HOST.search(text) else []
     if not ends:
@@ -78,7 +80,7 @@ def linked_spans(text: str, sure: list[Span], scope: int = SCOPE) -> list[Span]:
     def covered(span: Span) -> bool:
         for spans in certain:
             a, b = _meeting(spans, span[0] + 1, span[1] - 1)
-            if a < b:
+            if a < b and (span[2] != 4 or spans[b - 1][1] >= span[1]):
                 return True
         return False
 
