@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import language, language_model, packing, quality_views, quality_votes, secrets, sentence_pieces, url_filter
 from tidewater.llm.shingle_join import shingle_join
 from tidewater.llm.vector_forest import similar_vectors
@@ -46,6 +47,13 @@ def test_shingle_join_equals_all_pairs(make_docs):
     assert shingle_join(make_docs([]), 4, 85).count() == 0
 
 
+def test_corpus_keeps_one_of_a_text_and_its_longer_copy(spark, make_docs):
+    long = [f"w{i}" for i in range(126)]
+    # 100 and 122 runs of five words: a similarity of 0.82
+    docs = make_docs([" ".join(long[:104]), " ".join(long), BASE])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == [0, 2]
+
+
 def test_sequences_hold_the_tokenizers_ids(make_docs):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
