@@ -5,7 +5,7 @@ import pytest
 from tidewater import jobs
 from tidewater.plans import effort, quality, raster
 
-from conftest import assert_same
+from compare import assert_same
 
 CASES = [
     (jobs.mean_yearly_effort, effort.MEAN_YEARLY_EFFORT_SQL),
@@ -35,7 +35,7 @@ RASTERS = [(jobs.annual_effort_raster, raster.ANNUAL_EFFORT_RASTER_SQL, "total_f
 
 @pytest.mark.parametrize("job,sql,value", RASTERS, ids=["annual", "monthly_mean"])
 def test_raster_cells_and_grid(spark, sf001, job, sql, value):
-    from conftest import duck
+    from compare import duck
     grid = job(spark, sf001)
     n_want = duck(sf001).execute(f"SELECT COUNT(*) FROM ({sql})").fetchone()[0]
     assert grid.count() == n_want

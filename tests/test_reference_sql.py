@@ -5,7 +5,7 @@ import pytest
 from tidewater import jobs
 from tidewater.plans import layers, vessels, zones
 
-from conftest import assert_same
+from compare import assert_same
 
 CASES = [
     (jobs.vessels_inside_reserve, vessels.VESSELS_INSIDE_RESERVE_SQL),
@@ -74,7 +74,7 @@ def _membership_sql():
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_zone_monthly_effort_membership(spark, request, folder):
-    from conftest import duck
+    from compare import duck
     path = request.getfixturevalue(folder)
     con = duck(path)
     con.execute("CREATE TABLE zk (iso3 VARCHAR, eco_fid BIGINT, area_km2 DOUBLE)")
@@ -95,7 +95,7 @@ def test_zone_monthly_effort_membership(spark, request, folder):
 
 
 def test_zonal_effort_membership(spark, sf001):
-    from conftest import duck
+    from compare import duck
     con = duck(sf001)
     con.execute("CREATE TABLE zk (iso3 VARCHAR, eco_fid BIGINT, area_km2 DOUBLE)")
     con.executemany("INSERT INTO zk VALUES (?, ?, ?)", _zone_keys(spark, sf001))
@@ -123,7 +123,7 @@ def test_disc_audit_matches_reference(spark, request, folder):
 
 
 def test_realm_profile_hours_and_areas(spark, sf001):
-    from conftest import duck
+    from compare import duck
     from tidewater.operators.contains import contains_sql
     from tidewater.plans.layers import _feature_area_sql
     realm = spark.read.parquet(f"{sf001}/ecoregions.parquet").agg({"realm": "min"}).first()[0]
@@ -147,7 +147,7 @@ def test_realm_profile_hours_and_areas(spark, sf001):
 
 
 def test_centroid_coverage_shares(spark, sf01):
-    from conftest import duck
+    from compare import duck
     from tidewater.operators.contains import contains_sql
     con = duck(sf01)
     cat = jobs.mpa_catalog(spark, sf01).select("source", "fid", "piece", "wdpaid", "rep_area", "lon", "lat").collect()

@@ -5,7 +5,7 @@ import pytest
 from tidewater import jobs
 from tidewater.plans import sketches
 
-from conftest import duck
+from compare import duck
 
 
 @pytest.mark.parametrize("folder", ["sf001", "sf01"])

@@ -12,13 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import run_dir
-
-
-def _write(df: DataFrame, name: str) -> DataFrame:
-    spark, path = df.sparkSession, run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+from tidewater.session import saved
 
 
 def connected_components(links: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -28,7 +22,7 @@ def connected_components(links: DataFrame, src: str = "src", dst: str = "dst") -
     nodes without a link to another node do not appear in the result.
     """
     a, b = F.col(src), F.col(dst)
-    pairs = _write(links.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
+    pairs = saved(links.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct(),
                    "components")
     seen = None
     while True:
@@ -38,7 +32,7 @@ def connected_components(links: DataFrame, src: str = "src", dst: str = "dst") -
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(low, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
-        pairs = _write(small, "components")
+        pairs = saved(small, "components")
         state = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == seen:
             break

@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions.geodesy import A, E, E2
 from tidewater.operators.edges import GEOM_TYPE
+from tidewater.session import saved
 
 # ------------------------------------------------------------------ sources
 
@@ -57,24 +59,22 @@ def with_global_mean(df: DataFrame, col: str, name: str = "global_mean") -> Data
     return df.withColumn(name, F.lit(mean).cast("double"))
 
 
-def with_row_id(df: DataFrame, order: list[str], name: str = "row_id") -> DataFrame:
-    """Rows numbered from 1 in ``order``: range-sorted, then per-partition offsets (no single partition)."""
-    sorted_df = df.orderBy(*order)
-    counts = sorted_df.rdd.mapPartitionsWithIndex(lambda i, it: [(i, sum(1 for _ in it))]).collect()
-    offsets, acc = {}, 0
-    for i, n in sorted(counts):
-        offsets[i] = acc
-        acc += n
-    spark = df.sparkSession
-    off = spark.sparkContext.broadcast(offsets)
-    schema = T.StructType(sorted_df.schema.fields + [T.StructField(name, T.LongType())])
-
-    def number(i, it):
-        base = off.value.get(i, 0)
-        for k, row in enumerate(it, start=1):
-            yield tuple(row) + (base + k,)
-
-    return spark.createDataFrame(sorted_df.rdd.mapPartitionsWithIndex(number), schema)
+def with_row_id(df: DataFrame, order: list[str | Column], name: str = "row_id") -> DataFrame:
+    """Rows numbered from 1 in ``order``, for tables of any size.
+
+    Rows are dealt to tasks by ranges of ``order`` and sorted there once; the numbered table is written
+    to the shared work folder, and the row counts of the tasks before it shift each task's numbers.
+    Rows that are equal in ``order`` get different numbers in no fixed order.
+    """
+    within = F.col(name).bitwiseAND((1 << 33) - 1)
+    task = F.shiftright(name, 33)
+    numbered = saved(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                     .withColumn(name, F.monotonically_increasing_id()), "row_ids")
+    counts = numbered.groupBy(task.alias("_task")).agg(F.count("*").alias("_n"))
+    before = counts.select("_task", (F.sum("_n").over(W.orderBy("_task")) - F.col("_n")).alias("_before"))
+    # one row for each task that wrote the table, so it is small enough to send to all
+    return numbered.join(F.broadcast(before), task == F.col("_task")).withColumn(
+        name, within + F.col("_before") + 1).drop("_task", "_before")
 
 
 def slice_rows(df: DataFrame, first: int, last: int, order: str = "fid") -> DataFrame:
