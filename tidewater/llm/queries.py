@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import language, language_model, packing, quality_views, quality_votes, secrets, sentence_pieces, url_filter
+from tidewater.llm import language, language_model, merkle, packing, quality_views, quality_votes, secrets, sentence_pieces, url_filter
+from tidewater.llm.lexical import rank_documents
 from tidewater.llm.shingle_join import shingle_join
+from tidewater.llm.source_mix import mix_sources
 from tidewater.llm.tables import fold
 from tidewater.llm.vector_forest import similar_vectors
 
@@ -104,3 +106,32 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document: four-word shingles, Jaccard similarity of 0.85 or more."""
     return shingle_join(_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a training mix takes from every document: sources weigh 1, 2, 3 in turn and share as many words as there are."""
+    return mix_sources(_table(spark, tables_dir, "documents"), [1, 2, 3])
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merkle proof of every document, and a drill that checks proofs against changed rows.
+
+    In half of the documents, those whose id has an even checksum, the line breaks are taken out before the proof is checked; verified
+    tells whether the row still leads to the root.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    other = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", merkle.leaf_digest([*other, F.col("text")]).alias("leaf"),
+                         merkle.leaf_digest([*other, changed]).alias("claimed"))
+    proved = merkle.prove_rows(leaves)
+    siblings = F.array_join(F.transform("proof", lambda s: merkle.hexed(F.concat(s["left"], s["right"]))), "")
+    folded = proved.withColumn("folded", merkle.fold_proof(F.col("claimed"), F.col("proof")))
+    return folded.select("doc_id", *[merkle.hexed(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+                         F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                         merkle.hexed(F.col("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))

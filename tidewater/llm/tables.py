@@ -1,25 +1,24 @@
-"""Small helpers shared by the text jobs: saved intermediates and block grouping."""
+"""Small helpers shared by the text jobs: batches of bounded size and stable folds."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import run_dir
+BATCH_ROWS = 1000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared work folder once and read it back.
+def small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of Arrow batches, at most a thousand at once, so that temporary arrays stay small.
 
-    Later steps then read files instead of repeating the work, also after an
-    executor is lost, and the written size guides the choice of joins.
+    Spark bounds the bytes of a batch; a batch of short texts may still have ten thousand rows.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-BATCH_ROWS = 1000
+    for b in batches:
+        for first in range(0, b.num_rows, BATCH_ROWS):
+            yield b.slice(first, BATCH_ROWS)
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:

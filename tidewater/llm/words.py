@@ -89,8 +89,8 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix((total[end] - total[start]) * inverse[start])
 
 
-def words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
-    """Hashed words of every text, slice by slice."""
+def words(texts: pa.Array, lower: bool = True, gap: np.ndarray = SPACE) -> Iterator[Words]:
+    """Hashed words of every text, slice by slice; ``gap`` marks the bytes that part words."""
     data, offsets = text_buffer(texts)
     for first, last in slices(offsets):
         off = offsets[first:last + 1] - offsets[first]
@@ -98,7 +98,7 @@ def words(texts: pa.Array, lower: bool = True) -> Iterator[Words]:
         if lower:
             part = LOWER[part]
         n = len(part)
-        inside = ~SPACE[part]
+        inside = ~gap[part]
         before = np.zeros(n + 1, bool)
         before[1:] = inside
         before[off] = False
