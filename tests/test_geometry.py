@@ -10,7 +10,7 @@ from tidewater import jobs
 from tidewater.operators import planar as P
 from tidewater.operators.contains import points_in_polygons
 from tidewater.operators.edges import edges, feature_areas
-from tidewater.operators.overlay import repair_pieces
+from tidewater.operators.regions import repair_pieces
 from tidewater.plans import layers, raster, zones as zon
 from tidewater.plans.protection import disc_area_audit
 

@@ -25,7 +25,7 @@ from tidewater.operators.density import kernel_density
 from tidewater.plans import layers as lay
 from tidewater.plans import master as mst
 from tidewater.plans import landmass
-from tidewater.session import files_state, path_exists, run_dir, work_dir
+from tidewater.session import files_state, path_exists, run_dir, saved, work_dir
 from tidewater.sources import effort as src
 from tidewater.sources.layers import audited_layers
 from tidewater.sources.sinks import read_csv, write_single_csv
@@ -290,6 +290,16 @@ def mpa_part_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def site_part_centroids(spark: SparkSession, tables_dir: str, ids: list[int] | None = None) -> DataFrame:
+    """Area and centroid of each piece of every protected site, saved as a table for later jobs and read back."""
+    return saved(prot.site_part_centroids(table(spark, tables_dir, "mpa_polygons"), ids), "site_part_centroids")
+
+
+def dissolved_protection(spark: SparkSession, tables_dir: str, keys: tuple[str, ...] = ("iso3", "iucn_cat")) -> DataFrame:
+    """Protected areas merged into one shape per country code and category."""
+    return prot.dissolved_protection(table(spark, tables_dir, "mpa_polygons"), keys)
+
+
 def protected_discs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prot.protected_discs(table(spark, tables_dir, "mpa_points"))
 

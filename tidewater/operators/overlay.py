@@ -1,8 +1,5 @@
-"""Spark side of the polygon overlay: repair, pair overlays and tile clipping.
+"""Spark side of the polygon overlay: pair overlays and tile clipping.
 
-* :func:`repair_pieces` runs the slab kernel once per feature row with
-  ``mapInArrow`` (no shuffle): even-odd repair, union of the row's polygons,
-  split into pieces with area, centroid and optionally the traced shape.
 * :func:`pair_overlay` groups edge rows by a pair key and keeps what a set
   predicate over edge classes selects (``applyInPandas``). Groups are bounded
   because the large operands are first clipped to the small operand's box by
@@ -33,29 +30,6 @@ def _vertex_lists(arr: pa.Array):
     return offsets, xs, ys
 
 
-def _rows_polygons(parts: pa.Array):
-    """list<list<list<struct>>> column -> per row, a list of polygons of (xs, ys) rings."""
-    parts = parts.combine_chunks() if isinstance(parts, pa.ChunkedArray) else parts
-    poly_off = parts.offsets.to_numpy(zero_copy_only=False)
-    rings_arr = parts.values
-    ring_off = rings_arr.offsets.to_numpy(zero_copy_only=False)
-    v_off, xs, ys = _vertex_lists(rings_arr.values)
-    out = []
-    for r in range(len(parts)):
-        if not parts[r].is_valid:
-            out.append([])
-            continue
-        polys = []
-        for p in range(poly_off[r], poly_off[r + 1]):
-            rings = []
-            for k in range(ring_off[p], ring_off[p + 1]):
-                a, b = v_off[k], v_off[k + 1]
-                rings.append((xs[a:b], ys[a:b]))
-            polys.append(rings)
-        out.append(polys)
-    return out
-
-
 def _geom_value(polys):
     if not polys:
         return None
@@ -63,67 +37,6 @@ def _geom_value(polys):
     return {"kind": "POLYGON" if len(parts) == 1 else "MULTIPOLYGON", "parts": parts}
 
 
-def repair_polygons(polys):
-    """Run the kernel on one feature: operands are its polygons (even-odd), class 0 is their union."""
-    es, ops = [], []
-    for i, rings in enumerate(polys):
-        for xs, ys in rings:
-            e = P.ring_edges_np(xs, ys)
-            es.append(e)
-            ops.append(np.full(len(e), i))
-    if not es:
-        return None
-    e = np.vstack(es)
-    op = np.concatenate(ops)
-    return P.overlay(e, op, np.zeros(len(e), int), P.union_of(0), 1)
-
-
-def repair_pieces(layer: DataFrame, keep_cols: list[str], with_geom: bool = False) -> DataFrame:
-    """One row per piece of each feature's repaired shape.
-
-    Columns: ``keep_cols`` + piece (from 0, by westernmost then southernmost
-    vertex), area_km2 (WGS84), planar_area, cx, cy (planar centroid), west and,
-    with ``with_geom``, the traced piece as ``geom``.
-    """
-    src = spread(layer.select(*keep_cols, F.col("geom.parts").alias("_parts")))
-    arrow_schema, spark_schema = _piece_schemas(src, with_geom)
-
-    def run(batches):
-        for batch in batches:
-            polys_of = _rows_polygons(batch.column("_parts"))
-            rows = batch.drop_columns(["_parts"]).to_pylist()
-            out = []
-            for r, polys in zip(rows, polys_of):
-                t = repair_polygons(polys)
-                if t is None or len(t) == 0:
-                    continue
-                pcs, piece_of = P.pieces(t)
-                shapes = P.trace(t, piece_of) if with_geom else None
-                base = {k: r[k] for k in keep_cols}
-                for i, (area, parea, cx, cy) in enumerate(pcs):
-                    rec = dict(base, piece=i, area_km2=area, planar_area=parea, cx=cx, cy=cy, west=None)
-                    if with_geom:
-                        rec["geom"] = _geom_value([shapes[i]]) if i < len(shapes) else None
-                    out.append(rec)
-            if out:
-                yield pa.RecordBatch.from_pylist(out, schema=arrow_schema)
-
-    return src.mapInArrow(run, spark_schema)
-
-
-def _piece_schemas(src: DataFrame, with_geom: bool):
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType, _parse_datatype_string
-    fields = [f for f in src.schema.fields if f.name != "_parts"]
-    fields += [StructField("piece", IntegerType()), StructField("area_km2", DoubleType()),
-               StructField("planar_area", DoubleType()), StructField("cx", DoubleType()),
-               StructField("cy", DoubleType()), StructField("west", DoubleType())]
-    if with_geom:
-        fields.append(StructField("geom", _parse_datatype_string(GEOM_TYPE)))
-    st = StructType(fields)
-    return to_arrow_schema(st), st
-
-
 # ------------------------------------------------------------------ clipping
 
 def clip_rings_to_boxes(rows: DataFrame, keys: list[str]) -> DataFrame:

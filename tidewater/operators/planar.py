@@ -317,8 +317,12 @@ def trace(t: Trapezoids, piece_of=None):
     """
     if len(t) == 0 or t.edge_info is None:
         return []
+    return _link(boundary(t), piece_of if piece_of is not None else t.components(*t.pairs))
+
+
+def boundary(t: Trapezoids) -> np.ndarray:
+    """Edges of the kept region, inside to the left: x and y of both ends and the trapezoid each belongs to."""
     s, yl, yr, positive, kept_gap, gi, xs = t.edge_info
-    comp = piece_of if piece_of is not None else t.components(*t.pairs)
     n_inc = len(s)
     # state of the positive-height gap above each incidence (-1 none/zero, 0 out, 1 in)
     above = np.full(n_inc, -1)
@@ -354,8 +358,7 @@ def trace(t: Trapezoids, piece_of=None):
             segs.append(np.column_stack([xr[ii], yr[i], xl[ii], yl[i], own[ii]]))
     # vertical pieces at slab boundaries
     segs.append(_vertical_segments(t))
-    seg = np.vstack([a for a in segs if len(a)]) if any(len(a) for a in segs) else np.empty((0, 5))
-    return _link(seg, comp)
+    return np.vstack([a for a in segs if len(a)]) if any(len(a) for a in segs) else np.empty((0, 5))
 
 
 def _vertical_segments(t: Trapezoids):
@@ -529,6 +532,52 @@ def _link(seg: np.ndarray, comp: np.ndarray):
     return out
 
 
+def link_rings(seg: np.ndarray) -> list[list[np.ndarray]]:
+    """Polygons of one connected piece from its edges: closed rings of vertices, shell first.
+
+    Vertices nearer than a snapping step are one; their coordinates stay as they are.
+    """
+    points = np.vstack([seg[:, :2], seg[:, 2:4]])
+    ids, _ = _vertex_ids(np.round(points * SNAP).astype(np.int64))
+    coords = np.empty((ids.max() + 1, 2))
+    coords[ids] = points
+    a, b = ids[:len(seg)], ids[len(seg):]
+    a, b = a[a != b], b[a != b]
+    shells, holes = [], []
+    for members in _cycles(_successors(a, b, coords)):
+        ring = _without_straight(coords[a[members]])
+        if len(ring) > 2:
+            x, y = (ring - ring[0]).T
+            area = np.sum(x * np.roll(y, -1) - np.roll(x, -1) * y) / 2
+            (shells if area > 0 else holes).append((abs(area), np.vstack([ring, ring[:1]])))
+    shells.sort(key=lambda r: -r[0])
+    rings = [[ring] for _, ring in shells]
+    if rings:
+        rings[0] += [ring for _, ring in holes]
+    return rings
+
+
+def _without_straight(ring: np.ndarray, near: float = 1e-11) -> np.ndarray:
+    """Ring without the vertices on the line between their neighbours; never two neighbours in one pass."""
+    while len(ring) > 2:
+        before, after = np.roll(ring, 1, axis=0), np.roll(ring, -1, axis=0)
+        way, off = after - before, ring - before
+        length = np.hypot(way[:, 0], way[:, 1])
+        straight = np.abs(way[:, 0] * off[:, 1] - way[:, 1] * off[:, 0]) <= near * length
+        place = np.arange(len(ring))
+        last = np.maximum.accumulate(np.where(straight, -1, place))
+        drop = straight & ((place - last) % 2 == 1)
+        if straight[0] and straight[-1]:
+            drop[-1] &= not drop[0]
+        if not drop.any():
+            if straight.any():
+                drop[np.flatnonzero(straight)[0]] = True
+            else:
+                return ring
+        ring = ring[~drop]
+    return ring
+
+
 def _drop_collinear(p: np.ndarray) -> np.ndarray:
     for _ in range(3):
         if len(p) < 3:

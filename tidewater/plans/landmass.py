@@ -8,7 +8,7 @@ Links between polygons come from two equi-join tests, never from all pairs:
   (point-in-polygon join), which links a polygon lying wholly inside another.
 
 The links' connected components are the land masses, however long their chains. Each mass's area is the area of
-the union of its members, summed over tiles (slab overlay per mass and tile).
+the union of its members, summed over tiles.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from tidewater.operators.contains import points_in_polygons
 from tidewater.operators.components import connected_components
 from tidewater.operators.edges import POLYGON_BITS, edges, polygon_id, rings
-from tidewater.operators.overlay import chop_rings, clip_rings_to_boxes, pair_overlay
+from tidewater.operators.regions import flat_rings, union_areas
 
 EDGE_TILE = 0.5
-AREA_TILE = 5.0
 
 
 def touch_links(layer: DataFrame, tile: float = EDGE_TILE) -> DataFrame:
@@ -72,15 +71,10 @@ def land_mass_components(countries: DataFrame) -> DataFrame:
         "node", F.coalesce("component", "node").alias("label"), F.shiftright("node", POLYGON_BITS).alias("fid"))
     stats = members.groupBy("label").agg(F.count(F.lit(1)).alias("n_polygons"),
                                          F.count_distinct("fid").alias("n_countries"))
-    # union area per (mass, tile): tiles are disjoint, so areas add and no mass sits whole in one task
-    ring_rows = r.select(polygon_id("fid", "polygon").alias("operand"), "verts").join(
-        members.select(F.col("node").alias("operand"), "label"), "operand")
-    pieces = chop_rings(ring_rows, ["label"], AREA_TILE).select(
-        "label", "tx", "ty", "operand", F.lit(0).alias("klass"), "verts",
-        (F.col("tx") * AREA_TILE).alias("bx0"), (F.col("ty") * AREA_TILE).alias("by0"),
-        ((F.col("tx") + 1) * AREA_TILE).alias("bx1"), ((F.col("ty") + 1) * AREA_TILE).alias("by1"))
-    per_tile = pair_overlay(clip_rings_to_boxes(pieces, ["label", "tx", "ty"]), ["label", "tx", "ty"], 1, "any")
-    area = per_tile.groupBy("label").agg(F.sum("area_km2").alias("area_km2"))
+    land = countries.select("fid", F.posexplode("geom.parts").alias("polygon", "rings"))
+    by_mass = land.select(polygon_id("fid", "polygon").alias("node"), flat_rings("rings").alias("rings")).join(
+        members.select("node", F.col("label").cast("string").alias("grp")), "node")
+    area = union_areas(by_mass.select("grp", "rings")).select(F.col("grp").cast("bigint").alias("label"), "area_km2")
     out = stats.join(area, "label", "left")
     return out.select(F.shiftright("label", POLYGON_BITS).alias("first_fid"),
                       F.col("label").bitwiseAND((1 << POLYGON_BITS) - 1).cast("int").alias("first_polygon"),

@@ -1,7 +1,7 @@
 """Protected areas: repair, discs, catalog and protection per zone.
 
-Polygon sites are repaired per row by the even-odd rule (one kernel call per
-row, no shuffle). Point sites become discs whose radius follows the reported
+Polygon sites are repaired by the even-odd rule and united in tiles, so that a
+detailed site is spread over many tasks. Point sites become discs whose radius follows the reported
 area, round in degrees. Protection per zone clips every protected shape to
 every zone it may touch: candidate pairs come from a join of boxes, the zone's
 country and ecoregion rings are clipped to the shape's box right after a
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import disc_radius, keep_in
 from tidewater.operators.contains import points_in_polygons
 from tidewater.operators.edges import GEOM_TYPE, edges, ring_areas, ring_edges, rings
-from tidewater.operators.overlay import (box_pairs, box_tiles, chop_rings, clip_rings_to_boxes, pair_overlay,
-                                         repair_pieces)
-from tidewater.plans.zones import country_rings, eco_rings, ring_boxes
+from tidewater.operators.overlay import box_pairs, box_tiles, chop_rings, clip_rings_to_boxes, pair_overlay
+from tidewater.operators.regions import dissolve, group_pieces, polygon_rows, repair_pieces, shape_id, union_areas
+from tidewater.plans.zones import country_rings, eco_rings, ring_boxes, zone_boxes
 
 EXCLUDED_IUCN = ["Not Applicable", "Not Reported", "Not Assigned"]
 DISC_SEGMENTS = 120
@@ -71,6 +71,28 @@ def mpa_part_centroids(mpa_polygons: DataFrame, ids: list[int] | None = None) ->
                     "rep_m_area", "area_km2", "cx", "cy")
 
 
+def site_part_centroids(mpa_polygons: DataFrame, ids: list[int] | None = None) -> DataFrame:
+    """Pieces of every site: all its rows, parcels and repeated deliveries alike, are merged first.
+
+    ``ids`` limits the result to some sites. Sites without area have no rows.
+    """
+    layer = mpa_polygons if ids is None else mpa_polygons.filter(F.col("wdpaid").isin(list(ids)))
+    pieces = group_pieces(layer, ["wdpaid"], [F.count("*").alias("n_rows")])
+    return pieces.filter("piece is not null").select("wdpaid", "piece", "n_rows", "area_km2", "cx", "cy")
+
+
+def dissolved_protection(mpa_polygons: DataFrame, keys: tuple[str, ...] = ("iso3", "iucn_cat")) -> DataFrame:
+    """Protected areas merged into one shape for each value of ``keys``, with totals of their rows.
+
+    summed_km2 adds up the rows' own areas; area_km2 counts every place once. Missing values form a group.
+    """
+    own = union_areas(polygon_rows(mpa_polygons, shape_id())).withColumnRenamed("area_km2", "own_km2")
+    layer = mpa_polygons.withColumn("grp", shape_id()).join(own, "grp", "left").drop("grp")
+    totals = [F.count("*").alias("n_rows"), F.count_distinct("wdpaid").alias("n_sites"), F.sum("rep_area").alias("rep_area"),
+              F.sum("gis_area").alias("gis_area"), F.coalesce(F.sum("own_km2"), F.lit(0.0)).alias("summed_km2")]
+    return dissolve(layer, list(keys), totals).drop("n_pieces")
+
+
 # ------------------------------------------------------------------ points and discs
 
 def point_sites(mpa_points: DataFrame) -> DataFrame:
@@ -196,14 +218,7 @@ def coverage_by_overlay(mpa_polygons: DataFrame, mpa_points: DataFrame, eez: Dat
                                    F.min("miny").alias("y0"), F.max("maxy").alias("y1"))
     cr = country_rings(eez)
     er = eco_rings(ecoregions)
-    cbox = cr.groupBy("iso3").agg(F.min("minx").alias("cx0"), F.max("maxx").alias("cx1"),
-                                  F.min("miny").alias("cy0"), F.max("maxy").alias("cy1"))
-    ebox = er.groupBy(F.col("group").alias("eco_fid")).agg(
-        F.min("minx").alias("ex0"), F.max("maxx").alias("ex1"), F.min("miny").alias("ey0"),
-        F.max("maxy").alias("ey1"))
-    zb = zones.select("iso3", "eco_fid").join(cbox, "iso3").join(ebox, "eco_fid").select(
-        "iso3", "eco_fid", F.greatest("cx0", "ex0").alias("x0"), F.least("cx1", "ex1").alias("x1"),
-        F.greatest("cy0", "ey0").alias("y0"), F.least("cy1", "ey1").alias("y1"))
+    zb = zone_boxes(zones, cr, er)
     pairs = box_pairs(sbox, zb)
     a = pairs.join(sr.select("shape", "operand", "verts"), "shape").withColumn("klass", F.lit(0))
     # the fixed layers are cut into tile pieces once; a pair takes the pieces of the tiles it touches

@@ -21,6 +21,7 @@ from tidewater.functions.columns import label
 from tidewater.operators.contains import contains_sql, grid_cells, points_in_polygons
 from tidewater.operators.edges import edges, polygon_id, rings
 from tidewater.operators.overlay import box_pairs, clip_rings_to_boxes, pair_overlay
+from tidewater.operators.regions import dissolve
 from tidewater.plans.effort import positive_cell_means
 from tidewater.sources.effort import usable_effort
 
@@ -49,6 +50,15 @@ def _boxes(ring_rows: DataFrame, key: str) -> DataFrame:
                                       F.min("miny").alias("miny"), F.max("maxy").alias("maxy"))
 
 
+def zone_boxes(zones: DataFrame, cr: DataFrame, er: DataFrame) -> DataFrame:
+    """(iso3, eco_fid, x0, x1, y0, y1): what the boxes of a zone's country and ecoregion have in common."""
+    c = _boxes(cr, "iso3").withColumnsRenamed({k: "c_" + k for k in ("minx", "maxx", "miny", "maxy")})
+    e = _boxes(er, "group").withColumnRenamed("group", "eco_fid")
+    return zones.select("iso3", "eco_fid").join(c, "iso3").join(e, "eco_fid").select(
+        "iso3", "eco_fid", F.greatest("c_minx", "minx").alias("x0"), F.least("c_maxx", "maxx").alias("x1"),
+        F.greatest("c_miny", "miny").alias("y0"), F.least("c_maxy", "maxy").alias("y1"))
+
+
 def intersect_layers(a: DataFrame, a_key: str, b: DataFrame, b_key: str, with_geom: bool = False) -> DataFrame:
     """Area (and shape) of union(a rows of a key) ∩ union(b rows of a key), per key pair with area."""
     ba = _boxes(a, a_key).select(F.col(a_key).alias("ka"), F.col("minx").alias("x0"), F.col("maxx").alias("x1"),
@@ -88,15 +98,7 @@ def build_realm_zones(eez: DataFrame, ecoregions: DataFrame, with_geom: bool = T
 
 def realm_outlines(ecoregions: DataFrame) -> DataFrame:
     """Union of each realm's ecoregions: counts, pieces, area and shape."""
-    r = eco_rings(ecoregions, "realm")
-    rows = r.select(F.col("group").alias("realm"), "operand", F.lit(0).alias("klass"), "verts",
-                    F.lit(-1e9).alias("bx0"), F.lit(-1e9).alias("by0"), F.lit(1e9).alias("bx1"),
-                    F.lit(1e9).alias("by1"))
-    shapes = pair_overlay(clip_rings_to_boxes(rows, ["realm"]), ["realm"], 1, "any", True, with_pieces=True)
-    counts = ecoregions.groupBy("realm").agg(F.count(F.lit(1)).alias("n_ecoregions"),
-                                             F.count_distinct("province").alias("n_provinces"))
-    return counts.join(shapes, "realm").select("realm", "n_ecoregions", "n_provinces", "n_pieces",
-                                               "area_km2", "geom")
+    return dissolve(ecoregions, ["realm"], [F.count("*").alias("n_ecoregions"), F.count_distinct("province").alias("n_provinces")])
 
 
 # ------------------------------------------------------------------ cells in zones
