@@ -9,7 +9,10 @@ the leverage adds the absorbed part back as 1/n_unit (MacKinnon and White,
 1985).
 
 Columns enter in formula order; a column that is a linear combination of
-earlier ones is dropped and counted, as R's ``lm`` does.
+earlier ones is dropped and counted, as R's ``lm`` does. Unit indicators come
+last, so they give way. Which ones is found without building them: a
+combination of the other columns that is constant within every unit takes the
+place of one unit, and the few units concerned fix the coefficients.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tidewater.operators.groups import map_groups
+from tidewater.session import saved
 
 ALIAS_TOL = 1e-9
 
@@ -67,8 +71,7 @@ def nested_effect_models(panel: DataFrame, unit: str = "mmsi", y: str = "hours",
     levels_y = sorted({str(r["year"]) for r in ym})
     k = 2 + max(len(levels_m) - 1, 0) + max(len(levels_y) - 1, 0)
     n_m = max(len(levels_m) - 1, 0)
-    models = [list(range(2)), list(range(2 + n_m)), list(range(k)), list(range(1, k))]
-    absorbed = [False, False, False, True]
+    models = [list(range(2)), list(range(2 + n_m)), list(range(k))]
     size = k * k + k
     schema = "v array<double>"
     vec = StructType([StructField("v", ArrayType(DoubleType()))])
@@ -99,36 +102,35 @@ def nested_effect_models(panel: DataFrame, unit: str = "mmsi", y: str = "hours",
     Gd, bd = s1[size:size + k * k].reshape(k, k), s1[size + k * k:2 * size]
     n, sy, syy = s1[2 * size:]
     fits = []
-    for cols, ab in zip(models, absorbed):
-        GG, bb = (Gd, bd) if ab else (G, b)
-        kept = _aliased_order(GG, cols)
-        K = np.array(kept)
-        Ginv = np.linalg.inv(GG[np.ix_(K, K)])
-        beta = Ginv @ bb[K]
-        fits.append((cols, kept, beta, Ginv))
-
-    pair = _unit_pair(data) if Gd[1, 1] <= 0 else None
-    if pair:
-        _, kept, beta, Ginv = fits[3]
-        two = data.filter(F.col("u").isin(*pair)).toPandas()
-        sides = [two[two["u"] == u] for u in pair]
-        mean = [_design(side, levels_m, levels_y).mean(axis=0)[kept] for side in sides]
-        apart = mean[0] - mean[1]
-        pair_estimate = float(sides[0]["y"].mean() - sides[1]["y"].mean() - apart @ beta)
+    for cols in models:
+        kept = _aliased_order(G, cols)
+        inverse = np.linalg.inv(G[np.ix_(kept, kept)])
+        fits.append((kept, inverse @ b[kept], inverse, len(cols) - len(kept)))
+    kept = fits[-1][0]
+    inverse, free = _inverse_and_null(Gd[np.ix_(kept, kept)], np.diag(G)[kept])
+    beta = inverse @ bd[kept]
+    # one free direction is the intercept, which the first unit's missing indicator settles
+    base = _base_units(_unit_means(data, levels_m, levels_y, kept), free) if free.shape[1] > 1 else []
+    post = (np.array(kept) == 1).astype(float)
+    of_units = post @ free @ np.linalg.inv(np.array([z @ free for *_, z in base])) if base else np.zeros(0)
+    weights = (post - of_units @ np.array([z for *_, z in base]) if base else post) @ inverse
+    unit_weight = {u: q / n_u for (u, n_u, *_), q in zip(base, of_units)}
+    estimates = [float(f[1][f[0].index(1)]) if 1 in f[0] else None for f in fits]
+    estimates.append(float(weights @ bd[kept] + sum(q * y_u for (_, _, y_u, _), q in zip(base, of_units))) if 1 in kept else None)
+    fits.append((kept, beta, inverse, k - len(kept) + free.shape[1] - 1))
 
     def pass2(key, pdf: pd.DataFrame):
         X = _design(pdf, levels_m, levels_y)
         yy = pdf["y"].to_numpy(float)
         out = []
-        for (cols, kept, beta, Ginv), ab in zip(fits, absorbed):
-            Xm = X - X.mean(axis=0) if ab else X
-            ym_ = yy - yy.mean() if ab else yy
-            Z = Xm[:, kept]
-            e = ym_ - Z @ beta
-            h = np.einsum("ij,jk,ik->i", Z, Ginv, Z) + (1.0 / len(yy) if ab else 0.0)
-            c = Z @ Ginv[kept.index(1)] if 1 in kept else np.zeros(len(yy))
-            if ab and pair:
-                c = ((key["u"] == pair[0]) - 1.0 * (key["u"] == pair[1])) / len(yy) - Z @ (Ginv @ apart)
+        for i, (kept, beta, inverse, _) in enumerate(fits):
+            Z, left = X[:, kept], yy
+            h = 0.0
+            if i == 3:
+                Z, left, h = Z - Z.mean(axis=0), yy - yy.mean(), 1.0 / len(yy)
+            e = left - Z @ beta
+            h = h + np.einsum("ij,jk,ik->i", Z, inverse, Z)
+            c = Z @ weights + unit_weight.get(key["u"], 0.0) if i == 3 else Z @ inverse[kept.index(1)] if 1 in kept else np.zeros(len(yy))
             if hc == "HC2":
                 w = np.where(h < 1 - 1e-10, e * e / np.maximum(1 - h, 1e-300), 0.0)
             elif hc == "HC3":
@@ -142,32 +144,63 @@ def nested_effect_models(panel: DataFrame, unit: str = "mmsi", y: str = "hours",
     data.unpersist()
     tss = syy - sy * sy / n
     results = []
-    for i, ((cols, kept, beta, Ginv), ab) in enumerate(zip(fits, absorbed)):
+    for i, ((kept, _, _, dropped), est) in enumerate(zip(fits, estimates)):
         rss, meat = s2[2 * i], s2[2 * i + 1]
-        est = float(beta[kept.index(1)]) if 1 in kept else pair_estimate if ab and pair else None
         if hc == "HC1":
             meat = meat * n / max(n - len(kept), 1)
         se = math.sqrt(meat) if est is not None and meat >= 0 else None
         r2 = float(1 - rss / tss) if tss else None
-        results.append((est, None if se is None else float(se), int(n), r2, len(cols) - len(kept)))
+        results.append((est, None if se is None else float(se), int(n), r2, dropped))
     return results
 
 
-def _unit_pair(data: DataFrame) -> tuple | None:
-    """The two units whose effects ``post`` compares when no unit has rows on both sides of it.
+def _inverse_and_null(within: np.ndarray, scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Generalised inverse of the cross products within units, and the combinations of columns that are constant within every unit."""
+    root = np.sqrt(scale)
+    values, vectors = np.linalg.eigh(within / np.outer(root, root))
+    vectors = vectors / root[:, None]
+    known = values > ALIAS_TOL * max(values.max(), 1.0)
+    return (vectors[:, known] / values[known]) @ vectors[:, known].T, vectors[:, ~known]
 
-    ``post`` comes before the unit indicators, so it stays and the last indicator that completes the
-    combination goes: the last unit on the side that the first unit is not on. Returns (the one
-    after, the one before), or None when all rows are on one side. Month and year effects are taken
-    to be told apart within units.
+
+def _unit_means(data: DataFrame, levels_m: list[str], levels_y: list[str], kept: list[int]) -> DataFrame:
+    """(u, n, y, z): rows of every unit and the means of its hours and of its kept columns."""
+    def means(key, pdf):
+        return [{"u": key["u"], "n": len(pdf), "y": float(pdf["y"].mean()),
+                 "z": _design(pdf, levels_m, levels_y).mean(axis=0)[kept].tolist()}]
+
+    schema = StructType([data.schema["u"], *StructType.fromDDL("n long, y double, z array<double>").fields])
+    return saved(map_groups(data, ["u"], means, schema), "unit_means")
+
+
+def _base_units(units: DataFrame, free: np.ndarray) -> list[tuple]:
+    """Units whose indicators are left out: the first, and those that the other columns can stand in for.
+
+    Units are ordered by their names as text. Going from the last one down, a unit's indicator gives way
+    if a free combination is zero for the first unit and all later ones but not for this one. Returns
+    (unit, rows, mean hours, mean columns) of each; every task offers one unit in each pass.
     """
-    name = F.col("u").cast("string")
-    sides = {r["post"]: r for r in data.groupBy("post").agg(F.min(name).alias("low"), F.min_by("u", name).alias("first"),
-                                                            F.max_by("u", name).alias("last")).collect()}
-    if len(sides) != 2:
-        return None
-    after, before = sides[1.0], sides[0.0]
-    return (after["first"], before["last"]) if after["low"] < before["low"] else (after["last"], before["first"])
+    found, span = [], np.zeros((free.shape[1], 0))
+    while len(found) < free.shape[1]:
+        first = not found
+
+        def offer(batches, span=span, first=first):
+            best = None
+            for pdf in batches:
+                g = np.array(pdf["z"].tolist(), float).reshape(len(pdf), -1) @ free
+                apart = np.linalg.norm(g - g @ span @ span.T, axis=1) > 1e-7 * np.maximum(np.linalg.norm(g, axis=1), 1e-300)
+                pdf = pdf[apart].assign(name=pdf["u"][apart].astype(str))
+                part = pdf.sort_values("name", ascending=first).head(1)
+                best = part if best is None or not len(best) else pd.concat([best, part]).sort_values("name", ascending=first).head(1)
+            if best is not None and len(best):
+                yield best.drop(columns="name")
+
+        offers = sorted(units.mapInPandas(offer, units.schema).collect(), key=lambda r: str(r["u"]), reverse=not first)
+        unit = offers[0]
+        z = np.array(unit["z"])
+        found.append((unit["u"], unit["n"], unit["y"], z))
+        span = np.linalg.qr(np.column_stack([z_u @ free for *_, z_u in found]))[0]
+    return found
 
 
 def _aliased_order(G, cols):
