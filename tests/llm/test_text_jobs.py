@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -191,3 +192,44 @@ def test_vector_links_equal_all_pairs(spark):
     found = np.array([got[i]["n_links"] for i in range(1500)])
     assert (found <= links).all() and found.sum() >= 0.99 * links.sum()
     assert [got[i]["n_links"] for i in range(2000, 2007)] == [0] * 5 + [1, 1] and got[2006]["component_id"] == 2005
+
+
+def test_numbers_are_no_letters(make_docs):
+    model = language.learn_languages(make_docs([text("en"), text("fr")] * 8, ["en", "fr"] * 8))
+    docs = make_docs(["²", "½ 3", "_", "x²"])
+    assert [r["lang_pred"] == "und" for r in language.identify_language(docs, model, ["doc_id"]).orderBy("doc_id").collect()] == [True] * 3 + [False]
+
+
+def test_models_learn_from_copies_of_one_text(spark, make_docs):
+    copies = make_docs(["only one text"] * 20000)
+    same_row = spark.createDataFrame([(1, "only one text", "en")], "doc_id long, text string, lang string").join(spark.range(20000).select(), how="cross")
+    for docs in (copies, same_row):
+        model = language.learn_languages(docs)
+        assert language.identify_language(docs.limit(1), model, ["doc_id"]).first()["lang_pred"] == "en"
+    labelled = make_docs([text("en"), "BUY NOW"] * 5000).withColumn("good", ((F.col("doc_id") + 1) % 2).cast("int"))
+    scores = quality_views.score_quality(labelled.limit(2), quality_views.learn_quality(labelled, copies), ["doc_id"]).orderBy("doc_id").collect()
+    assert scores[0]["score"] > 0.5 > scores[1]["score"]
+
+
+def test_long_texts_with_a_scheme_take_linear_time(make_docs):
+    # made-up text: a million signs that might begin a URL's scheme
+    long = "a+" * 500_000 + " see://x user: bob pwd: x9k2 host: db.example.org"
+    start = time.time()
+    spans = secrets.linked_spans(long, [])
+    assert time.time() - start < 20 and [s[2] for s in spans] == [5, 3, 4, 5]
+    assert secrets._urls("_http://a b+ftp://c 1x://d ://e h://") == [(10, 19, 5)]
+
+
+def test_the_sign_for_a_space_is_encoded_like_the_library_does(make_docs):
+    from sentencepiece import SentencePieceProcessor
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["▁ ", "▁", " ▁a", "a▁ b", "▁▁ x▁", "a ▁\n▁ b"]
+    sp = SentencePieceProcessor(model_file=path)
+    assert [r["ids"] for r in sentence_pieces.encode_texts(make_docs(texts), path, ["doc_id"]).orderBy("doc_id").collect()] == sp.encode(texts)
+
+
+def test_few_urls_are_enough_for_the_models(spark):
+    rules = [("net/", "block"), ("org/", "allow")]
+    urls = [f"http://casino{i}.net/win/{w}" for i, w in enumerate("abc")] + [f"http://library{i}.org/books/{w}" for i, w in enumerate("abc")]
+    df = spark.createDataFrame(list(enumerate([*urls, "http://casino.com/win/", "http://library.com/books/"])), "page_id long, url string")
+    assert [r["verdict"] for r in url_filter.judge_urls(df, rules).orderBy("page_id").collect()[-2:]] == ["block", "allow"]

@@ -17,15 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import in_small_batches
+from tidewater.llm.tables import small
 
 SLOTS = 1 << 15
 TRAIN_DOCS = 4000
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]")
 _FACTORS = [np.uint32(x) for x in (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)]
 
 
+def has_letter(text: str) -> bool:
+    """Whether any sign is a letter; numbers like a raised two are none."""
+    return any(m[0].isalpha() for m in _WORDLIKE.finditer(text))
+
+
 def ngram_counts(text: str) -> np.ndarray:
     """How often each hashed n-gram occurs in the whole text, lower-cased."""
     c = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -41,7 +46,7 @@ def ngram_counts(text: str) -> np.ndarray:
 def _document_frequencies(batches):
     total = np.zeros(SLOTS, np.int64)
     docs = 0
-    for b in batches:
+    for b in small(batches):
         for text in b.column(0).to_pylist():
             total += ngram_counts(text) > 0
             docs += 1
@@ -49,12 +54,14 @@ def _document_frequencies(batches):
 
 
 def _sparse_counts(batches):
-    for b in batches:
-        rows = [ngram_counts(t) for t in b.column(1).to_pylist()]
-        held = [np.flatnonzero(r) for r in rows]
-        yield pa.RecordBatch.from_arrays(
-            [b.column(0), pa.array([h.astype(np.int16).tobytes() for h in held], pa.binary()),
-             pa.array([r[h].astype(np.float32).tobytes() for r, h in zip(rows, held)], pa.binary())], ["lang", "slots", "counts"])
+    for b in small(batches):
+        slots, counts = [], []
+        for text in b.column(1).to_pylist():
+            count = ngram_counts(text)
+            held = np.flatnonzero(count)
+            slots.append(held.astype(np.int16).tobytes())
+            counts.append(count[held].astype(np.float32).tobytes())
+        yield pa.RecordBatch.from_arrays([b.column(0), pa.array(slots, pa.binary()), pa.array(counts, pa.binary())], ["lang", "slots", "counts"])
 
 
 @dataclass
@@ -69,7 +76,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Most probable language and its probability; ``und`` and 0 for a text without a letter."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNKNOWN, 0.0
         x = ngram_counts(text).astype(np.float32) * self.idf
         z = (self.weights @ x / np.sqrt(x @ x) + self.bias) / self.temperature
@@ -115,12 +122,13 @@ def _temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageModel:
-    """Learn from the texts and lang values of ``docs``; rows without either are left out.
+    """Learn from the texts and lang values of ``docs`` (doc_id, text, lang); rows without either are left out.
 
-    Document frequencies count all rows. The weights are fitted on at most ``train_docs`` of them,
-    spread evenly over the languages and chosen by a hash of the text.
+    Document frequencies count all rows. The weights are fitted on about ``train_docs`` of them,
+    spread evenly over the languages and chosen by a hash of id and text, so that copies of one text
+    take part like others. Without any row, the model knows no language.
     """
-    rows = in_small_batches(docs).filter("text is not null and lang is not null").select("lang", "text")
+    rows = docs.filter("text is not null and lang is not null").select("doc_id", "lang", "text")
     frequency = np.zeros(SLOTS + 1)
     for r in rows.select("text").mapInArrow(_document_frequencies, "slot long, n long").groupBy("slot").agg(
             F.sum("n").alias("n")).collect():
@@ -132,9 +140,12 @@ def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageMo
         return LanguageModel([], idf, np.zeros((0, SLOTS), np.float32), np.zeros(0), 1.0)
     quota = max(1, train_docs // len(languages))
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in by_lang.items() for x in (k, min(1.0, 1.2 * quota / n))]), F.col("lang"))
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.filter(chance <= share).limit(2 * train_docs).mapInArrow(
-        _sparse_counts, "lang string, slots binary, counts binary").collect()
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
+    texts = rows.select("lang", "text")
+    # rows that are all alike share one hash and may all miss the sample
+    sample, every = (part.limit(2 * train_docs).mapInArrow(_sparse_counts, "lang string, slots binary, counts binary")
+                     for part in (rows.filter(chance <= share).select("lang", "text"), texts))
+    sample = sample.collect() or every.collect()
     features = []
     for r in sample:
         at = np.frombuffer(r["slots"], np.int16).astype(np.int64)
@@ -148,24 +159,18 @@ def learn_languages(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageMo
     return LanguageModel(languages, idf, np.ascontiguousarray(w[:-1].T, np.float32), w[-1], _temperature(scores, labels[check]))
 
 
-def _predict(model):
-    def run(batches):
-        m = model.value
-        for b in batches:
-            found = [m.predict(t) for t in b.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*b.columns[1:], pa.array([f[0] for f in found], pa.string()),
-                                              pa.array([f[1] for f in found], pa.float64())],
-                                             [*b.schema.names[1:], "lang_pred", "score"])
-    return run
-
-
 def identify_language(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs``, with lang_pred and score (0 to 1) for the whole text.
 
-    Only the text is looked at. A null text, or one without a letter, gives ``und`` with score 0.
+    Only the text is looked at, and only it leaves the JVM. A null text, or one without a letter, gives
+    ``und`` with score 0. Repeated rows have equal results; an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    fields = "".join(f"_{i} {docs.schema[c].dataType.simpleString()}, " for i, c in enumerate(keep))
-    out = in_small_batches(docs).select("text", *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]).mapInArrow(
-        _predict(shared), fields + "lang_pred string, score double")
-    return out.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], "lang_pred", "score")
+
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def predict(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(t.as_py()) for t in texts]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
+                                          ["lang_pred", "score"])
+
+    return docs.select(*keep, predict("text").alias("_found")).select(*keep, "_found.lang_pred", "_found.score")

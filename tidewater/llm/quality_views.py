@@ -2,9 +2,10 @@
 
 One view sees the content: hashed words and how much they repeat. The other
 sees the page around it: source, language, size and layout. Each is a logistic
-regression. Over several rounds, each view labels the unlabelled documents it
-is surest of for the other view to learn from. Both are then calibrated on
-labelled documents that neither was trained on, and their log-odds are combined.
+regression. Over several rounds, both views score all unlabelled documents, and
+each labels some of those it is surest of for the other view to learn from. Both
+are then calibrated on labelled documents that neither was trained on, and their
+log-odds are combined.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import in_small_batches
+from tidewater.llm.tables import small
 from tidewater.llm.words import U64, doubles, sum_by, words
+from tidewater.session import saved
 
 CONTENT, PAGE = 1024, 64
-LABELLED, POOL = 4000, 4000
+LABELLED = 4000
 ROUNDS = 3
+SUREST = 1 / 30
 
 
 def _kinds() -> list[np.ndarray]:
@@ -116,74 +119,100 @@ def _calibrate(z: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def _collected(batches):
-    for b in batches:
+    for b in small(batches):
         text, source, lang, good = b.columns
         parts = [np.concatenate(v, 1).astype(np.float16) for v in views(text, source.to_pylist(), lang.to_pylist())]
         yield pa.RecordBatch.from_arrays([good, pa.array([r.tobytes() for p in parts for r in p], pa.binary())], ["good", "x"])
 
 
-def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of at most about ``size`` rows, chosen by a hash of the text."""
-    n = in_small_batches(rows).count()
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    found = rows.filter(chance <= min(1.0, size / max(n, 1))).limit(2 * size).mapInArrow(_collected, "good int, x binary").collect()
+def _features(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of at most ``most`` rows (text, source, lang, good)."""
+    found = rows.select("text", "source", "lang", "good").limit(most).mapInArrow(_collected, "good int, x binary").collect()
     x = np.frombuffer(b"".join(r["x"] for r in found), np.float16).reshape(len(found), CONTENT + PAGE).astype(np.float32)
     return x, np.array([r["good"] for r in found], np.float32)
 
 
-def learn_quality(labelled: DataFrame, unlabelled: DataFrame, size: int = LABELLED, pool: int = POOL,
-                  rounds: int = ROUNDS) -> QualityModel:
-    """Co-train on ``labelled`` (text, source, lang, good 0/1) and ``unlabelled`` (text, source, lang).
+def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of about ``size`` rows, chosen by a hash of id and text."""
+    n = rows.count()
+    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
+    x, y = _features(rows.filter(chance <= min(1.0, size / max(n, 1))), 2 * size)
+    # rows that are all alike share one hash and may all miss the sample
+    return (x, y) if len(y) else _features(rows, 2 * size)
+
+
+def _surest(scored: DataFrame, mine: str, most: int) -> DataFrame:
+    """(doc_id, good): documents that one view is surest of, at most ``most`` bad ones and four times as many good ones.
 
-    Uses about ``size`` labelled and ``pool`` unlabelled rows. A quarter of the labelled ones is kept
-    for calibration. With labels of one kind only, or none, every document counts as good.
+    Sure are those beyond log-odds of 2 and among the surest thirtieth of all documents on the bad side, or
+    four thirtieths on the good side. Of these, a hash chooses.
     """
-    x, y = _sample(labelled.filter("good is not null").select("text", "source", "lang", "good"), size)
+    z = F.col(mine)
+    low, high = scored.agg(F.percentile_approx(z, [SUREST, 1 - 4 * SUREST], F.lit(10000))).first()[0] or (0.0, 0.0)
+    sides = [scored.filter(sure).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n).select("doc_id", F.lit(good).alias("good"))
+             for good, n, sure in ((0, most, (z <= low) & (z < -2)), (1, 4 * most, (z >= high) & (z > 2)))]
+    return sides[0].unionByName(sides[1])
+
+
+def learn_quality(labelled: DataFrame, unlabelled: DataFrame, size: int = LABELLED, rounds: int = ROUNDS) -> QualityModel:
+    """Co-train on ``labelled`` (doc_id, text, source, lang, good 0/1) and ``unlabelled`` (without good).
+
+    The views are fitted on about ``size`` labelled rows, of which a quarter is kept for calibration, and
+    on up to half as many from the unlabelled ones, which take part in every round with all their rows. With
+    labels of one kind only, or none, every document counts as good.
+    """
+    x, y = _sample(labelled.filter("good is not null"), size)
     if len(y) < 8 or y.min() == y.max():
         return QualityModel(np.zeros(CONTENT + 1, np.float32), np.zeros(PAGE + 1, np.float32), np.array([1, 3.0, 1, 3.0]))
-    u, _ = _sample(unlabelled.select("text", "source", "lang", F.lit(0).alias("good")), pool)
+    unlabelled = unlabelled.select("doc_id", "text", "source", "lang")
     kept = np.arange(len(y)) % 4 == 0
     parts = [slice(0, CONTENT), slice(CONTENT, None)]
     learnt = [[x[~kept], y[~kept]] for _ in parts]
-    free = np.ones(len(u), bool)
+    used = None
     for r in range(rounds + 1):
         w = [_fit(lx[:, part], ly, _balanced(ly)) for part, (lx, ly) in zip(parts, learnt)]
-        if r == rounds or not free.any():
+        if r == rounds:
             break
-        for me, other in ((0, 1), (1, 0)):
-            at = np.flatnonzero(free)
-            z = u[at][:, parts[me]] @ w[me][:-1] + w[me][-1]
-            order = np.argsort(z)
-            few = max(1, len(u) // (10 * rounds))
-            low, high = order[:few][z[order[:few]] < -2], order[-4 * few:][z[order[-4 * few:]] > 2]
-            chosen = at[np.concatenate([low, high])]
-            learnt[other] = [np.concatenate([learnt[other][0], u[chosen]]),
-                             np.concatenate([learnt[other][1], np.repeat(np.float32([0, 1]), [len(low), len(high)])])]
-            free[chosen] = False
+        raw = QualityModel(w[0], w[1], np.array([1, 0.0, 1, 0.0]))
+        scored = saved(unlabelled.select("doc_id", _log_odds(unlabelled, raw).alias("z")).select("doc_id", "z.*"), "quality_round")
+        free = scored if used is None else scored.join(used, "doc_id", "left_anti")
+        few = max(1, size // (20 * rounds * 5))
+        chosen = [saved(_surest(free, mine, few), "quality_chosen") for mine in ("content", "page")]
+        for picked, other in zip(chosen, (1, 0)):
+            # a few hundred ids at most
+            rows = unlabelled.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
+            ux, uy = _features(rows, 5 * few)
+            learnt[other] = [np.concatenate([learnt[other][0], ux]), np.concatenate([learnt[other][1], uy])]
+        ids = chosen[0].select("doc_id").unionByName(chosen[1].select("doc_id"))
+        used = ids if used is None else used.unionByName(ids)
     scale = [v for part, v_w in zip(parts, w) for v in _calibrate(x[kept][:, part] @ v_w[:-1] + v_w[-1], y[kept])]
     return QualityModel(w[0], w[1], np.array(scale))
 
 
-def _score(model):
-    def run(batches):
-        m = model.value
-        for b in batches:
-            z = [m.log_odds(*v) for v in views(b.column(0), b.column(1).to_pylist(), b.column(2).to_pylist())]
-            a, c = (np.concatenate([p[k] for p in z]) if z else np.zeros(0) for k in (0, 1))
-            probability = [1 / (1 + np.exp(-np.clip(v, -30, 30))) for v in (a, c, (a + c) / 2)]
-            yield pa.RecordBatch.from_arrays([*b.columns[3:], *map(doubles, probability)],
-                                             [*b.schema.names[3:], "content_score", "page_score", "score"])
-    return run
+def _log_odds(docs: DataFrame, model: QualityModel) -> Column:
+    """Log-odds of both views for the text, source and lang of ``docs``; no other column leaves the JVM."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf("struct<content:double,page:double>")
+    def both(text: pa.Array, source: pa.Array, lang: pa.Array) -> pa.Array:
+        found = []
+        for b in small([pa.RecordBatch.from_arrays([text, source, lang], ["text", "source", "lang"])]):
+            found += [shared.value.log_odds(*v) for v in views(b.column(0), b.column(1).to_pylist(), b.column(2).to_pylist())]
+        sides = [np.concatenate([f[k] for f in found]) if found else np.zeros(0) for k in (0, 1)]
+        return pa.StructArray.from_arrays([doubles(v) for v in sides], ["content", "page"])
+
+    return both("text", "source", "lang")
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs`` with the probability that a document is good, by view and combined.
 
     Null and empty texts are scored like a text without words; a null source or lang is a value of its own.
+    Repeated rows have equal scores; an empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]
-    out = in_small_batches(docs).select("text", "source", "lang", *kept).mapInArrow(
-        _score(shared), ", ".join(f"_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep))
-        + ", content_score double, page_score double, score double")
-    return out.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], "content_score", "page_score", "score")
+    def probability(z: Column) -> Column:
+        return 1 / (1 + F.exp(-F.greatest(F.least(z, F.lit(30.0)), F.lit(-30.0))))
+
+    a, b = F.col("_z.content"), F.col("_z.page")
+    return docs.select(*keep, _log_odds(docs, model).alias("_z")).select(
+        *keep, probability(a).alias("content_score"), probability(b).alias("page_score"), probability((a + b) / 2).alias("score"))

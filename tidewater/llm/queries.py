@@ -43,9 +43,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SentencePiece ids of every document."""
+    """SentencePiece ids of every document, and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sentence_pieces.encode_texts(_table(spark, tables_dir, "documents"), model, ["doc_id"])
+    encoded = sentence_pieces.encode_texts(_table(spark, tables_dir, "documents"), model, ["doc_id"])
+    return sentence_pieces.decode_ids(encoded, model, ["doc_id", "ids"])
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

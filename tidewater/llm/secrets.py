@@ -3,7 +3,7 @@
 Patterns that are sure enough on their own (assigned secrets, access key ids,
 long hexadecimal strings) are always reported. Credentials often come in
 parts, though: an account name here, a short password and a host a few words
-on. Each of these is too weak a sign alone. They are joined by position: an
+on. Each of these is too weak a sign alone. They are joined by position:
 secrets and endpoints are reported as weak finds only when both kinds reach
 into the scope of an identifier, the text up to a limited distance around it.
 All parts in that scope are then reported, however many there are.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import in_small_batches
+from tidewater.llm.tables import small
 
 SCOPE = 240
 KINDS = ["assign", "access", "hex", "identifier", "credential", "endpoint"]
@@ -33,7 +33,10 @@ _IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_
 _CREDENTIAL = re.compile(
     r"""(?:(?:\b(?:pass(?:phrase)?|pwd|pin|key|auth|credentials?)|password|passwd|secret|token|api_?key)\b["']?\x20*[:=]\x20*["']?)+"""
     r"""([^\s"',;]{4,})""", re.A | re.I)
-_ENDPOINT = re.compile(r"""\b(?:[a-z][a-z0-9+]*://[^\s"'<>]+|(?:host(?:name)?|server|endpoint)\b["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{3,}(?::\d+)?)""", re.A | re.I)
+_SCHEME = re.compile(r"[a-z0-9+]+", re.A | re.I)
+_SCHEME_START = re.compile(r"\b[a-z]", re.A | re.I)
+_ADDRESS = re.compile(r"""[^\s"'<>]+""")
+_NAMED_HOST = re.compile(r"""\b(?:host(?:name)?|server|endpoint)\b["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]{3,}(?::\d+)?""", re.A | re.I)
 
 _HOST = re.compile(r"host|server|endpoint", re.A | re.I)
 
@@ -56,12 +59,39 @@ def sure_spans(text: str) -> list[Span]:
     return found
 
 
+def _urls(text: str) -> list[Span]:
+    """Spans of URLs: the ``://`` is found first, then the scheme before it, so that long texts take linear time."""
+    found, done = [], 0
+    at = text.find("://")
+    while at >= 0:
+        first = at
+        while first > done and _SCHEME.fullmatch(text, first - 1, first):
+            first -= 1
+        scheme = _SCHEME_START.search(text, first, at)
+        address = _ADDRESS.match(text, at + 3)
+        done = at + 3
+        if scheme and address:
+            done = address.end()
+            found.append((scheme.start(), done, 5))
+        at = text.find("://", done)
+    return found
+
+
+def _endpoints(text: str) -> list[Span]:
+    """URLs and named hosts in text order; of two that overlap, the first stays."""
+    found: list[Span] = []
+    for span in sorted(_urls(text) + [(m.start(), m.end(), 5) for m in _NAMED_HOST.finditer(text)]):
+        if not found or span[0] >= found[-1][1]:
+            found.append(span)
+    return found
+
+
 def linked_spans(text: str, sure: list[Span], scope: int = SCOPE) -> list[Span]:
     """Weak parts of all scopes that hold an identifier, a secret and an endpoint.
 
     Parts that meet sure finds are left out, but for secrets that go on behind them.
     """
-    ends = [(m.start(), m.end(), 5) for m in _ENDPOINT.finditer(text)] if "://" in text or _HOST.search(text) else []
+    ends = _endpoints(text) if "://" in text or _HOST.search(text) else []
     if not ends:
         return []
     names = [(m.start(), m.end(), 3) for m in _IDENTIFIER.finditer(text)]
@@ -91,7 +121,7 @@ def _scan(scope: int):
     kinds = np.array(KINDS)
 
     def run(batches):
-        for b in batches:
+        for b in small(batches):
             start, end, kind, count = [], [], [], [0]
             for text in b.column(1).to_pylist():
                 spans = sure_spans(text) if text else []
@@ -114,7 +144,7 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     spans lists (kind, start, end) by start, then in the order of ``KINDS``; positions count code
     points and end is exclusive. Null and empty texts have no spans. One row for each input row.
     """
-    return in_small_batches(docs).select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
         _scan(scope), "doc_id long, spans array<struct<kind:string,start:long,end:long>>")
 
 
@@ -144,4 +174,4 @@ def redact_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
             spans = sure + linked_spans(text, sure, scope)
             return redact(text, spans) if spans else text
         return texts.map(one, na_action="ignore")
-    return in_small_batches(docs).withColumn("text", clean("text"))
+    return docs.withColumn("text", clean("text"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.piece_ids import PieceIds
-from tidewater.llm.tables import in_small_batches
+from tidewater.llm.tables import small
 from tidewater.llm.words import slices, span_hashes, text_buffer
 
 SPACE = "▁"
@@ -131,10 +131,6 @@ class PieceModel:
             end -= size[end]
         return out[::-1]
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of ids; the space that encoding puts in front is taken off again."""
-        return b"".join([self.bytes[i] for i in ids]).decode("utf-8", "replace")[1:]
-
 
 _WORKER: dict[str, tuple[PieceModel, PieceIds]] = {}
 
@@ -159,10 +155,10 @@ def _units(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _encode(path: str):
     def run(batches):
         _, known = _model(path)
-        for b in batches:
+        for b in small(batches):
             null = b.column(0).is_null()
-            texts = pc.if_else(pc.equal(pc.binary_length(b.column(0).fill_null("")), 0), "",
-                               pc.binary_join_element_wise(" ", b.column(0).fill_null(""), ""))
+            plain = pc.replace_substring(b.column(0).fill_null(""), SPACE, " ")
+            texts = pc.if_else(pc.equal(pc.binary_length(plain), 0), "", pc.binary_join_element_wise(" ", plain, ""))
             data, offsets = text_buffer(texts)
             parts, size = [np.zeros(0, np.uint32)], []
             for first, last in slices(offsets):
@@ -184,10 +180,17 @@ def _encode(path: str):
 def _decode(path: str):
     def run(batches):
         model, _ = _model(path)
-        for b in batches:
+        pieces = np.frombuffer(b"".join(model.bytes), np.uint8)
+        begin = np.cumsum([0, *map(len, model.bytes)])
+        for b in small(batches):
             lists = b.column(0)
-            flat, ends = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-            texts = [model.decode(flat[a:c].tolist()) for a, c in zip(ends[:-1], ends[1:])]
+            flat = lists.flatten().to_numpy()
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+            size = begin[flat + 1] - begin[flat]
+            # bytes of all pieces one after the other, cut at the documents
+            to = np.concatenate([[0], np.cumsum(size)])
+            body = pieces[np.repeat(begin[flat] - to[:-1], size) + np.arange(to[-1])].tobytes()
+            texts = [body[a + 1:c].decode("utf-8", "replace") for a, c in zip(to[ends[:-1]], to[ends[1:]])]
             yield pa.RecordBatch.from_arrays(
                 [*b.columns[1:], pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))],
                 [*b.schema.names[1:], "decoded"])
@@ -199,7 +202,7 @@ def _fields(df: DataFrame, columns: list[str]) -> str:
 
 
 def _apply(df: DataFrame, source: str, keep: list[str], fn, out: str) -> DataFrame:
-    done = in_small_batches(df).select(source, *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]).mapInArrow(fn, _fields(df, keep) + out)
+    done = df.select(source, *[F.col(c).alias(f"_{i}") for i, c in enumerate(keep)]).mapInArrow(fn, _fields(df, keep) + out)
     return done.select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(keep)], out.split()[0])
 
 

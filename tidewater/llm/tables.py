@@ -21,18 +21,6 @@ def small(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield b.slice(first, BATCH_ROWS)
 
 
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """The same table, after limiting the rows that Spark hands to Python at once.
-
-    Whole texts are long: Spark's usual batch of ten thousand would fill a worker's memory. A lower
-    limit that the session already has stays.
-    """
-    conf, key = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(conf.get(key)) <= BATCH_ROWS:
-        conf.set(key, str(BATCH_ROWS))
-    return docs
-
-
 def fold(doc_id: Column, parts: int) -> Column:
     """Stable fold of a document: CRC-32 of its id as text, modulo ``parts`` (a null id is in fold 0)."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(parts)), F.lit(0)).cast("int")

@@ -76,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 
     ``rules`` are pairs like ("example.org/en/", "allow"); the verdict is allow or block. score is the
     difference of the two models per character, minus the threshold: the method blocks below 0. It is
-    0, which allows, when the rules leave one of the two models without examples. A null URL and one
+    0, which allows, when the rules allow or block no URL at all, so that one of the models has no examples. A null URL and one
     without ``://`` have an empty host and path and are judged as an empty text. Few rules are expected
     (they become one expression); columns other than page_id and url are ignored.
     """
@@ -87,18 +87,23 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
                                "template": F.regexp_replace(F.concat("host", "path"), "[0-9]+", "0")})
     templates = saved(parts.groupBy("template").agg(
         F.min(F.col("by_rule") == "allow").alias("accepted")), "url_templates")
-    held = F.pmod(F.xxhash64("template"), F.lit(FOLDS)) == 0
+    # a fifth is held out, and at least one template of each kind; a kind's only template does both jobs
+    place = F.xxhash64("template")
+    firsts = {r["accepted"]: r for r in templates.filter("accepted is not null").groupBy("accepted").agg(
+        F.min(place).alias("first"), F.count("*").alias("n")).collect()}
+    held = (F.pmod(place, F.lit(FOLDS)) == 0) | place.isin([r["first"] for r in firsts.values()])
+    alone = F.col("accepted").isin([k for k, r in firsts.items() if r["n"] == 1])
     grams = _grams(templates).distinct()
-    ratios = saved(_ratios(templates.filter(F.col("accepted").isNotNull() & ~held), grams), "url_ratios")
+    ratios = saved(_ratios(templates.filter(F.col("accepted").isNotNull() & (~held | alone)), grams), "url_ratios")
     scores = saved(_grams(templates, "template", "accepted").join(ratios, "gram").groupBy("template", "accepted").agg(
         F.avg("ratio").alias("score")), "url_scores")
-    # where the two kinds overlap equally, measured in their own deviations
+    # where the two kinds overlap equally, measured in their own deviations; few examples count as a quarter of the gap apart
     kinds = {r["accepted"]: r for r in scores.filter(held & F.col("accepted").isNotNull()).groupBy("accepted").agg(
-        F.avg("score").alias("mean"), F.stddev_pop("score").alias("dev")).collect()}
+        F.avg("score").alias("mean"), F.stddev_pop("score").alias("dev"), F.count("*").alias("n")).collect()}
     if len(kinds) == 2:
-        yes, no = kinds[True], kinds[False]
-        spread = yes["dev"] + no["dev"]
-        cut = (yes["mean"] * no["dev"] + no["mean"] * yes["dev"]) / spread if spread else (yes["mean"] + no["mean"]) / 2
+        gap = abs(kinds[True]["mean"] - kinds[False]["mean"]) + 1e-9
+        yes, no = ((kinds[k]["n"] * kinds[k]["dev"] + gap / 2) / (kinds[k]["n"] + 2) for k in (True, False))
+        cut = (kinds[True]["mean"] * no + kinds[False]["mean"] * yes) / (yes + no)
         score = F.col("score") - cut
     else:
         score = F.lit(0.0)
