@@ -120,7 +120,7 @@ def test_languages_of_unseen_texts(make_docs):
 def test_co_trained_views_tell_junk_from_prose(make_docs):
     texts = [text() if i % 3 else "BUY!! " * 50 + text(words=5).upper() for i in range(150)]
     docs = make_docs(texts).withColumn("good", (F.col("doc_id") % 3 != 0).cast("int"))
-    model = quality_views.learn_quality(docs.filter("doc_id < 90"), docs.filter("doc_id >= 90"))
+    model = quality_views.learn_quality(docs, docs.filter("doc_id < 90").select("doc_id", "good"))
     rows = quality_views.score_quality(docs.filter("doc_id >= 90"), model, ["doc_id"]).collect()
     assert all((r["score"] > 0.5) == (r["doc_id"] % 3 != 0) for r in rows)
     assert quality_views.score_quality(make_docs(ODD), model, ["doc_id"]).count() == len(ODD)
@@ -206,8 +206,9 @@ def test_models_learn_from_copies_of_one_text(spark, make_docs):
     for docs in (copies, same_row):
         model = language.learn_languages(docs)
         assert language.identify_language(docs.limit(1), model, ["doc_id"]).first()["lang_pred"] == "en"
-    labelled = make_docs([text("en"), "BUY NOW"] * 5000).withColumn("good", ((F.col("doc_id") + 1) % 2).cast("int"))
-    scores = quality_views.score_quality(labelled.limit(2), quality_views.learn_quality(labelled, copies), ["doc_id"]).orderBy("doc_id").collect()
+    both = make_docs([text("en"), "BUY NOW"] * 5000 + ["only one text"] * 20000)
+    labels = both.filter("doc_id < 10000").select("doc_id", ((F.col("doc_id") + 1) % 2).cast("int").alias("good"))
+    scores = quality_views.score_quality(both.limit(2), quality_views.learn_quality(both, labels), ["doc_id"]).orderBy("doc_id").collect()
     assert scores[0]["score"] > 0.5 > scores[1]["score"]
 
 

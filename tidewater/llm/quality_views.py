@@ -125,22 +125,14 @@ def _collected(batches):
         yield pa.RecordBatch.from_arrays([good, pa.array([r.tobytes() for p in parts for r in p], pa.binary())], ["good", "x"])
 
 
-def _features(rows: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of at most ``most`` rows (text, source, lang, good)."""
-    found = rows.select("text", "source", "lang", "good").limit(most).mapInArrow(_collected, "good int, x binary").collect()
+def _features(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Features and labels of the documents that a small table (doc_id, good) names."""
+    rows = docs.join(F.broadcast(labels), "doc_id").dropDuplicates(["doc_id"])
+    found = rows.select("text", "source", "lang", "good").mapInArrow(_collected, "good int, x binary").collect()
     x = np.frombuffer(b"".join(r["x"] for r in found), np.float16).reshape(len(found), CONTENT + PAGE).astype(np.float32)
     return x, np.array([r["good"] for r in found], np.float32)
 
 
-def _sample(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of about ``size`` rows, chosen by a hash of id and text."""
-    n = rows.count()
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    x, y = _features(rows.filter(chance <= min(1.0, size / max(n, 1))), 2 * size)
-    # rows that are all alike share one hash and may all miss the sample
-    return (x, y) if len(y) else _features(rows, 2 * size)
-
-
 def _surest(scored: DataFrame, mine: str, most: int) -> DataFrame:
     """(doc_id, good): documents that one view is surest of, at most ``most`` bad ones and four times as many good ones.
 
@@ -154,37 +146,37 @@ def _surest(scored: DataFrame, mine: str, most: int) -> DataFrame:
     return sides[0].unionByName(sides[1])
 
 
-def learn_quality(labelled: DataFrame, unlabelled: DataFrame, size: int = LABELLED, rounds: int = ROUNDS) -> QualityModel:
-    """Co-train on ``labelled`` (doc_id, text, source, lang, good 0/1) and ``unlabelled`` (without good).
+def learn_quality(docs: DataFrame, labels: DataFrame, size: int = LABELLED, rounds: int = ROUNDS) -> QualityModel:
+    """Co-train on ``docs`` (doc_id, text, source, lang), some of which ``labels`` (doc_id, good 0/1) covers.
 
-    The views are fitted on about ``size`` labelled rows, of which a quarter is kept for calibration, and
-    on up to half as many from the unlabelled ones, which take part in every round with all their rows. With
-    labels of one kind only, or none, every document counts as good.
+    The views are fitted on about ``size`` labelled documents, chosen by a hash of the id, of which a quarter
+    is kept for calibration, and on up to half as many of the others, all of which are scored in every round.
+    Texts are never shuffled: joins see ids only, or a few thousand documents. With labels of one kind only,
+    or none, every document counts as good.
     """
-    x, y = _sample(labelled.filter("good is not null"), size)
+    docs = docs.select("doc_id", "text", "source", "lang")
+    known = saved(labels.filter("good is not null").select("doc_id", F.col("good").cast("int").alias("good"))
+                  .dropDuplicates(["doc_id"]).join(docs.select("doc_id"), "doc_id", "left_semi"), "quality_labels")
+    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    x, y = _features(docs, known.filter(chance <= min(1.0, size / max(known.count(), 1))).limit(2 * size))
     if len(y) < 8 or y.min() == y.max():
         return QualityModel(np.zeros(CONTENT + 1, np.float32), np.zeros(PAGE + 1, np.float32), np.array([1, 3.0, 1, 3.0]))
-    unlabelled = unlabelled.select("doc_id", "text", "source", "lang")
     kept = np.arange(len(y)) % 4 == 0
     parts = [slice(0, CONTENT), slice(CONTENT, None)]
     learnt = [[x[~kept], y[~kept]] for _ in parts]
-    used = None
+    used = known.select("doc_id")
     for r in range(rounds + 1):
         w = [_fit(lx[:, part], ly, _balanced(ly)) for part, (lx, ly) in zip(parts, learnt)]
         if r == rounds:
             break
         raw = QualityModel(w[0], w[1], np.array([1, 0.0, 1, 0.0]))
-        scored = saved(unlabelled.select("doc_id", _log_odds(unlabelled, raw).alias("z")).select("doc_id", "z.*"), "quality_round")
-        free = scored if used is None else scored.join(used, "doc_id", "left_anti")
+        scored = saved(docs.select("doc_id", _log_odds(docs, raw).alias("z")).select("doc_id", "z.*"), "quality_round")
+        free = scored.join(used, "doc_id", "left_anti")
         few = max(1, size // (20 * rounds * 5))
         chosen = [saved(_surest(free, mine, few), "quality_chosen") for mine in ("content", "page")]
         for picked, other in zip(chosen, (1, 0)):
-            # a few hundred ids at most
-            rows = unlabelled.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
-            ux, uy = _features(rows, 5 * few)
-            learnt[other] = [np.concatenate([learnt[other][0], ux]), np.concatenate([learnt[other][1], uy])]
-        ids = chosen[0].select("doc_id").unionByName(chosen[1].select("doc_id"))
-        used = ids if used is None else used.unionByName(ids)
+            learnt[other] = [np.concatenate(both) for both in zip(learnt[other], _features(docs, picked))]
+            used = used.unionByName(picked.select("doc_id"))
     scale = [v for part, v_w in zip(parts, w) for v in _calibrate(x[kept][:, part] @ v_w[:-1] + v_w[-1], y[kept])]
     return QualityModel(w[0], w[1], np.array(scale))
 

@@ -66,9 +66,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality_views.QualityModel:
     """Quality views learned from the documents that ``labels`` (doc_id, quality 0/1) covers, and the others."""
-    good = labels.groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
-    both = docs.select("doc_id", "text", "source", "lang").join(good, "doc_id", "left")
-    return quality_views.learn_quality(both.filter("good is not null"), both.filter("good is null"))
+    return quality_views.learn_quality(docs, labels.groupBy("doc_id").agg(F.min("quality").alias("good")))
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
