@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tidewater.functions.columns import ANTIMERIDIAN, GALAPAGOS, MEXICAN_PACIFIC
 from tidewater.plans import effort as eff
-from tidewater.plans import quality, raster, sketches
+from tidewater.plans import quality, raster, sketches, trips
 from tidewater.plans import vessels as ves
 from tidewater.plans import protection as prot
 from tidewater.plans import zones as zon
@@ -97,6 +97,14 @@ def flag_state_yearly_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eff.flag_state_yearly_effort(_effort(spark, tables_dir))
 
 
+def vessel_distance_travelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trips.vessel_distance_travelled(_effort(spark, tables_dir))
+
+
+def vessel_trips(spark: SparkSession, tables_dir: str, gap: int = trips.TRIP_GAP) -> DataFrame:
+    return trips.vessel_trips(_effort(spark, tables_dir), gap)
+
+
 # ---------------------------------------------------------------- rasters
 
 def annual_effort_raster(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
@@ -234,8 +242,16 @@ def _zones(spark: SparkSession, tables_dir: str, with_geom: bool = False) -> Dat
     return z if with_geom else z.drop("geom")
 
 
-def eez_ecoregion_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _zones(spark, tables_dir, True).drop("eco_fid")
+def _in_regions(spark: SparkSession, tables_dir: str, zones: DataFrame, regions: list[str] | None) -> DataFrame:
+    """Zones of the countries that carry one of the region labels; all zones without labels."""
+    if regions is None:
+        return zones
+    countries = table(spark, tables_dir, "country_regions").filter(F.col("epi_regions").isin(list(regions)))
+    return zones.join(countries.select(F.col("iso3v10").alias("iso3")), "iso3", "left_semi")
+
+
+def eez_ecoregion_zones(spark: SparkSession, tables_dir: str, regions: list[str] | None = None) -> DataFrame:
+    return _in_regions(spark, tables_dir, _zones(spark, tables_dir, True), regions).drop("eco_fid")
 
 
 def eez_realm_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,18 +291,18 @@ def mpa_effort_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zon.mpa_effort_by_year(_effort(spark, tables_dir), table(spark, tables_dir, "mpa_polygons"))
 
 
-def protected_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prot.protected_polygons(table(spark, tables_dir, "mpa_polygons"))
+def protected_polygons(spark: SparkSession, tables_dir: str, countries: list[str] | None = None) -> DataFrame:
+    return prot.protected_polygons(table(spark, tables_dir, "mpa_polygons"), countries)
 
 
 def repaired_mpa_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prot.repaired_mpa_areas(table(spark, tables_dir, "mpa_polygons"))
 
 
-def mpa_part_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mpa_part_centroids(spark: SparkSession, tables_dir: str, ids: list[int] | None = None) -> DataFrame:
     """Piece areas and centroids, saved as a table for later jobs and read back."""
     path = run_dir(spark, "mpa_part_centroids")
-    prot.mpa_part_centroids(table(spark, tables_dir, "mpa_polygons")).write.mode("overwrite").parquet(path)
+    prot.mpa_part_centroids(table(spark, tables_dir, "mpa_polygons"), ids).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -300,8 +316,8 @@ def dissolved_protection(spark: SparkSession, tables_dir: str, keys: tuple[str,
     return prot.dissolved_protection(table(spark, tables_dir, "mpa_polygons"), keys)
 
 
-def protected_discs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prot.protected_discs(table(spark, tables_dir, "mpa_points"))
+def protected_discs(spark: SparkSession, tables_dir: str, countries: list[str] | None = None) -> DataFrame:
+    return prot.protected_discs(table(spark, tables_dir, "mpa_points"), countries)
 
 
 def disc_area_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -355,27 +371,22 @@ def coverage_by_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REALM_PRESET = None  # first realm of the layer in text order when not given
-REGIONAL_CODES = ["QAA"]
+REGIONAL_CODES = ("QAA",)
 
 
 def _master(spark: SparkSession, tables_dir: str, regions: list[str] | None = None) -> DataFrame:
-    zones = _zones(spark, tables_dir, with_geom=True)
-    countries = mst.chosen_countries(table(spark, tables_dir, "country_regions"), regions)
-    if countries is not None:
-        zones = zones.filter(F.col("iso3").isin(countries))
-    zonal = zonal_effort(spark, tables_dir)
-    cov = coverage_by_overlay(spark, tables_dir)
-    return mst.zone_master(zones, zonal, cov)
+    zones = _in_regions(spark, tables_dir, _zones(spark, tables_dir, with_geom=True), regions)
+    return mst.zone_master(zones, zonal_effort(spark, tables_dir), coverage_by_overlay(spark, tables_dir))
 
 
 MASTER_COLUMNS = ["iso3", "eez_ecoregion", "realm", "province", "ecoregion", "area_km2", "hours",
                   "total_protected", "norm_hours", "percent_protected"]
 
 
-def zone_master(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The master table, saved with its zone geometry and read back."""
+def zone_master(spark: SparkSession, tables_dir: str, regions: list[str] | None = None) -> DataFrame:
+    """The master table, for all countries or those of some region labels, saved with its zone geometry and read back."""
     path = run_dir(spark, "zone_master")
-    _master(spark, tables_dir).write.mode("overwrite").parquet(path)
+    _master(spark, tables_dir, regions).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*MASTER_COLUMNS)
 
 
@@ -409,11 +420,11 @@ def mpa_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mst.mpa_overlap_pairs(table(spark, tables_dir, "mpa_polygons"))
 
 
-def realm_profile(spark: SparkSession, tables_dir: str, realm: str | None = None) -> DataFrame:
+def realm_profile(spark: SparkSession, tables_dir: str, realm: str | None = None, ids: list[int] | None = None) -> DataFrame:
     eco = table(spark, tables_dir, "ecoregions")
     if realm is None:
         realm = eco.select(F.min("realm")).first()[0]
-    return mst.realm_profile(_effort(spark, tables_dir), eco, table(spark, tables_dir, "mpa_polygons"), realm)
+    return mst.realm_profile(_effort(spark, tables_dir), eco, table(spark, tables_dir, "mpa_polygons"), realm, ids)
 
 
 def realm_profiles(spark: SparkSession, tables_dir: str, ids: list[int] | None = None) -> DataFrame:
@@ -438,17 +449,21 @@ def eez_islands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lay.eez_islands(table(spark, tables_dir, "eez"))
 
 
-def world_coastline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def world_coastline(spark: SparkSession, tables_dir: str, keep: list[str] | None = None) -> DataFrame:
     """Normalised land outlines written as a layer (with CRS) replacing the previous one."""
     from tidewater.sources.sinks import write_layer
     path = os.path.join(work_dir(spark), "layers", "world_coastline")
-    write_layer(lay.world_coastline(table(spark, tables_dir, "countries")), path)
+    write_layer(lay.world_coastline(table(spark, tables_dir, "countries"), keep), path)
     return spark.read.parquet(path)
 
 
-def regional_eez_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lay.regional_eez_layer(table(spark, tables_dir, "eez"), table(spark, tables_dir, "countries"),
-                                  REGIONAL_CODES)
+def regional_eez_layer(spark: SparkSession, tables_dir: str, countries: tuple[str, ...] = REGIONAL_CODES) -> DataFrame:
+    return lay.regional_eez_layer(table(spark, tables_dir, "eez"), table(spark, tables_dir, "countries"), list(countries))
+
+
+def regional_land_outlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The land of each region's countries as one outline, for regional maps."""
+    return lay.regional_land_outlines(table(spark, tables_dir, "countries"), table(spark, tables_dir, "country_regions"))
 
 
 def catch_share_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
