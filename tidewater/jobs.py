@@ -235,10 +235,14 @@ def _saved(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _ecoregions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zon.merged_ecoregions(table(spark, tables_dir, "ecoregions"))
+
+
 def _zones(spark: SparkSession, tables_dir: str, with_geom: bool = False) -> DataFrame:
     """Zones with their shapes; reading without ``geom`` prunes that column at the scan."""
     z = _saved(spark, tables_dir, "zones", lambda: zon.build_zones(
-        table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"), with_geom=True))
+        table(spark, tables_dir, "eez"), _ecoregions(spark, tables_dir), with_geom=True))
     return z if with_geom else z.drop("geom")
 
 
@@ -269,14 +273,18 @@ def cell_zone_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zonal_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _zonal_effort(spark, tables_dir).drop("eco_fid")
+
+
+def _zonal_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved(spark, tables_dir, "zonal_effort", lambda: zon.zonal_effort(
-        _effort(spark, tables_dir), table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
+        _effort(spark, tables_dir), table(spark, tables_dir, "eez"), _ecoregions(spark, tables_dir),
         _zones(spark, tables_dir)))
 
 
 def zone_monthly_effort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zon.zone_monthly_effort(_effort(spark, tables_dir), table(spark, tables_dir, "eez"),
-                                   table(spark, tables_dir, "ecoregions"), _zones(spark, tables_dir))
+                                   _ecoregions(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def eez_effort_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -337,9 +345,9 @@ def _centroid_coverage(spark: SparkSession, tables_dir: str, level: str) -> Data
     zones = _zones(spark, tables_dir)
     if level == "realm":
         zones = _saved(spark, tables_dir, "realm_zones", lambda: zon.build_realm_zones(
-            table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"), with_geom=True)).drop("geom")
+            table(spark, tables_dir, "eez"), _ecoregions(spark, tables_dir), with_geom=True)).drop("geom")
     return prot.coverage_by_centroid(_catalog(spark, tables_dir), table(spark, tables_dir, "eez"),
-                                     table(spark, tables_dir, "ecoregions"), zones, level)
+                                     _ecoregions(spark, tables_dir), zones, level)
 
 
 def coverage_by_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,10 +369,14 @@ def unassigned_mpas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def coverage_by_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _coverage(spark, tables_dir).drop("eco_fid")
+
+
+def _coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved(spark, tables_dir, "coverage_by_overlay", lambda: prot.coverage_by_overlay(
         table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points"),
-        table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
-        _zones(spark, tables_dir)).drop("eco_fid"))
+        table(spark, tables_dir, "eez"), _ecoregions(spark, tables_dir),
+        _zones(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- master table and follow-ups
@@ -376,7 +388,7 @@ REGIONAL_CODES = ("QAA",)
 
 def _master(spark: SparkSession, tables_dir: str, regions: list[str] | None = None) -> DataFrame:
     zones = _in_regions(spark, tables_dir, _zones(spark, tables_dir, with_geom=True), regions)
-    return mst.zone_master(zones, zonal_effort(spark, tables_dir), coverage_by_overlay(spark, tables_dir))
+    return mst.zone_master(zones, _zonal_effort(spark, tables_dir), _coverage(spark, tables_dir))
 
 
 MASTER_COLUMNS = ["iso3", "eez_ecoregion", "realm", "province", "ecoregion", "area_km2", "hours",
@@ -399,10 +411,10 @@ def regional_zone_master(spark: SparkSession, tables_dir: str, region: str = "La
         F.col("iso3v10").alias("iso3"))
     zones = _zones(spark, tables_dir, with_geom=True).join(countries, "iso3", "left_semi")
     own = [table(spark, tables_dir, t).join(countries, "iso3", "left_semi") for t in ("mpa_polygons", "mpa_points")]
-    coverage = prot.coverage_by_overlay(*own, table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"),
+    coverage = prot.coverage_by_overlay(*own, table(spark, tables_dir, "eez"), _ecoregions(spark, tables_dir),
                                         zones.drop("geom"))
     path = run_dir(spark, "regional_zone_master")
-    mst.zone_master(zones, zonal_effort(spark, tables_dir), coverage).write.parquet(path)
+    mst.zone_master(zones, _zonal_effort(spark, tables_dir), coverage).write.parquet(path)
     return spark.read.parquet(path).select(*MASTER_COLUMNS)
 
 
@@ -413,7 +425,7 @@ def protection_quadrants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def protected_union_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mst.protected_union_coverage(
         table(spark, tables_dir, "mpa_polygons"), table(spark, tables_dir, "mpa_points"),
-        table(spark, tables_dir, "eez"), table(spark, tables_dir, "ecoregions"), _zones(spark, tables_dir))
+        table(spark, tables_dir, "eez"), _ecoregions(spark, tables_dir), _zones(spark, tables_dir))
 
 
 def mpa_overlap_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -482,6 +494,13 @@ def simplified_eez(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lay.simplify_layer(table(spark, tables_dir, "eez"), 0.1)
 
 
+def simplified_zones(spark: SparkSession, tables_dir: str, tolerance: float = 0.1) -> DataFrame:
+    """Zones cut from lighter outlines, with the area of the full ones, to judge the simplification."""
+    eco = table(spark, tables_dir, "ecoregions")
+    return saved(zon.simplified_zones(table(spark, tables_dir, "eez"), eco, zon.build_zones(
+        table(spark, tables_dir, "eez"), eco, with_geom=False), tolerance), "simplified_zones")
+
+
 def disc_area_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     audit = prot.disc_area_audit(table(spark, tables_dir, "mpa_points"))
     long = audit.select("rep_area", "disc_area").unpivot([], ["rep_area", "disc_area"], "var", "value")

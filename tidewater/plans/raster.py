@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.sources.effort import usable_effort
+from tidewater.sources.effort import effort_of_year
 from tidewater.sources.sinks import WGS84
 
 NODATA = -3.4e38
@@ -25,13 +25,13 @@ TILE = 256
 
 def annual_cells(effort: DataFrame, year: int) -> DataFrame:
     """(lat_bin, lon_bin, value): total hours per cell in ``year``."""
-    rows = usable_effort(effort).filter(F.col("year") == year)
+    rows = effort_of_year(effort, year)
     return rows.groupBy("lat_bin", "lon_bin").agg(F.sum("fishing_hours").alias("value"))
 
 
 def monthly_mean_cells(effort: DataFrame, year: int) -> DataFrame:
     """(lat_bin, lon_bin, value): mean of a cell's monthly totals over months it has rows."""
-    rows = usable_effort(effort).filter(F.col("year") == year)
+    rows = effort_of_year(effort, year)
     monthly = rows.groupBy("lat_bin", "lon_bin", "month").agg(F.sum("fishing_hours").alias("total"))
     return monthly.groupBy("lat_bin", "lon_bin").agg(F.avg("total").alias("value"))
 

@@ -22,6 +22,7 @@ from tidewater.operators.contains import contains_sql, grid_cells, points_in_pol
 from tidewater.operators.edges import edges, polygon_id, rings
 from tidewater.operators.overlay import box_pairs, clip_rings_to_boxes, pair_overlay
 from tidewater.operators.regions import dissolve
+from tidewater.operators.simplify import simplified_rings
 from tidewater.plans.effort import positive_cell_means
 from tidewater.sources.effort import usable_effort
 
@@ -33,12 +34,23 @@ def ring_boxes(ring_rows: DataFrame) -> DataFrame:
                                   "miny": F.array_min(ys), "maxy": F.array_max(ys)})
 
 
-def country_rings(eez: DataFrame) -> DataFrame:
-    r = rings(eez.filter(F.col("iso_ter1").isNotNull()), ["fid", "iso_ter1"])
+def country_rings(eez: DataFrame, tolerance: float | None = None) -> DataFrame:
+    """Rings of every country's rows; with a tolerance in degrees, those of the simplified outlines."""
+    layer = eez.filter(F.col("iso_ter1").isNotNull())
+    r = rings(layer, ["fid", "iso_ter1"])
+    if tolerance is not None:
+        r = simplified_rings(layer, tolerance).join(layer.select("fid", "iso_ter1"), "fid")
     return ring_boxes(r.select(F.col("iso_ter1").alias("iso3"), "fid", "polygon", "ring", "verts",
                                polygon_id("fid", "polygon").alias("operand")))
 
 
+def merged_ecoregions(ecoregions: DataFrame) -> DataFrame:
+    """One row per ecoregion: rows alike in realm, province and name become one, under their smallest fid."""
+    return ecoregions.groupBy("realm", "province", "ecoregion").agg(
+        F.min("fid").alias("fid"), F.flatten(F.collect_list("geom.parts")).alias("parts")).select(
+        "fid", "ecoregion", "province", "realm", F.struct(F.lit("MULTIPOLYGON").alias("kind"), "parts").alias("geom"))
+
+
 def eco_rings(ecoregions: DataFrame, group: str = "fid") -> DataFrame:
     r = rings(ecoregions, ["fid", "realm"])
     return ring_boxes(r.select(F.col(group).alias("group"), "fid", "polygon", "ring", "verts",
@@ -90,6 +102,21 @@ def build_zones(eez: DataFrame, ecoregions: DataFrame, countries: list[str] | No
     return out
 
 
+def simplified_zones(eez: DataFrame, ecoregions: DataFrame, zones: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Zones cut from simplified economic zone outlines, beside the area that the full outlines give.
+
+    ``zones`` are those of the full outlines. A zone that only one of the two layers has keeps its row,
+    with an area of 0 in the other; its shape is NULL where the simplified layer leaves nothing of it.
+    """
+    light = intersect_layers(country_rings(eez, tolerance), "iso3", eco_rings(ecoregions), "group", True).select(
+        F.col("ka").alias("iso3"), F.col("kb").alias("eco_fid"), "area_km2", "geom")
+    full = zones.select("iso3", "eco_fid", F.col("area_km2").alias("full_area_km2"))
+    names = ecoregions.select(F.col("fid").alias("eco_fid"), "ecoregion")
+    return light.join(full, ["iso3", "eco_fid"], "full").join(names, "eco_fid").select(
+        "iso3", "eco_fid", "ecoregion", F.coalesce("area_km2", F.lit(0.0)).alias("area_km2"),
+        F.coalesce("full_area_km2", F.lit(0.0)).alias("full_area_km2"), "geom")
+
+
 def build_realm_zones(eez: DataFrame, ecoregions: DataFrame, with_geom: bool = True) -> DataFrame:
     z = intersect_layers(country_rings(eez), "iso3", eco_rings(ecoregions, "realm"), "group", with_geom)
     return z.select(F.col("ka").alias("iso3"), F.col("kb").alias("realm"),
@@ -137,7 +164,7 @@ def zonal_effort(effort: DataFrame, eez: DataFrame, ecoregions: DataFrame, zones
         F.sum("mean_fishing_hours").alias("hours"))
     z = zones.select("iso3", "eco_fid", "ecoregion", "eez_ecoregion", "area_km2")
     return (sums.join(z, ["iso3", "eco_fid"])
-            .select("iso3", "ecoregion", "eez_ecoregion", "hours", "area_km2",
+            .select("iso3", "eco_fid", "ecoregion", "eez_ecoregion", "hours", "area_km2",
                     F.try_divide("hours", "area_km2").alias("norm_hours")))
 
 

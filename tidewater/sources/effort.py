@@ -76,6 +76,18 @@ def usable_effort(df: DataFrame, require_mmsi: bool = False) -> DataFrame:
     return out.withColumns({"year": F.year("day"), "month": F.month("day")})
 
 
+def effort_of_year(df: DataFrame, year: int) -> DataFrame:
+    """Usable rows of one year.
+
+    The scan skips what lies outside the year: by the range of the dates in each row group, and by
+    folder where the table is stored by year, like the clean table of the ingest.
+    """
+    rows = df.filter(F.col("date").between(f"{year}-01-01", f"{year}-12-31"))
+    if "year" in df.columns:
+        rows = rows.filter(F.col("year") == year)
+    return usable_effort(rows)
+
+
 def reject_reason(require_mmsi: bool = True) -> Column:
     """Why a typed row is rejected, or NULL when it is accepted."""
     lat, lon = F.col("lat_bin"), F.col("lon_bin")
