@@ -77,12 +77,12 @@ def _compare_block(percent: int):
     """Count shared shingles of every query with every member of one block."""
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        rep, query, copies = (table.column(c).to_numpy() for c in ("rep", "query", "copies"))
+        rep, member, query, copies = (table.column(c).to_numpy() for c in ("rep", "member", "query", "copies"))
         lists = table.column("tokens").chunk(0)
         flat = lists.flatten().to_numpy()
         at = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
         size = np.diff(at)
-        mem, qry = np.flatnonzero(~query), np.flatnonzero(query)
+        mem, qry = np.flatnonzero(member), np.flatnonzero(query)
         tokens = np.concatenate([flat[at[m]:at[m + 1]] for m in mem]) if len(mem) else flat[:0]
         owner = np.repeat(np.arange(len(mem)), size[mem])
         order = np.argsort(tokens, kind="stable")
@@ -124,8 +124,9 @@ def shingle_join(docs: DataFrame, size: int, percent: int) -> DataFrame:
     key = ["n", "fp1", "fp2"]
     classes = saved(sig.filter("n > 0").groupBy(*key).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")),
                     "shingle_classes")
-    first = sig.filter("n > 0").groupBy(*key).agg(F.min_by("head", "doc_id").alias("head"), F.min("doc_id").alias("rep"))
-    heads = first.select("rep", F.col("n").cast("int").alias("n"), F.explode("head").alias("token"))
+    # id and head in one struct: both uses of the heads below then need the same columns and share one shuffle
+    first = sig.filter("n > 0").groupBy(*key).agg(F.min_by(F.struct("doc_id", "head"), "doc_id").alias("first"))
+    heads = first.select(F.col("first.doc_id").alias("rep"), F.col("n").cast("int").alias("n"), F.explode("first.head").alias("token"))
     shared = heads.groupBy("token").agg(F.count("*").cast("int").alias("df")).filter("df > 1")
     postings = heads.join(shared, "token")
     own = W.partitionBy("rep")
@@ -148,17 +149,22 @@ def shingle_join(docs: DataFrame, size: int, percent: int) -> DataFrame:
     sets = saved(texts.dropDuplicates(["doc_id"]).mapInArrow(_full_sets(size), "rep long, tokens array<long>"),
                  "shingle_sets")
 
+    # only groups of several blocks are listed; every member opens its own group, so each group has queries
     room = (members.groupBy("grp").agg(F.ceil(F.count("*") / MEMBERS).cast("int").alias("mb"))
-            .join(opened.groupBy("grp").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("qb")), "grp"))
-    m = members.join(room, "grp").select(
-        "grp", "rep", F.lit(False).alias("query"), F.pmod(F.xxhash64("rep"), "mb").cast("int").alias("mb"),
-        F.explode(F.sequence(F.lit(0), F.col("qb") - 1)).alias("qb"))
-    q = opened.join(room, "grp").select(
-        "grp", "rep", F.lit(True).alias("query"), F.explode(F.sequence(F.lit(0), F.col("mb") - 1)).alias("mb"),
-        F.pmod(F.xxhash64("rep", F.lit(1)), "qb").cast("int").alias("qb"))
-    found = saved(m.unionByName(q).join(classes.select("rep", "copies"), "rep").join(sets, "rep")
-                  .groupBy("grp", "mb", "qb").applyInArrow(_compare_block(percent), "src long, dst long, links long"),
-                  "shingle_links")
+            .join(opened.groupBy("grp").agg(F.ceil(F.count("*") / QUERIES).cast("int").alias("qb")), "grp")
+            .filter("mb > 1 or qb > 1"))
+    mb, qb = F.coalesce("mb", F.lit(1)), F.coalesce("qb", F.lit(1))
+    m = members.join(room, "grp", "left").select(
+        "grp", "rep", F.lit(True).alias("member"), F.lit(False).alias("query"), F.pmod(F.xxhash64("rep"), mb).cast("int").alias("mb"),
+        F.explode(F.sequence(F.lit(0), qb - 1)).alias("qb"))
+    q = opened.join(room, "grp", "left").select(
+        "grp", "rep", F.lit(False).alias("member"), F.lit(True).alias("query"), F.explode(F.sequence(F.lit(0), mb - 1)).alias("mb"),
+        F.pmod(F.xxhash64("rep", F.lit(1)), qb).cast("int").alias("qb"))
+    # a document that is member and query of a block is sent there once
+    block = ["grp", "mb", "qb"]
+    roles = m.unionByName(q).groupBy(*block, "rep").agg(F.bool_or("member").alias("member"), F.bool_or("query").alias("query"))
+    found = saved(roles.join(classes.select("rep", "copies"), "rep").join(sets, "rep")
+                  .groupBy(*block).applyInArrow(_compare_block(percent), "src long, dst long, links long"), "shingle_links")
     counts = found.filter("links > 0").groupBy(F.col("src").alias("rep")).agg(F.sum("links").alias("links"))
     parts = connected_components(found).select(F.col("node").alias("rep"), "component")
     labelled = classes.join(counts, "rep", "left").join(parts, "rep", "left").select(
