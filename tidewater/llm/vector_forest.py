@@ -2,7 +2,8 @@
 
 Every tree splits the vectors again and again at the median along a random
 direction. Vectors close to a split go to both sides (spill), so near
-neighbours seldom part. Splits are fitted on a bounded sample; every vector is then
+neighbours seldom part. The upper splits are fitted on a bounded sample, those below by one pass
+over all vectors for each level, so leaves keep their size as the table grows. Every vector is then
 sent down every tree. Vectors that share a leaf are compared exactly, in blocks
 of bounded size. A pair that shares several leaves counts only in the first,
 so link counts are exact for all pairs found, and no pair is ever written:
@@ -51,13 +52,24 @@ class Forest:
             leaves.append(node + t * (2 * len(cuts) + 2))
         return np.concatenate(rows), np.concatenate(leaves)
 
+    def nodes(self, x: np.ndarray, tree: int) -> np.ndarray:
+        """The deepest node of a tree that each unit vector belongs to, without spill."""
+        node = np.zeros(len(x), np.int64)
+        for direction in self.directions[tree]:
+            node = 2 * node + np.where(x @ direction > self.cuts[tree][node], 2, 1)
+        return node
+
+
+def _directions(rng: np.random.Generator, trees: int, levels: int, size: int) -> np.ndarray:
+    d = rng.normal(size=(trees, levels, size))
+    return d / np.maximum(np.linalg.norm(d, axis=2, keepdims=True), 1e-12)
+
 
 def fit_forest(sample: np.ndarray, total: int, trees: int = TREES, leaf: int = LEAF, seed: int = 7) -> Forest:
     """Trees deep enough for leaves of about ``leaf`` of ``total`` vectors, as far as the sample can tell medians."""
     depth = max(0, min(math.ceil(math.log2(max(total, 1) / leaf)), int(math.log2(max(len(sample), 32) / 32))))
     size, rng = sample.shape[1], np.random.default_rng(seed)
-    directions = rng.normal(size=(trees, depth, size))
-    directions /= np.maximum(np.linalg.norm(directions, axis=2, keepdims=True), 1e-12)
+    directions = _directions(rng, trees, depth, size)
     cuts = np.zeros((trees, 2 ** depth - 1))
     for t in range(trees):
         node = np.zeros(len(sample), np.int64)
@@ -82,6 +94,40 @@ def _unit(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     return np.array(at, np.int64), np.array([len(u) for u in unit], np.int64), unit
 
 
+def _along(shared, directions: np.ndarray):
+    """Node of every vector in every tree, and how far it lies along the tree's next direction."""
+    def run(batches):
+        forest = shared.value
+        for b in batches:
+            _, size, unit = _unit(b.column(0))
+            fitted = [u for u, n in zip(unit, size) if n == forest.size]
+            if fitted:
+                x = np.stack(fitted)
+                for t, direction in enumerate(directions[:, 0]):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(x), t)), pa.array(forest.nodes(x, t)), pa.array(x @ direction)],
+                                                     ["tree", "node", "away"])
+    return run
+
+
+def deepen(forest: Forest, vectors: DataFrame, total: int, leaf: int, spill: float) -> Forest:
+    """Split on until leaves hold about ``leaf`` of ``total`` vectors, at the medians of all vectors.
+
+    Only the medians reach the driver, 8 bytes for each leaf and tree. A node whose middle half is
+    narrower than the spill stays whole, since nearly all of it would go to both sides.
+    """
+    while forest.size and leaf << forest.directions.shape[1] < total:
+        trees, level, _ = forest.directions.shape
+        directions = _directions(np.random.default_rng([7, level]), trees, 1, forest.size)
+        middle = vectors.select("embedding").mapInArrow(
+            _along(vectors.sparkSession.sparkContext.broadcast(forest), directions), "tree long, node long, away double").groupBy(
+            "tree", "node").agg(F.percentile_approx("away", [0.25, 0.5, 0.75], 1000).alias("q")).select(
+            "tree", "node", F.when(F.col("q")[2] - F.col("q")[0] > spill, F.col("q")[1]).otherwise(float("inf")).alias("cut")).toPandas()
+        cuts = np.concatenate([forest.cuts, np.zeros((trees, 2 ** level))], axis=1)
+        cuts[middle["tree"], middle["node"]] = middle["cut"]
+        forest = Forest(forest.size, np.concatenate([forest.directions, directions], axis=1), cuts)
+    return forest
+
+
 def _place(shared, spill: float):
     """A row for every vector and leaf, with the vector's other leaves to tell which one counts a pair."""
     def run(batches):
@@ -136,14 +182,15 @@ def _compare(threshold: float):
     return run
 
 
-def similar_vectors(vectors: DataFrame, threshold: float, spill: float = SPILL, fit_rows: int = FIT_ROWS) -> DataFrame:
+def similar_vectors(vectors: DataFrame, threshold: float, spill: float = SPILL, fit_rows: int = FIT_ROWS,
+                    leaf: int = LEAF) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding).
 
     Vectors link when their cosine, in double precision, is ``threshold`` or more. n_links counts the other
     vectors linked directly, component_id is the smallest vec_id reachable by links, itself included, and
     kept marks the one vector that stands for its component. Null, empty and zero vectors, and those with null
-    or non-finite components, link with nothing, nor do vectors of different lengths. The trees are
-    fitted on about ``fit_rows`` vectors; ids must be unique.
+    or non-finite components, link with nothing, nor do vectors of different lengths. The upper splits are
+    fitted on about ``fit_rows`` vectors, and leaves hold about ``leaf``; ids must be unique. Other columns are ignored.
     """
     spark = vectors.sparkSession
     v = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
@@ -154,7 +201,8 @@ def similar_vectors(vectors: DataFrame, threshold: float, spill: float = SPILL,
     sizes = np.bincount([len(s) for s in sample]) if sample else np.zeros(1)
     usual = int(sizes.argmax())
     fit = [s / n for s in sample if len(s) == usual and np.isfinite(n := np.linalg.norm(s)) and n > 0]
-    forest = fit_forest(np.stack(fit) if fit else np.zeros((0, usual)), total)
+    forest = fit_forest(np.stack(fit) if fit else np.zeros((0, usual)), total, leaf=leaf)
+    forest = deepen(forest, whole, total, leaf, spill)
     placed = saved(whole.mapInArrow(_place(spark.sparkContext.broadcast(forest), spill),
                                     "vec_id long, leaf long, leaves array<long>, unit array<double>"), "vector_leaves")
     blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("n"))
