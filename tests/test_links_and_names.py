@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.components import connected_components
 from tidewater.plans.landmass import land_mass_components
-from tidewater.plans.layers import _douglas_peucker, clean_names
+from tidewater.operators.simplify import _douglas_peucker
+from tidewater.plans.layers import clean_names
 from tidewater.plans.protection import coverage_anomalies
 from tidewater.streaming.effort_stream import effort_stream
 

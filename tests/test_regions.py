@@ -91,3 +91,16 @@ def test_site_pieces(spark):
     assert sorted((r[0] or 0, r[1], r[2], round(r[4], 9), round(r[5], 9)) for r in every) == [
         (0, 0, 1, 0.5, 0.5), (1, 0, 1, 4.5, 4.5), (1, 1, 1, 5.5, 5.5), (2, 0, 3, 5.0, 0.75)]
     assert {tuple(r) for r in site_part_centroids(layer, [2, 2, 77]).collect()} == {r for r in every if r[0] == 2}
+
+
+def test_comb_keeps_one_edge_for_each_of_its_own():
+    # made-up comb: every tooth leans over the next ones, so that slabs cut its sides many times
+    teeth = [(0.02 * k + lean, y) for k in range(100) for lean, y in ((0.0, 1.0), (1.0, 4.0))]
+    ring = np.array([*teeth, (4.0, 1.0), (4.0, 0.0), (0.0, 0.0), (0.0, 1.0)])
+    e = P.ring_edges_np(ring[:, 0], ring[:, 1])
+    t = P.overlay(e, np.zeros(len(e), int), np.zeros(len(e), int), P.union_of(0), 1)
+    stretches = P.boundary(t)
+    edges = P.whole_edges(stretches)
+    assert len(edges) <= len(e) < len(stretches) / 10
+    twice = [np.sum(s[:, 0] * s[:, 3] - s[:, 2] * s[:, 1]) for s in (edges, stretches)]
+    assert twice[0] == pytest.approx(twice[1], rel=1e-12)
