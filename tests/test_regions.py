@@ -104,3 +104,21 @@ def test_comb_keeps_one_edge_for_each_of_its_own():
     assert len(edges) <= len(e) < len(stretches) / 10
     twice = [np.sum(s[:, 0] * s[:, 3] - s[:, 2] * s[:, 1]) for s in (edges, stretches)]
     assert twice[0] == pytest.approx(twice[1], rel=1e-12)
+
+
+def test_overlaps_equal_the_plain_kernel(spark, monkeypatch):
+    monkeypatch.setattr(R, "MOST_SHARED", 60)
+    rng = random.Random(8)
+    shapes = [[[star(rng, rng.uniform(-6, 6), rng.uniform(-6, 6), rng.choice([0.5, 3, 9]), 12)] for _ in range(rng.choice([1, 2]))] for _ in range(30)]
+    layer = sites(spark, [(k, "A", s) for k, s in enumerate([*shapes, shapes[3], [[rect(20, 0, 1, 1)]], [[rect(21, 0, 1, 1)]]])])
+    found = {(r["a"], r["b"]): r["area_km2"] for r in R.overlaps(R.polygon_rows(layer, F.col("fid"))).collect()}
+    want = {}
+    for a in range(31):
+        for b in range(a + 1, 31):
+            rings = [(np.array(ring), 2 * k + side, side) for side, s in enumerate((a, b)) for k, p in enumerate([*shapes, shapes[3]][s]) for ring in p]
+            e = [P.ring_edges_np(r[:, 0], r[:, 1]) for r, _, _ in rings]
+            operand, side = (np.repeat([r[k] for r in rings], list(map(len, e))) for k in (1, 2))
+            t = P.overlay(np.vstack(e), operand, side, P.intersection_of(0, 1), 2)
+            if len(t) and t.planar()[0].sum() > 1e-12:
+                want[a, b] = t.areas_km2().sum()
+    assert found == {k: pytest.approx(v, rel=1e-7, abs=1e-6) for k, v in want.items()}
