@@ -122,3 +122,12 @@ def test_overlaps_equal_the_plain_kernel(spark, monkeypatch):
             if len(t) and t.planar()[0].sum() > 1e-12:
                 want[a, b] = t.areas_km2().sum()
     assert found == {k: pytest.approx(v, rel=1e-7, abs=1e-6) for k, v in want.items()}
+
+
+def test_rings_do_not_depend_on_the_order_of_edges():
+    shell, hole = np.array(rect(0, 0, 4, 3), float), np.array(rect(1, 1, 1, 1), float)[::-1]
+    edges = np.vstack([P.ring_edges_np(r[:, 0], r[:, 1]) for r in (shell, hole)])
+    for turn in range(8):
+        [[outer, inner]] = P.link_rings(np.roll(edges, turn, axis=0))
+        assert outer.tolist() == shell.tolist()
+        assert inner.tolist() == [[1, 2], [2, 2], [2, 1], [1, 1], [1, 2]]
