@@ -13,6 +13,7 @@ histogram.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,12 @@ from tidewater.session import saved
 def _encoder(path: str) -> PieceIds:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    return PieceIds(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode(texts):
+        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    return PieceIds(encode)
 
 
 _WORKER: dict[str, PieceIds] = {}
