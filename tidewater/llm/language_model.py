@@ -88,9 +88,9 @@ class ClassModel:
     def log_probability(self, features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Natural logarithm of the probability of each token's class in its context."""
         out = np.empty(len(wanted))
-        for a in range(0, len(wanted), 8 * _BATCH):
-            z = self.scores(features[:, a:a + 8 * _BATCH])
-            k = wanted[a:a + 8 * _BATCH]
+        for a in range(0, len(wanted), _BATCH):
+            z = self.scores(features[:, a:a + _BATCH])
+            k = wanted[a:a + _BATCH]
             out[a:a + len(k)] = z[np.arange(len(k)), k] - np.log(np.exp(z).sum(1))
         return out
 
@@ -121,6 +121,19 @@ def _group_endings(follow: np.ndarray) -> np.ndarray:
     return near
 
 
+def _sums(slots: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different slots in ascending order, and the sum of the rows of each. Most have one row, which is only copied."""
+    order = np.argsort(slots)
+    ordered = slots[order]
+    start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    count = np.diff(np.append(start, len(slots)))
+    sums, several = rows.take(order[start], 0), count > 1
+    if several.any():
+        more = order[np.repeat(several, count)]
+        sums[several] = np.add.reduceat(rows.take(more, 0), np.cumsum(count[several]) - count[several], axis=0)
+    return ordered[start], sums
+
+
 def _updates(shared, rate: float):
     """Changed weight rows after one pass over this task's texts, by adaptive gradient steps; the biases are the last row."""
     def run(batches):
@@ -139,11 +152,10 @@ def _updates(shared, rate: float):
                     seen += 1
                     m.bias -= rate / np.sqrt(seen) * p.mean(0)
                     for one in f:
-                        order = np.argsort(one)
-                        slot, start = np.unique(one[order], return_index=True)
-                        g = np.add.reduceat(p.take(order, 0), start, axis=0)
+                        slot, g = _sums(one, p)
                         squares[slot] += np.einsum("ij,ij->i", g, g) / CLASSES
-                        m.weights[slot] -= g * (rate / 2 / np.sqrt(squares[slot]))[:, None]
+                        g *= (rate / 2 / np.sqrt(squares[slot]))[:, None]
+                        m.weights[slot] = m.weights.take(slot, 0) - g
         change = np.vstack([m.weights - model.weights, m.bias - model.bias]).astype(np.float32)
         slot = np.flatnonzero(change.any(1))
         yield pa.RecordBatch.from_arrays([longs(slot), *map(pa.array, change[slot].T.copy())], ["slot", *_CHANGES])
