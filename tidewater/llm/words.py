@@ -1,7 +1,7 @@
 """Words of many texts at once, as numpy arrays over UTF-8 bytes.
 
 A word is a run of bytes other than space and 0x09-0x0D. Letters A-Z are
-lower-cased first. Texts are walked in slices of about a megabyte so that the
+lower-cased first. Texts are walked in slices of about 256 kB so that the
 temporary arrays stay small whatever the batch holds; a single longer text
 makes one longer slice. Words are named by 64-bit hashes.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 U64 = np.uint64
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
