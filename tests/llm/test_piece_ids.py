@@ -8,6 +8,7 @@ import tracemalloc
 
 import numpy as np
 
+from tidewater.llm.packing import _encoder
 from tidewater.llm.piece_ids import PieceIds
 from tidewater.llm.sentence_pieces import PieceModel
 from tidewater.llm.words import span_hashes
@@ -35,3 +36,14 @@ def test_texts_searched_side_by_side_have_the_ids_of_single_ones():
     model = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     ids, count = model.encode_all(texts)
     assert [x.tolist() for x in np.split(ids, np.cumsum(count)[:-1])] == [model.encode(t) for t in texts]
+
+
+def test_spans_encoded_together_have_the_ids_of_single_ones():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, encode = Tokenizer.from_file(path), _encoder(path).encode
+    # made-up spans, one alone without ids of its own; the last list has control characters like the one between joined spans
+    plain = [f"{a}{i}{b}" for i in range(150) for a, b in (("don't", ",'s"), ("\u0301é", "日本"), ("<|endoftext|>", "..."))] + ["\u200b", "\x00"]
+    for spans in ([], plain, [*plain, "a\x01b", "\x01", "\x01\x01"]):
+        ids, count = encode(spans)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(count)[:-1])][:len(spans)] == [tokenizer.encode(s, add_special_tokens=False).ids for s in spans]

@@ -23,18 +23,33 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidewater.llm.piece_ids import PieceIds
-from tidewater.llm.tables import small
+from tidewater.llm.tables import send_few_rows, small
 from tidewater.llm.words import longs, words
 from tidewater.session import saved
 
 
+JOINED = 256
+_MARK = "\x01"
+
+
 def _encoder(path: str) -> PieceIds:
+    """Ids of spans without white space. Spans go to the tokenizer as long texts, far faster than one by one."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids
 
-    def encode(texts):
+    def encoded(texts):
         ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.uint32, size.sum()), size
+
+    def encode(texts):
+        if len(mark) == 1:
+            flat, _ = encoded([f" {_MARK} ".join([*texts[a:a + JOINED], ""]) for a in range(0, len(texts), JOINED)])
+            ends = np.flatnonzero(flat == mark[0])
+            if len(ends) == len(texts):
+                return np.delete(flat, ends), np.diff(ends, prepend=-1) - 1
+        return encoded(texts)  # some span has the mark itself
 
     return PieceIds(encode)
 
@@ -84,6 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     unsigned 32-bit numbers; part and rank number the pieces of equal length, for ``pack``. A null or
     empty text gives one piece that holds ``end_id`` only.
     """
+    send_few_rows(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
         _cut(tokenizer, end_id, capacity),
         "doc_id long, piece int, start long, length long, ids binary, part int, rank long")
