@@ -38,6 +38,7 @@ PART_DOCS = 4000
 ADD = 0.1
 _END = U64(0x1F83D9ABFB41BD6B)
 _BATCH = 4096
+_FEW = 8
 _CHANGES = [f"c{k}" for k in range(CLASSES)]
 
 
@@ -57,15 +58,18 @@ def tokens(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _features(row: np.ndarray, hashed: np.ndarray) -> np.ndarray:
-    """Four weight rows for every token: the word before, the two before, two back, three back."""
+    """Four weight rows for every token: the word before, two back, three back, the two before together.
+
+    The three rows of a single word are neighbours, so that its gradients can be added up at once.
+    """
     back = []
     for k in (1, 2, 3):
         h = np.zeros(len(hashed), U64)
         same = row[k:] == row[:-k]
         h[k:][same] = hashed[:-k][same]
         back.append(h)
-    keys = [back[0], mix(back[0] * U64(3) + back[1]), back[1], back[2]]
-    return np.stack([(h % U64(SLOTS)).astype(np.int64) + k * SLOTS for k, h in enumerate(keys)])
+    rows = [(h % U64(SLOTS)).astype(np.int64) * 3 + k for k, h in enumerate(back)]
+    return np.stack([*rows, (mix(back[0] * U64(3) + back[1]) % U64(SLOTS)).astype(np.int64) + 3 * SLOTS])
 
 
 @dataclass
@@ -121,41 +125,67 @@ def _group_endings(follow: np.ndarray) -> np.ndarray:
     return near
 
 
-def _sums(slots: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Different slots in ascending order, and the sum of the rows of each. Most have one row, which is only copied."""
-    order = np.argsort(slots)
+def _sums(slots: np.ndarray, rows: np.ndarray, reach: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Different slots in ascending order, and the sum of the rows of each.
+
+    With ``reach``, slot i has the rows from i to i + reach - 1 side by side.
+    Many rows of one slot are added up together. Slots with few rows, which are most, take one more row each in every turn.
+    """
+    order = np.argsort(slots, kind="stable")
     ordered = slots[order]
+    if reach > 1:
+        rows, order = rows.take(order[:, None] + np.arange(reach), 0).reshape(len(slots), -1), np.arange(len(slots))
     start = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
     count = np.diff(np.append(start, len(slots)))
-    sums, several = rows.take(order[start], 0), count > 1
-    if several.any():
-        more = order[np.repeat(several, count)]
-        sums[several] = np.add.reduceat(rows.take(more, 0), np.cumsum(count[several]) - count[several], axis=0)
+    sums, one = rows.take(order[start], 0), np.ones(count.max(), rows.dtype)
+    for k in np.flatnonzero(count > _FEW).tolist():
+        np.dot(one[:count[k]], rows.take(order[start[k]:start[k] + count[k]], 0), out=sums[k])
+    left = np.flatnonzero((count > 1) & (count <= _FEW))
+    for turn in range(1, _FEW):
+        sums[left] += rows.take(order[start[left] + turn], 0)
+        left = left[count[left] > turn + 1]
     return ordered[start], sums
 
 
+def _step(weights: np.ndarray, squares: np.ndarray, slots: np.ndarray, rows: np.ndarray, rate: float, reach: int = 1) -> None:
+    """Adaptive gradient step for the weights of some slots; each slot has ``reach`` rows of ``CLASSES`` weights."""
+    slot, g = _sums(slots, rows, reach)
+    g = g.reshape(len(slot), -1, CLASSES)
+    size = squares[slot] + np.einsum("ijk,ijk->ij", g, g) / CLASSES
+    squares[slot] = size
+    g *= (rate / 2 / np.sqrt(size))[:, :, None]
+    weights[slot] = weights.take(slot, 0) - g.reshape(len(slot), -1)
+
+
 def _updates(shared, rate: float):
     """Changed weight rows after one pass over this task's texts, by adaptive gradient steps; the biases are the last row."""
     def run(batches):
         model = shared.value
         m = replace(model, weights=model.weights.copy(), bias=model.bias.copy())
-        squares, seen = np.full(len(m.weights), 1e-2, np.float32), 0
+        single, pair = m.weights[:3 * SLOTS].reshape(SLOTS, 3 * CLASSES), m.weights[3 * SLOTS:]
+        squares, seen = np.full((2, SLOTS, 3), 1e-2, np.float32), 0
         for b in small(batches):
             for w in words(b.column(0)):
                 row, hashed, ending = tokens(w)
                 features, wanted = _features(row, hashed), m.classes[ending]
+                pairs = (features[3] - 3 * SLOTS).astype(np.uint16)
+                # each text begins with three places for the words that are missing before it
+                place = np.arange(len(row)) + 3 * (row + 1)
+                slots = np.zeros(len(row) + 3 * w.texts, np.uint16)
+                slots[place] = hashed % U64(SLOTS)
                 for a in range(0, len(wanted), _BATCH):
-                    f, k = features[:, a:a + _BATCH], wanted[a:a + _BATCH]
+                    f, k, at = features[:, a:a + _BATCH], wanted[a:a + _BATCH], place[a:a + _BATCH]
                     p = np.exp(m.scores(f))
                     p /= p.sum(1, keepdims=True)
                     p[np.arange(len(k)), k] -= 1
                     seen += 1
                     m.bias -= rate / np.sqrt(seen) * p.mean(0)
-                    for one in f:
-                        slot, g = _sums(one, p)
-                        squares[slot] += np.einsum("ij,ij->i", g, g) / CLASSES
-                        g *= (rate / 2 / np.sqrt(squares[slot]))[:, None]
-                        m.weights[slot] = m.weights.take(slot, 0) - g
+                    first, last = at[0] - 3, at[-1]
+                    spread = np.zeros((last - first + 3, CLASSES), np.float32)
+                    spread[at - first - 1] = p
+                    # from row i on: gradients of the three tokens after place i
+                    _step(single, squares[0], slots[first:last], spread, rate, 3)
+                    _step(pair, squares[1, :, :1], pairs[a:a + _BATCH], p, rate)
         change = np.vstack([m.weights - model.weights, m.bias - model.bias]).astype(np.float32)
         slot = np.flatnonzero(change.any(1))
         yield pa.RecordBatch.from_arrays([longs(slot), *map(pa.array, change[slot].T.copy())], ["slot", *_CHANGES])
